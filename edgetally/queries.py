@@ -12,12 +12,23 @@ from __future__ import annotations
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from edgetally.config import DEFAULT_SEARCH_TERMS, UsageSettings
+from edgetally.operators import approx as ax
 from edgetally.operators import failures as fl
 from edgetally.operators import reports as rp
 from edgetally.operators import requests as rq
+from edgetally.operators import scripts as sc
 from edgetally.operators import usage as us
+from edgetally.plans.incremental import accumulate_failure_reports, monthly_usage_runs, seed_history
 from edgetally.plans.inputs import JobInputs
+from edgetally.plans.script_audit import audit_script_references
+from edgetally.plans.usage_run import UsageRunOutputs, run_usage_job
+from edgetally.runtime import new_run_dir
+from edgetally.sinks.documents import request_documents, write_json_arrays, write_json_lines, write_text_document
+from edgetally.sinks.history_table import append_history
+from edgetally.sources.history import read_history_json, read_history_table
 from edgetally.sources.inventory import inventory_keys
 
 # Parameters of the reports, as a data team would schedule them.
@@ -250,3 +261,178 @@ def usage_report_maps(spark: SparkSession, folder: str) -> DataFrame:
     dense = us.daily_usage_dense(inputs.merged(), inputs.keys(), inputs.log_scope)
     return rp.usage_report_maps(dense)
 
+
+
+def usage_totals_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the total usage document and return it as read back."""
+    inputs = JobInputs(spark, folder)
+    merged = inputs.merged()
+    report = rp.total_report(_totals(inputs), rq.successful(merged).exists())
+    path = f"{new_run_dir(spark, 'usage-totals-export')}/successful-asset-requests"
+    rp.totals_document(report).select(F.col("doc").alias("value")).write.text(path)
+    return spark.read.text(path).select(F.col("value").alias("doc"))
+
+
+# Writing jobs ---------------------------------------------------------------------
+
+def asset_usage_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The full run; its outputs go to a fresh folder under the checkpoint location."""
+    inputs = JobInputs(spark, folder)
+    outputs = UsageRunOutputs(new_run_dir(spark, "usage-run"))
+    settings = UsageSettings(inputs.log_scope, inputs.asset_scope)
+    return run_usage_job(spark, inputs.lines(), inputs.inventory(), inputs.history(), outputs, settings)
+
+
+def history_json_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the merged history as JSON arrays; return the objects as read back."""
+    path = f"{new_run_dir(spark, 'history-export')}/raw-asset-access-data"
+    write_json_arrays(request_documents(JobInputs(spark, folder).merged()), path)
+    return request_documents(read_history_json(spark, path))
+
+
+def failed_request_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write failed requests as JSON Lines (none: no file) and return the lines."""
+    path = f"{new_run_dir(spark, 'failed-export')}/failed-asset-requests"
+    docs = request_documents(rq.failed(JobInputs(spark, folder).merged()))
+    if not write_json_lines(docs, path):
+        return spark.createDataFrame([], "doc string")
+    return spark.read.text(path).select(F.col("value").alias("doc"))
+
+
+def history_incremental_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Seed a history table with the saved history, then append this run's requests."""
+    inputs = JobInputs(spark, folder)
+    table = f"{new_run_dir(spark, 'history-append')}/history"
+    seed_history(spark, inputs.history(), table)
+    return append_history(spark, inputs.new_requests(), table)
+
+
+def monthly_incremental_runs(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = JobInputs(spark, folder)
+    settings = UsageSettings(inputs.log_scope, inputs.asset_scope)
+    root = new_run_dir(spark, "monthly-runs")
+    return monthly_usage_runs(spark, inputs.lines(), inputs.inventory(), inputs.history(), root, settings)
+
+
+def failure_report_accumulation(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = JobInputs(spark, folder)
+    root = new_run_dir(spark, "failure-reports")
+    return accumulate_failure_reports(spark, inputs.lines(), inputs.failure_report(), root, inputs.log_scope)
+
+
+def missing_source_as_empty(spark: SparkSession, folder: str) -> DataFrame:
+    """Read a history location that does not exist: zero rows, typed."""
+    inputs = JobInputs(spark, folder)
+    absent = f"{new_run_dir(spark, 'missing-source')}/raw-asset-access-data"
+    columns = inputs.raw_history().columns
+    return read_history_table(spark, absent).unionByName(read_history_json(spark, absent)).select(*columns)
+
+
+# Script audit ----------------------------------------------------------------------
+
+def source_file_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return JobInputs(spark, folder).source_files()
+
+
+def distinct_source_files(spark: SparkSession, folder: str) -> DataFrame:
+    return sc.distinct_source_files(JobInputs(spark, folder).source_files())
+
+
+def search_hits_per_term(spark: SparkSession, folder: str) -> DataFrame:
+    files = sc.distinct_source_files(JobInputs(spark, folder).source_files())
+    return sc.search_hits_per_term(files, DEFAULT_SEARCH_TERMS)
+
+
+def matching_source_files(spark: SparkSession, folder: str) -> DataFrame:
+    files = sc.distinct_source_files(JobInputs(spark, folder).source_files())
+    return sc.matching_source_files(files, DEFAULT_SEARCH_TERMS).select("repository", "filepath")
+
+
+def _references(inputs: JobInputs) -> DataFrame:
+    return audit_script_references(inputs.source_files(), DEFAULT_SEARCH_TERMS)
+
+
+def script_references(spark: SparkSession, folder: str) -> DataFrame:
+    return _references(JobInputs(spark, folder))
+
+
+def script_reference_markdown(spark: SparkSession, folder: str) -> DataFrame:
+    """The Markdown table rows; the table is also written (when not empty)."""
+    rows = sc.script_reference_markdown(_references(JobInputs(spark, folder)))
+    write_text_document(rows, [F.col("row_number")], f"{new_run_dir(spark, 'script-markdown')}/identified_assets.md")
+    return rows
+
+
+def script_reference_audit(spark: SparkSession, folder: str) -> DataFrame:
+    path = f"{new_run_dir(spark, 'script-audit')}/identified_assets.md"
+    return audit_script_references(JobInputs(spark, folder).source_files(), DEFAULT_SEARCH_TERMS, path)
+
+
+def script_assets_inventory_match(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = JobInputs(spark, folder)
+    return sc.script_assets_inventory_match(_references(inputs), inventory_keys(inputs.inventory()))
+
+
+def referenced_script_usage(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = JobInputs(spark, folder)
+    return sc.referenced_script_usage(_references(inputs), _totals(inputs))
+
+
+def unreferenced_served_scripts(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = JobInputs(spark, folder)
+    return sc.unreferenced_served_scripts(_totals(inputs), _references(inputs))
+
+
+# Estimates -------------------------------------------------------------------------
+
+def approx_distinct_requests_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = JobInputs(spark, folder)
+    return ax.approx_distinct_requests_per_day(inputs.parsed(), inputs.history())
+
+
+def approx_daily_unique_paths(spark: SparkSession, folder: str) -> DataFrame:
+    return ax.approx_daily_unique_paths(JobInputs(spark, folder).parsed())
+
+
+def approx_usage_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    return ax.approx_usage_percentiles(_totals(JobInputs(spark, folder)))
+
+
+def approx_top_assets(spark: SparkSession, folder: str) -> DataFrame:
+    return ax.approx_heavy_hitters(_known(JobInputs(spark, folder)).select("served_path"), share=0.01)
+
+
+# Run summary ------------------------------------------------------------------------
+
+def run_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """One row of counts describing a run, each a scalar subquery over the inputs."""
+    inputs = JobInputs(spark, folder)
+    annotated = inputs.annotated()
+    merged = inputs.merged()
+
+    def count(df: DataFrame):
+        return df.agg(F.count(F.lit(1))).scalar()
+
+    per_line = annotated.agg(
+        F.count_distinct("log_file").alias("log_files"),
+        F.count(F.lit(1)).alias("log_lines"),
+        F.count_if(F.col("reason").isNotNull()).alias("rejected_lines"),
+    )
+    per_request = merged.agg(
+        F.count(F.lit(1)).alias("merged_requests"),
+        F.count_if(F.col("status_code") < 400).alias("successful"),
+        F.count_if(F.col("status_code") >= 400).alias("failed"),
+    )
+    stats = spark.range(1).select(
+        per_line.select("log_files").scalar().alias("log_files"),
+        per_line.select("log_lines").scalar().alias("log_lines"),
+        per_line.select("rejected_lines").scalar().alias("rejected_lines"),
+        count(inputs.inventory()).alias("inventory_assets"),
+        count(inputs.new_requests()).alias("new_requests"),
+        count(inputs.history()).alias("history_rows"),
+        per_request.select("merged_requests").scalar().alias("merged_requests"),
+        per_request.select("successful").scalar().alias("successful"),
+        per_request.select("failed").scalar().alias("failed"),
+        count(_known(inputs)).alias("known"),
+    )
+    return stats.withColumn("unknown", F.col("successful") - F.col("known"))

@@ -34,3 +34,18 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``; nothing is ever reused."""
     return f"{shared_dir(spark).rstrip('/')}/edgetally/{job}-{uuid.uuid4().hex}"
+
+
+def ship_by_value(module_name: str) -> None:
+    """Send a module's functions to Python workers by value.
+
+    Functions passed to ``mapInPandas`` are normally pickled by reference,
+    which needs the package installed on every executor. Registering the
+    module makes its task functions self-contained, so jobs run however the
+    package reached the driver.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
