@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgetally.operators.ranking import with_position
-from edgetally.operators.usage import USAGE_ORDER
+from edgetally.operators.usage import usage_order
 
 TOTAL_REPORT_ID = "total"
 
@@ -39,7 +39,7 @@ def merged_usage_totals(totals: DataFrame, reports: DataFrame) -> DataFrame:
         .groupBy("asset")
         .agg(F.sum("request_count").cast("bigint").alias("request_count"))
     )
-    return with_position(combined, USAGE_ORDER)
+    return with_position(combined, usage_order())
 
 
 def _ordered_map(entries: DataFrame) -> Column:

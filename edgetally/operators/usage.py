@@ -59,17 +59,19 @@ def usage_totals(merged: DataFrame, keys: DataFrame, log_scope: str = DEFAULT_LO
     )
 
 
-USAGE_ORDER = [F.col("request_count").desc(), F.col("asset").asc()]
+def usage_order() -> list:
+    """Most used first, ties broken by asset ascending (code point order)."""
+    return [F.col("request_count").desc(), F.col("asset").asc()]
 
 
 def ranked_usage_totals(totals: DataFrame) -> DataFrame:
     """Totals with their place, most used first, ties by asset ascending."""
-    return with_position(totals, USAGE_ORDER)
+    return with_position(totals, usage_order())
 
 
 def top_assets(totals: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` most used assets, ties at the boundary broken by asset."""
-    return top_rows(totals, USAGE_ORDER, k)
+    return top_rows(totals, usage_order(), k)
 
 
 def unused_assets(totals: DataFrame) -> DataFrame:
