@@ -52,49 +52,59 @@ LOG_TIME_FORMAT = "d/MMM/yyyy:HH:mm:ss Z"
 STATUS_MARKER = 'HTTP/1.1"'
 
 
-def parse_fields(line: Column, log_scope: str) -> dict[str, Column]:
-    """Column expressions of the parsed fields and the reject reason.
+def _c(name: str) -> Column:
+    return F.col(name)
 
-    ``reason`` is null exactly when the line gives a request. The other
-    fields are only meaningful on such lines.
-    """
-    is_get = F.instr(line, GET_OBJECT_MARKER) > 0
-    has_quote = F.instr(line, '"') > 0
-
-    request = F.substring_index(F.substring_index(line, '"', 2), '"', -1)
-    tokens = F.split(F.rtrim(request), " ")
-    method = F.get(tokens, 0)
-    uri = F.get(tokens, 1)
-    request_ok = (F.size(tokens) == 3) & (F.length(uri) > 0)
-
-    head = F.substring_index(line, '"', 1)
-    open_at = F.instr(head, "[")
-    close_at = F.instr(head, "]")
-    ts_text = head.substr(open_at + 1, close_at - open_at - 1)
-    ts = F.try_to_timestamp(ts_text, F.lit(LOG_TIME_FORMAT))
-
-    asset = uri.substr(F.lit(2), F.length(uri))
-    in_scope = F.instr(asset, log_scope) > 0 if log_scope else F.lit(True)
 
-    status_at = F.instr(line, STATUS_MARKER)
-    status_text = line.substr(status_at + len(STATUS_MARKER) + 1, F.lit(3))
-    status_ok = (status_at > 0) & status_text.rlike("^[0-9]{3}$")
+def parse_stages(line: Column, log_scope: str) -> list[dict[str, Column]]:
+    """The parse as successive projections, each naming values used later.
 
+    Every expensive value (the request tokens, the bracket positions, the
+    parsed time, the status text) is computed once and referenced by name,
+    so no expression is evaluated twice per line. The last stage holds the
+    parsed fields and ``reason``, which is null exactly when the line gives
+    a request; the other fields only mean something on such lines.
+    """
+    first = {
+        "_is_get": F.instr(line, GET_OBJECT_MARKER) > 0,
+        "_has_quote": F.instr(line, '"') > 0,
+        "_tokens": F.split(F.rtrim(F.substring_index(F.substring_index(line, '"', 2), '"', -1)), " "),
+        "_head": F.substring_index(line, '"', 1),
+        "_status_at": F.instr(line, STATUS_MARKER),
+        "_line": line,
+    }
+    second = {
+        "_uri": F.get(_c("_tokens"), 1),
+        "_method": F.get(_c("_tokens"), 0),
+        "_n_tokens": F.size(_c("_tokens")),
+        "_open_at": F.instr(_c("_head"), "["),
+        "_close_at": F.instr(_c("_head"), "]"),
+        "_status_text": _c("_line").substr(_c("_status_at") + len(STATUS_MARKER) + 1, F.lit(3)),
+    }
+    ts_text = _c("_head").substr(_c("_open_at") + 1, _c("_close_at") - _c("_open_at") - 1)
+    third = {
+        "_ts": F.try_to_timestamp(ts_text, F.lit(LOG_TIME_FORMAT)),
+        "_asset": _c("_uri").substr(F.lit(2), F.length(_c("_uri"))),
+        "_request_ok": (_c("_n_tokens") == 3) & (F.length(_c("_uri")) > 0),
+        "_status_ok": (_c("_status_at") > 0) & _c("_status_text").rlike("^[0-9]{3}$"),
+    }
+    in_scope = F.instr(_c("_asset"), log_scope) > 0 if log_scope else F.lit(True)
     reason = (
-        F.when(~is_get, F.lit(REJECT_REASONS[0]))
-        .when(~has_quote, F.lit(REJECT_REASONS[1]))
-        .when(~request_ok, F.lit(REJECT_REASONS[2]))
-        .when(open_at == 0, F.lit(REJECT_REASONS[3]))
-        .when(close_at == 0, F.lit(REJECT_REASONS[4]))
-        .when(close_at < open_at, F.lit(REJECT_REASONS[5]))
-        .when(ts.isNull(), F.lit(REJECT_REASONS[6]))
+        F.when(~_c("_is_get"), F.lit(REJECT_REASONS[0]))
+        .when(~_c("_has_quote"), F.lit(REJECT_REASONS[1]))
+        .when(~_c("_request_ok"), F.lit(REJECT_REASONS[2]))
+        .when(_c("_open_at") == 0, F.lit(REJECT_REASONS[3]))
+        .when(_c("_close_at") == 0, F.lit(REJECT_REASONS[4]))
+        .when(_c("_close_at") < _c("_open_at"), F.lit(REJECT_REASONS[5]))
+        .when(_c("_ts").isNull(), F.lit(REJECT_REASONS[6]))
         .when(~in_scope, F.lit(REJECT_REASONS[7]))
-        .when(~status_ok, F.lit(REJECT_REASONS[8]))
+        .when(~_c("_status_ok"), F.lit(REJECT_REASONS[8]))
     )
-    return {
-        "request_type": method,
-        "asset": asset,
-        "ts": ts,
-        "status_code": F.when(status_ok, status_text.try_cast("int")),
+    last = {
+        "request_type": _c("_method"),
+        "asset": _c("_asset"),
+        "ts": _c("_ts"),
+        "status_code": F.when(_c("_status_ok"), _c("_status_text").try_cast("int")),
         "reason": reason,
     }
+    return [first, second, third, last]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from edgetally.config import DEFAULT_LOG_SCOPE
 from edgetally.functions.dates import utc_day, utc_hour
-from edgetally.functions.parsing import parse_fields
+from edgetally.functions.parsing import parse_stages
 from edgetally.functions.text import strip_prefix_once
 from edgetally.schemas import REQUEST_COLUMNS
 
@@ -22,13 +22,20 @@ PARSED_COLUMNS = [*REQUEST_COLUMNS, "reason"]
 def annotate_lines(lines: DataFrame, log_scope: str = DEFAULT_LOG_SCOPE) -> DataFrame:
     """Add the parsed fields and the reject reason (null when kept) to each line.
 
-    The parsed values come out of a one-row generator. Without it, Catalyst
-    would push later filters on ``reason`` below the projection and copy the
-    whole parse into the filter, evaluating it twice per line.
+    The parse runs as a few projections that each name the values the next
+    one reuses. The final values come out of a one-row generator: without
+    it, Catalyst would push later filters on ``reason`` below the projection
+    and copy the whole parse into the filter, evaluating it twice per line.
     """
-    fields = parse_fields(F.col("line"), log_scope)
-    parsed = F.struct(*[fields[name].alias(name) for name in PARSED_COLUMNS])
-    return lines.select(*lines.columns, F.inline(F.array(parsed)))
+    keep = lines.columns
+    *steps, last = parse_stages(F.col("line"), log_scope)
+    staged = lines
+    carried: list[str] = []
+    for step in steps:
+        staged = staged.select(*keep, *carried, *[expr.alias(name) for name, expr in step.items()])
+        carried = [*carried, *step]
+    parsed = F.struct(*[last[name].alias(name) for name in PARSED_COLUMNS])
+    return staged.select(*keep, F.inline(F.array(parsed)))
 
 
 def parsed_requests(annotated: DataFrame) -> DataFrame:
