@@ -14,7 +14,7 @@ from edgetally.operators import requests as rq
 from edgetally.operators.usage import scoped_inventory
 from edgetally.sources.history import quarantined_history, usable_history
 from edgetally.sources.inventory import inventory_keys
-from edgetally.sources.logs import log_lines_from_table
+from edgetally.sources.logs import log_lines_from_table, spread_lines
 from edgetally.sources.source_files import source_files_from_table
 from edgetally.sources.tables import read_table
 
@@ -37,7 +37,7 @@ class JobInputs:
         return read_table(self.spark, self.folder, name)
 
     def lines(self) -> DataFrame:
-        return log_lines_from_table(self.table(LOG_LINES))
+        return log_lines_from_table(spread_lines(self.table(LOG_LINES)))
 
     def annotated(self) -> DataFrame:
         return rq.annotate_lines(self.lines(), self.log_scope)
@@ -58,7 +58,9 @@ class JobInputs:
         return quarantined_history(self.raw_history())
 
     def merged(self) -> DataFrame:
-        return rq.merge_history(self.new_requests(), self.history())
+        # One distinct over both sides: deduplicating the new requests first
+        # would add a shuffle without changing the result.
+        return rq.merge_history(self.parsed(), self.history())
 
     def inventory(self) -> DataFrame:
         return self.table(INVENTORY)

@@ -64,11 +64,11 @@ def run_usage_job(
     holds usable saved requests (see ``sources.history``).
     """
     keys = us.scoped_inventory(inventory_keys(inventory), settings.asset_scope)
-    new_requests = rq.distinct_requests(rq.parsed_requests(rq.annotate_lines(lines, settings.log_scope)))
-    if keys.isEmpty() or (new_requests.isEmpty() and history.isEmpty()):
+    parsed = rq.parsed_requests(rq.annotate_lines(lines, settings.log_scope))
+    if keys.isEmpty() or (parsed.isEmpty() and history.isEmpty()):
         return spark.createDataFrame([], RANKED_SCHEMA)
 
-    write_history_table(rq.merge_history(new_requests, history), outputs.history)
+    write_history_table(rq.merge_history(parsed, history), outputs.history)
     saved = read_history(spark, outputs.history)
 
     write_json_lines(request_documents(rq.failed(saved)), outputs.failures)

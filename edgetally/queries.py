@@ -405,34 +405,39 @@ def approx_top_assets(spark: SparkSession, folder: str) -> DataFrame:
 # Run summary ------------------------------------------------------------------------
 
 def run_statistics(spark: SparkSession, folder: str) -> DataFrame:
-    """One row of counts describing a run, each a scalar subquery over the inputs."""
+    """One row of counts describing a run.
+
+    Each input is aggregated once into a struct by a scalar subquery; the
+    fields are read from the shared subquery, so every scan runs once.
+    """
     inputs = JobInputs(spark, folder)
-    annotated = inputs.annotated()
-    merged = inputs.merged()
 
-    def count(df: DataFrame):
-        return df.agg(F.count(F.lit(1))).scalar()
+    def scalar(df: DataFrame, **aggs):
+        return df.agg(F.struct(*[agg.alias(name) for name, agg in aggs.items()]).alias("s")).scalar()
 
-    per_line = annotated.agg(
-        F.count_distinct("log_file").alias("log_files"),
-        F.count(F.lit(1)).alias("log_lines"),
-        F.count_if(F.col("reason").isNotNull()).alias("rejected_lines"),
+    one = F.count(F.lit(1))
+    lines = scalar(
+        inputs.annotated(),
+        log_files=F.count_distinct("log_file"),
+        log_lines=one,
+        rejected_lines=F.count_if(F.col("reason").isNotNull()),
     )
-    per_request = merged.agg(
-        F.count(F.lit(1)).alias("merged_requests"),
-        F.count_if(F.col("status_code") < 400).alias("successful"),
-        F.count_if(F.col("status_code") >= 400).alias("failed"),
+    merged = scalar(
+        inputs.merged(),
+        merged_requests=one,
+        successful=F.count_if(F.col("status_code") < 400),
+        failed=F.count_if(F.col("status_code") >= 400),
     )
     stats = spark.range(1).select(
-        per_line.select("log_files").scalar().alias("log_files"),
-        per_line.select("log_lines").scalar().alias("log_lines"),
-        per_line.select("rejected_lines").scalar().alias("rejected_lines"),
-        count(inputs.inventory()).alias("inventory_assets"),
-        count(inputs.new_requests()).alias("new_requests"),
-        count(inputs.history()).alias("history_rows"),
-        per_request.select("merged_requests").scalar().alias("merged_requests"),
-        per_request.select("successful").scalar().alias("successful"),
-        per_request.select("failed").scalar().alias("failed"),
-        count(_known(inputs)).alias("known"),
+        lines["log_files"].alias("log_files"),
+        lines["log_lines"].alias("log_lines"),
+        lines["rejected_lines"].alias("rejected_lines"),
+        inputs.inventory().agg(one).scalar().alias("inventory_assets"),
+        inputs.new_requests().agg(one).scalar().alias("new_requests"),
+        inputs.history().agg(one).scalar().alias("history_rows"),
+        merged["merged_requests"].alias("merged_requests"),
+        merged["successful"].alias("successful"),
+        merged["failed"].alias("failed"),
+        _known(inputs).agg(one).scalar().alias("known"),
     )
     return stats.withColumn("unknown", F.col("successful") - F.col("known"))

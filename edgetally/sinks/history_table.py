@@ -38,16 +38,26 @@ def rows_to_append(spark: SparkSession, new_requests: DataFrame, table: str) ->
     return fresh.checkpoint(eager=True)
 
 
+def by_day(rows: DataFrame) -> DataFrame:
+    """Group rows for a write partitioned by day, few files per day.
+
+    The rebalance lets adaptive execution split a day that holds a large
+    share of the traffic over several tasks and merge small days.
+    """
+    return rows.hint("rebalance", DAY)
+
+
 def append_history(spark: SparkSession, new_requests: DataFrame, table: str) -> DataFrame:
     """Append the new requests to the table and return exactly the rows appended."""
     fresh = rows_to_append(spark, new_requests, table)
-    fresh.write.mode("append").partitionBy(DAY).parquet(table)
+    by_day(fresh).write.mode("append").partitionBy(DAY).parquet(table)
     return fresh
 
 
 def write_history_table(requests: DataFrame, table: str) -> None:
     """Write a whole history (already distinct) as a new table."""
-    requests.select(*REQUEST_COLUMNS).withColumn(DAY, utc_day("ts")).write.mode("errorifexists").partitionBy(DAY).parquet(table)
+    rows = requests.select(*REQUEST_COLUMNS).withColumn(DAY, utc_day("ts"))
+    by_day(rows).write.mode("errorifexists").partitionBy(DAY).parquet(table)
 
 
 def read_history(spark: SparkSession, table: str) -> DataFrame:

@@ -19,6 +19,20 @@ def log_lines_from_table(table: DataFrame) -> DataFrame:
     return table.select("log_file", "file_modified", drop_trailing_cr(F.col("line")).alias("line"))
 
 
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Spread lines over every core when the scan yields fewer splits than cores.
+
+    A log table stored as a few large row groups scans in a few tasks, and
+    the parse, which is fused into the scan, would run in those tasks alone.
+    Large stores scan as thousands of splits and are returned unchanged, so
+    this never adds a shuffle at scale.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(cores)
+
+
 def _text_lines(reader) -> DataFrame:
     return reader.select(
         F.col("_metadata.file_path").alias("log_file"),

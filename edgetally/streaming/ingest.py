@@ -42,6 +42,7 @@ from edgetally.operators import requests as rq
 from edgetally.operators import usage as us
 from edgetally.operators.reports import total_report, totals_document
 from edgetally.schemas import REQUEST_COLUMNS
+from edgetally.sinks.history_table import by_day
 from edgetally.sources.missing import read_or_empty
 
 BATCH = "batch_id"
@@ -154,10 +155,8 @@ class LogIngest:
             .filter(F.col(DAY).isin(days) & (F.col(BATCH) == batch_id))
             .select(*REQUEST_COLUMNS, DAY)
         )
-        missing = fresh.subtract(mine)
-        missing.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy(DAY).parquet(
-            self.paths.history
-        )
+        missing = fresh.subtract(mine).withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+        by_day(missing).write.mode("append").partitionBy(DAY).parquet(self.paths.history)
 
     def _replace(self, df: DataFrame, path: str, batch_id: int) -> None:
         """Write the batch's own folder, replacing an earlier attempt of this batch."""
