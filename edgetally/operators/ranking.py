@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from edgetally.runtime import checkpointed
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the partition above bit 33
 
 
@@ -30,8 +32,8 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
         df.orderBy(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_index", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), _ROW_BITS))
-        .checkpoint(eager=True)
     )
+    ordered = checkpointed(ordered)
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = sizes.select(
         "_part",

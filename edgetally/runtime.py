@@ -49,3 +49,12 @@ def ship_by_value(module_name: str) -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def checkpointed(df):
+    """Materialise ``df`` in the checkpoint folder and cut its lineage.
+
+    A reliable checkpoint survives the loss of the executors that computed it.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgetally.functions.dates import utc_day
+from edgetally.runtime import checkpointed
 from edgetally.schemas import REQUEST_COLUMNS
 from edgetally.sources.history import read_history_table
 from edgetally.sources.missing import read_or_empty
@@ -35,7 +36,7 @@ def rows_to_append(spark: SparkSession, new_requests: DataFrame, table: str) ->
     days = [r[DAY] for r in batch.select(DAY).distinct().collect()]
     stored = _stored(spark, table).filter(F.col(DAY).isin(days)).select(*REQUEST_COLUMNS, DAY)
     fresh = batch.subtract(stored)
-    return fresh.checkpoint(eager=True)
+    return checkpointed(fresh)
 
 
 def by_day(rows: DataFrame) -> DataFrame:

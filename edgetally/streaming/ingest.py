@@ -41,6 +41,7 @@ from edgetally.functions.dates import utc_day
 from edgetally.operators import requests as rq
 from edgetally.operators import usage as us
 from edgetally.operators.reports import total_report, totals_document
+from edgetally.runtime import checkpointed
 from edgetally.schemas import REQUEST_COLUMNS
 from edgetally.sinks.history_table import by_day
 from edgetally.sources.missing import read_or_empty
@@ -146,7 +147,7 @@ class LogIngest:
         days = [r[DAY] for r in batch.select(DAY).distinct().collect()]
         stored = self._read(self.paths.history, _HISTORY_SCHEMA).filter(F.col(DAY).isin(days))
         others = stored.filter(F.col(BATCH) != batch_id).select(*REQUEST_COLUMNS, DAY)
-        return batch.subtract(others).checkpoint(eager=True)
+        return checkpointed(batch.subtract(others))
 
     def _append_history(self, fresh: DataFrame, batch_id: int) -> None:
         days = [r[DAY] for r in fresh.select(DAY).distinct().collect()]
@@ -177,8 +178,8 @@ class LogIngest:
             added.unionByName(previous)
             .groupBy("asset")
             .agg(F.sum("request_count").cast("bigint").alias("request_count"))
-            .checkpoint(eager=True)
         )
+        running = checkpointed(running)
         self._replace(running, self.paths.totals, batch_id)
         has_success = rq.successful(self.history()).exists()
         report = totals_document(total_report(running, has_success)).select(F.col("doc").alias("value"))
