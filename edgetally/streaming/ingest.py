@@ -19,10 +19,12 @@ the same state as one clean run:
   compares its requests only with rows of *other* batches, so a replay
   recomputes exactly the same new rows, and appends just those that its
   earlier attempt had not yet written;
-* per-batch outputs live in a folder per batch id, replaced as a whole when
-  the batch is replayed;
-* the totals report of batch ``b`` is the report of ``b - 1`` plus the
-  batch's own counts, so each version reads one earlier version only.
+* every other output of an attempt goes to its own folder
+  (``batch_id=<b>/attempt=<id>``) and counts only once the attempt appends
+  its commit row; readers keep the committed attempt of each batch, so a
+  replay adds a complete new attempt and nothing is ever deleted;
+* the totals of batch ``b`` are the totals of ``b - 1`` plus the batch's own
+  counts, so each version reads one earlier version only.
 
 Comparisons with the history read only the day partitions the batch touches.
 State size is the history itself, kept as Parquet, never executor memory.
@@ -30,6 +32,7 @@ State size is the history itself, kept as Parquet, never executor memory.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,14 +50,16 @@ from edgetally.sinks.history_table import by_day
 from edgetally.sources.missing import read_or_empty
 
 BATCH = "batch_id"
+ATTEMPT = "attempt"
 DAY = "day"
 SEED_BATCH = -1
 
 _HISTORY_SCHEMA = "request_type string, asset string, ts timestamp, status_code int, batch_id bigint, day date"
-_DAILY_SCHEMA = "day date, asset string, request_count bigint, batch_id bigint"
-_UNKNOWN_SCHEMA = "served_path string, request_count bigint, batch_id bigint"
-_REJECT_COUNT_SCHEMA = "reason string, line_count bigint, batch_id bigint"
-_TOTALS_SCHEMA = "asset string, request_count bigint, batch_id bigint"
+_COMMIT_SCHEMA = "batch_id bigint, attempt string, committed_at timestamp"
+_DAILY_SCHEMA = "day date, asset string, request_count bigint, batch_id bigint, attempt string"
+_UNKNOWN_SCHEMA = "served_path string, request_count bigint, batch_id bigint, attempt string"
+_REJECT_COUNT_SCHEMA = "reason string, line_count bigint, batch_id bigint, attempt string"
+_TOTALS_SCHEMA = "asset string, request_count bigint, batch_id bigint, attempt string"
 
 
 @dataclass(frozen=True)
@@ -63,20 +68,41 @@ class IngestPaths:
 
     root: str
 
-    def __getattr__(self, name: str) -> str:
-        folders = {
-            "history": "history",
-            "rejected": "rejected-lines",
-            "reject_counts": "reject-counts",
-            "daily": "daily-usage",
-            "unknown": "unknown-paths",
-            "totals": "usage-totals",
-            "reports": "totals-report",
-            "checkpoint": "_checkpoint",
-        }
-        if name in folders:
-            return f"{self.root}/{folders[name]}"
-        raise AttributeError(name)
+    @property
+    def history(self) -> str:
+        return f"{self.root}/history"
+
+    @property
+    def commits(self) -> str:
+        return f"{self.root}/commits"
+
+    @property
+    def rejected(self) -> str:
+        return f"{self.root}/rejected-lines"
+
+    @property
+    def reject_counts(self) -> str:
+        return f"{self.root}/reject-counts"
+
+    @property
+    def daily(self) -> str:
+        return f"{self.root}/daily-usage"
+
+    @property
+    def unknown(self) -> str:
+        return f"{self.root}/unknown-paths"
+
+    @property
+    def totals(self) -> str:
+        return f"{self.root}/usage-totals"
+
+    @property
+    def reports(self) -> str:
+        return f"{self.root}/totals-report"
+
+    @property
+    def checkpoint(self) -> str:
+        return f"{self.root}/_checkpoint"
 
 
 class LogIngest:
@@ -107,6 +133,16 @@ class LogIngest:
         struct = self.spark.createDataFrame([], schema).schema
         return read_or_empty(self.spark, struct, lambda: self.spark.read.schema(struct).parquet(path))
 
+    def _committed(self, path: str, schema: str) -> DataFrame:
+        """Rows of the committed attempt of each batch.
+
+        The commit log holds one row per finished attempt, so it is bounded by
+        the number of batches and is broadcast.
+        """
+        commits = self._read(self.paths.commits, _COMMIT_SCHEMA)
+        latest = commits.groupBy(BATCH).agg(F.max_by(ATTEMPT, "committed_at").alias(ATTEMPT))
+        return self._read(path, schema).join(F.broadcast(latest), [BATCH, ATTEMPT], "left_semi")
+
     def history(self) -> DataFrame:
         """Every request added so far, each once."""
         return self._read(self.paths.history, _HISTORY_SCHEMA).select(*REQUEST_COLUMNS)
@@ -116,22 +152,22 @@ class LogIngest:
 
     def daily_usage(self) -> DataFrame:
         """Known successes per UTC day and asset, summed over all batches."""
-        deltas = self._read(self.paths.daily, _DAILY_SCHEMA)
+        deltas = self._committed(self.paths.daily, _DAILY_SCHEMA)
         return deltas.groupBy(DAY, "asset").agg(F.sum("request_count").cast("bigint").alias("request_count"))
 
     def unknown_paths(self) -> DataFrame:
         """Successes per served path missing from the inventory."""
-        deltas = self._read(self.paths.unknown, _UNKNOWN_SCHEMA)
+        deltas = self._committed(self.paths.unknown, _UNKNOWN_SCHEMA)
         return deltas.groupBy("served_path").agg(F.sum("request_count").cast("bigint").alias("request_count"))
 
     def reject_counts(self) -> DataFrame:
         """Rejected lines per reason over every delivery."""
-        deltas = self._read(self.paths.reject_counts, _REJECT_COUNT_SCHEMA)
+        deltas = self._committed(self.paths.reject_counts, _REJECT_COUNT_SCHEMA)
         return deltas.groupBy("reason").agg(F.sum("line_count").cast("bigint").alias("line_count"))
 
     def usage_totals(self, batch_id: int | None = None) -> DataFrame:
         """The running totals per inventory key as of ``batch_id`` (default: latest)."""
-        versions = self._read(self.paths.totals, _TOTALS_SCHEMA)
+        versions = self._committed(self.paths.totals, _TOTALS_SCHEMA)
         if batch_id is None:
             batch_id = versions.agg(F.max(BATCH)).scalar()
         return versions.filter(F.col(BATCH) == batch_id).select("asset", "request_count")
@@ -159,15 +195,23 @@ class LogIngest:
         missing = fresh.subtract(mine).withColumn(BATCH, F.lit(batch_id).cast("bigint"))
         by_day(missing).write.mode("append").partitionBy(DAY).parquet(self.paths.history)
 
-    def _replace(self, df: DataFrame, path: str, batch_id: int) -> None:
-        """Write the batch's own folder, replacing an earlier attempt of this batch."""
-        df.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
+    def _write(self, df: DataFrame, path: str, batch_id: int, attempt: str) -> None:
+        """Write an attempt's output into its own new folder."""
+        df.write.mode("errorifexists").parquet(f"{path}/{BATCH}={batch_id}/{ATTEMPT}={attempt}")
+
+    def _commit(self, batch_id: int, attempt: str) -> None:
+        """Make the attempt's outputs visible: one appended row, written last."""
+        row = self.spark.range(1).select(
+            F.lit(batch_id).cast("bigint").alias(BATCH), F.lit(attempt).alias(ATTEMPT),
+            F.current_timestamp().alias("committed_at"),
+        )
+        row.write.mode("append").parquet(self.paths.commits)
 
-    def _record_usage(self, fresh: DataFrame, batch_id: int) -> None:
+    def _record_usage(self, fresh: DataFrame, batch_id: int, attempt: str) -> None:
         keys = self.keys
         merged = fresh.select(*REQUEST_COLUMNS)
-        self._replace(us.daily_usage(merged, keys, self.log_scope), self.paths.daily, batch_id)
-        self._replace(us.unknown_asset_paths(merged, keys, self.log_scope), self.paths.unknown, batch_id)
+        self._write(us.daily_usage(merged, keys, self.log_scope), self.paths.daily, batch_id, attempt)
+        self._write(us.unknown_asset_paths(merged, keys, self.log_scope), self.paths.unknown, batch_id, attempt)
         added = us.usage_totals(merged, keys, self.log_scope)
         previous = (
             self.usage_totals(batch_id - 1)
@@ -180,30 +224,34 @@ class LogIngest:
             .agg(F.sum("request_count").cast("bigint").alias("request_count"))
         )
         running = checkpointed(running)
-        self._replace(running, self.paths.totals, batch_id)
+        self._write(running, self.paths.totals, batch_id, attempt)
         has_success = rq.successful(self.history()).exists()
         report = totals_document(total_report(running, has_success)).select(F.col("doc").alias("value"))
-        report.write.mode("overwrite").text(f"{self.paths.reports}/{BATCH}={batch_id}")
+        report.write.mode("errorifexists").text(f"{self.paths.reports}/{BATCH}={batch_id}/{ATTEMPT}={attempt}")
 
-    def _ingest(self, requests: DataFrame, batch_id: int) -> None:
+    def _ingest(self, requests: DataFrame, batch_id: int, attempt: str) -> None:
         if self.failures_only:
             requests = rq.failed(requests)
         fresh = self._fresh_rows(requests, batch_id)
         self._append_history(fresh, batch_id)
         if self.keys is not None:
-            self._record_usage(fresh, batch_id)
+            self._record_usage(fresh, batch_id, attempt)
 
     def seed(self, history: DataFrame) -> None:
         """Start from saved requests; repeating the seed changes nothing."""
-        self._ingest(history, SEED_BATCH)
+        attempt = uuid.uuid4().hex
+        self._ingest(history, SEED_BATCH, attempt)
+        self._commit(SEED_BATCH, attempt)
 
     def process_batch(self, lines: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch of log lines (the ``foreachBatch`` function)."""
+        attempt = uuid.uuid4().hex
         annotated = rq.annotate_lines(lines, self.log_scope)
         rejected = rq.rejected_lines(annotated)
-        self._replace(rejected, self.paths.rejected, batch_id)
-        self._replace(rq.reject_reason_counts(rejected), self.paths.reject_counts, batch_id)
-        self._ingest(rq.parsed_requests(annotated), batch_id)
+        self._write(rejected, self.paths.rejected, batch_id, attempt)
+        self._write(rq.reject_reason_counts(rejected), self.paths.reject_counts, batch_id, attempt)
+        self._ingest(rq.parsed_requests(annotated), batch_id, attempt)
+        self._commit(batch_id, attempt)
 
     def start(self, lines: DataFrame, checkpoint: str | None = None, available_now: bool = True) -> StreamingQuery:
         """Start the stream over ``lines``; progress is saved under ``checkpoint``."""
