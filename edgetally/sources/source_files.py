@@ -19,7 +19,7 @@ def read_checkouts(spark: SparkSession, root: str) -> DataFrame:
     marker = root.rstrip("/").split(":", 1)[-1].lstrip("/")
 
     def read() -> DataFrame:
-        files = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(root)
+        files = spark.read.option("recursiveFileLookup", True).text(root, wholetext=True)
         rel = F.regexp_extract(F.url_decode(F.col("_metadata.file_path")), r"\Q" + marker + r"\E/(.*)$", 1)
         return files.select(
             F.substring_index(rel, "/", 1).alias("repository"),
