@@ -38,6 +38,18 @@ def annotate_lines(lines: DataFrame, log_scope: str = DEFAULT_LOG_SCOPE) -> Data
     return staged.select(*keep, F.inline(F.array(parsed)))
 
 
+# Host of a referring URL: the text after ``scheme://`` up to a port, path,
+# query or fragment.
+REFERRER_HOST_PATTERN = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/:?#]+)"
+
+
+def with_referrer_host(annotated: DataFrame) -> DataFrame:
+    """Add the host of the referrer (the second quoted field), '-' when absent."""
+    referrer = F.split_part(F.col("line"), F.lit('"'), F.lit(4))
+    host = F.lower(F.regexp_extract(referrer, REFERRER_HOST_PATTERN, 1))
+    return annotated.withColumn("referrer_host", F.when(host == "", F.lit("-")).otherwise(host))
+
+
 def parsed_requests(annotated: DataFrame) -> DataFrame:
     """Requests of the lines that pass every check; repeated lines repeat."""
     return annotated.filter(F.col("reason").isNull()).select(*REQUEST_COLUMNS)
@@ -53,6 +65,19 @@ def reject_reason_counts(rejected: DataFrame) -> DataFrame:
     return rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("line_count"))
 
 
+def daily_reject_counts(annotated: DataFrame) -> DataFrame:
+    """Rejected lines per UTC day of file arrival and reason.
+
+    A jump in one reason from one day on points at a change in the log
+    format or in what the store is asked for.
+    """
+    return (
+        annotated.filter(F.col("reason").isNotNull())
+        .groupBy(utc_day("file_modified").alias("day"), "reason")
+        .agg(F.count(F.lit(1)).alias("line_count"))
+    )
+
+
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """One row per distinct (method, path, time, status); nulls compare equal.
 

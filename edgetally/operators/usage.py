@@ -17,7 +17,7 @@ from edgetally.config import DEFAULT_LOG_SCOPE
 from edgetally.functions.dates import month_start, utc_day
 from edgetally.functions.text import file_type, strip_prefix_once
 from edgetally.operators.ranking import top_rows, with_position
-from edgetally.operators.requests import successful, with_served_path
+from edgetally.operators.requests import successful, with_referrer_host, with_served_path
 
 
 def scoped_inventory(keys: DataFrame, asset_scope: str) -> DataFrame:
@@ -241,3 +241,19 @@ def inventory_scope_mismatch(merged: DataFrame, keys: DataFrame, log_scope: str
     return under.join(counts, "stripped_key", "left").select(
         "asset", "stripped_key", F.coalesce(F.col("request_count"), F.lit(0)).cast("bigint").alias("missed_requests")
     )
+
+
+def known_asset_referrers(annotated: DataFrame, keys: DataFrame, log_scope: str = DEFAULT_LOG_SCOPE) -> DataFrame:
+    """Per known asset and referring host: distinct successful requests in the logs.
+
+    Shows which pages still load an asset before it is removed. Requests
+    are counted once per referring host, so retries logged twice count once.
+    """
+    kept = with_referrer_host(annotated).filter(F.col("reason").isNull())
+    requests = kept.select("request_type", "asset", "ts", "status_code", "referrer_host").distinct()
+    per_host = (
+        with_served_path(successful(requests), log_scope)
+        .groupBy(F.col("served_path").alias("asset"), "referrer_host")
+        .agg(F.count(F.lit(1)).alias("request_count"))
+    )
+    return per_host.join(keys.select("asset"), "asset", "left_semi")

@@ -87,6 +87,15 @@ def late_log_files(spark: SparkSession, folder: str) -> DataFrame:
     return rq.late_log_files(JobInputs(spark, folder).annotated(), LATE_FILE_SECONDS)
 
 
+def daily_reject_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return rq.daily_reject_counts(JobInputs(spark, folder).annotated())
+
+
+def known_asset_referrers(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = JobInputs(spark, folder)
+    return us.known_asset_referrers(inputs.annotated(), inputs.keys(), inputs.log_scope)
+
+
 # History ----------------------------------------------------------------------
 
 def history_load(spark: SparkSession, folder: str) -> DataFrame:
