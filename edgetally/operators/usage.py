@@ -79,13 +79,18 @@ def unused_assets(totals: DataFrame) -> DataFrame:
     return totals.filter(F.col("request_count") == 0).select("asset")
 
 
-def daily_usage(merged: DataFrame, keys: DataFrame, log_scope: str = DEFAULT_LOG_SCOPE) -> DataFrame:
-    """Known successes per UTC day and asset; pairs without a success are absent."""
-    per_day = (
+def day_path_counts(merged: DataFrame, log_scope: str = DEFAULT_LOG_SCOPE) -> DataFrame:
+    """Successes per UTC day and served path, known or not."""
+    return (
         served_successes(merged, log_scope)
         .groupBy(utc_day("ts").alias("day"), F.col("served_path").alias("asset"))
         .agg(F.count(F.lit(1)).alias("request_count"))
     )
+
+
+def daily_usage(merged: DataFrame, keys: DataFrame, log_scope: str = DEFAULT_LOG_SCOPE) -> DataFrame:
+    """Known successes per UTC day and asset; pairs without a success are absent."""
+    per_day = day_path_counts(merged, log_scope)
     return per_day.join(keys.select("asset"), "asset", "left_semi").select("day", "asset", "request_count")
 
 
@@ -97,14 +102,17 @@ def success_days(merged: DataFrame) -> DataFrame:
 def daily_usage_dense(merged: DataFrame, keys: DataFrame, log_scope: str = DEFAULT_LOG_SCOPE) -> DataFrame:
     """Every inventory key on every UTC day that has a success, zero by default.
 
-    The days are gathered by a scalar subquery into one array; its size is
-    bounded by the calendar (one entry per day), not by the traffic. Each key
-    then expands into those days, which is exactly the requested output, and
-    the day counts are joined on (day, asset).
+    The days come from the same (day, path) counts as the daily usage, so
+    the aggregation runs once and its exchange is reused. A scalar subquery
+    gathers them into one array whose size is bounded by the calendar (one
+    entry per day), not by the traffic; each key then expands into those
+    days, which is exactly the requested output, and the day counts are
+    joined on (day, asset).
     """
-    days = success_days(merged).agg(F.array_sort(F.collect_list("day")).alias("days")).scalar()
+    per_day = day_path_counts(merged, log_scope)
+    days = per_day.agg(F.array_sort(F.collect_set("day")).alias("days")).scalar()
     grid = keys.select("asset", F.explode(days).alias("day"))
-    counts = daily_usage(merged, keys, log_scope)
+    counts = per_day.join(keys.select("asset"), "asset", "left_semi")
     return grid.join(counts, ["day", "asset"], "left").select(
         "day", "asset", F.coalesce(F.col("request_count"), F.lit(0)).cast("bigint").alias("request_count")
     )
