@@ -11,6 +11,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+
 from edgetally.runtime import ship_by_value
 
 ship_by_value(__name__)
