@@ -39,3 +39,17 @@ def test_filters_and_columns_reach_the_scan(spark):
     assert "PushedFilters: [IsNotNull(ts), IsNotNull(status_code)]" in text
     inventory = plan(q.asset_inventory_scan(spark, data_folder("sf0.001")))
     assert "ReadSchema: struct<asset_key:string>" in inventory
+
+
+def test_no_report_uses_a_cross_join(spark):
+    folder = data_folder("sf0.001")
+    for name in ("daily_usage_dense", "usage_report_maps", "stale_assets", "unused_since_deploy",
+                 "run_statistics", "usage_totals", "inventory_scope_mismatch", "referenced_script_usage"):
+        text = plan(getattr(q, name)(spark, folder))
+        assert "CartesianProduct" not in text and "NestedLoopJoin" not in text, name
+
+
+def test_counts_aggregate_before_meeting_the_inventory(spark):
+    text = plan(q.usage_totals(spark, data_folder("sf0.001")))
+    join_at = text.index("Join")
+    assert "partial_count" in text[join_at:]
