@@ -2,8 +2,9 @@
 
 Jobs write under the shared folder the cluster names in
 ``spark.checkpoint.dir``, so written tables and checkpoints survive the loss
-of an executor. Only when the session names no folder (a local session, as in
-tests) does the package create one of its own.
+of an executor. Only a local session (as in tests) that names no folder gets
+one of its own; on a cluster the setting is required, because a folder on
+one machine is not visible to the executors of another.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
     local = tempfile.mkdtemp(prefix="edgetally-")
     sc.setCheckpointDir(local)
     return local
