@@ -20,7 +20,9 @@ def read_checkouts(spark: SparkSession, root: str) -> DataFrame:
 
     def read() -> DataFrame:
         files = spark.read.option("recursiveFileLookup", True).text(root, wholetext=True)
-        rel = F.regexp_extract(F.url_decode(F.col("_metadata.file_path")), r"\Q" + marker + r"\E/(.*)$", 1)
+        # The file path is percent-encoded; a literal '+' must stay a '+'.
+        path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+        rel = F.regexp_extract(path, r"\Q" + marker + r"\E/(.*)$", 1)
         return files.select(
             F.substring_index(rel, "/", 1).alias("repository"),
             rel.substr(F.instr(rel, "/") + 1, F.length(rel)).alias("filepath"),

@@ -38,13 +38,16 @@ def test_asset_listing_gives_keys_relative_to_the_root(spark, scratch):
     write(f"{root}/js/app/x.js", "x")
     write(f"{root}/css/a b.css", "y")
     write(f"{root}/site/js/y.JS", "z")
+    write(f"{root}/js/c+d%.js", "zz")
     keys = sorted((r.asset_key, r.size_bytes) for r in list_asset_store(spark, root).collect())
-    assert keys == [("css/a b.css", 1), ("js/app/x.js", 1), ("site/js/y.JS", 1)]
+    assert keys == [("css/a b.css", 1), ("js/app/x.js", 1), ("js/c+d%.js", 2), ("site/js/y.JS", 1)]
 
 
 def test_checkouts_give_repository_and_path(spark, scratch):
     root = f"{scratch}/repos"
     write(f"{root}/web/views/a.html", "line1\r\nline2\t \n")
     write(f"{root}/api/src/b.js", "x")
+    write(f"{root}/api/src/c+d e%.njk", "y")
     rows = sorted(tuple(r) for r in read_checkouts(spark, root).collect())
-    assert rows == [("api", "src/b.js", "x"), ("web", "views/a.html", "line1\r\nline2\t \n")]
+    assert rows == [("api", "src/b.js", "x"), ("api", "src/c+d e%.njk", "y"),
+                    ("web", "views/a.html", "line1\r\nline2\t \n")]
