@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from datetime import date
 
 # Scope of the access logs: a request is in scope when its path contains this
 # text, and the prefix is removed (once, at the start) before matching the
@@ -19,10 +20,15 @@ DEFAULT_SEARCH_TERMS = ("CDN_URL", "CDN_HOST")
 
 @dataclass(frozen=True)
 class UsageSettings:
-    """Parameters of a usage run."""
+    """Parameters of a usage run.
+
+    ``only_day`` restricts the failures and totals of a run to one UTC day;
+    the history still receives every request.
+    """
 
     log_scope: str = DEFAULT_LOG_SCOPE
     asset_scope: str = DEFAULT_ASSET_SCOPE
+    only_day: date | None = None
 
 
 @dataclass(frozen=True)

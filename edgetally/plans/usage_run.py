@@ -11,20 +11,24 @@ Steps, in order:
    with assets from most to least used.
 
 Nothing is written when the inventory or the merged requests are empty.
+Optionally the history is also exported as saved-history JSON documents, and
+the run's counts are collected by an ``Observation`` on the history write, so
+they cost no extra job.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from edgetally.config import UsageSettings
 from edgetally.operators import requests as rq
 from edgetally.operators import usage as us
 from edgetally.operators.reports import total_report, totals_document
-from edgetally.sinks.documents import request_documents, write_json_lines
+from edgetally.functions.dates import utc_day
+from edgetally.sinks.documents import request_documents, write_json_arrays, write_json_lines
 from edgetally.sinks.history_table import read_history, write_history_table
 from edgetally.sources.inventory import inventory_keys
 
@@ -49,6 +53,10 @@ class UsageRunOutputs:
     def totals(self) -> str:
         return f"{self.root}/successful-asset-requests"
 
+    @property
+    def history_json(self) -> str:
+        return f"{self.root}/raw-asset-access-data"
+
 
 def run_usage_job(
     spark: SparkSession,
@@ -57,19 +65,35 @@ def run_usage_job(
     history: DataFrame,
     outputs: UsageRunOutputs,
     settings: UsageSettings = UsageSettings(),
+    export_history_json: bool = False,
+    observation: Observation | None = None,
 ) -> DataFrame:
     """Run the job and return the ranked totals per scoped inventory key.
 
     ``lines`` has ``log_file``, ``file_modified`` and ``line``; ``history``
-    holds usable saved requests (see ``sources.history``).
+    holds usable saved requests (see ``sources.history``). With an
+    ``observation``, its ``get`` holds the merged, successful and failed
+    request counts once the history is written.
     """
     keys = us.scoped_inventory(inventory_keys(inventory), settings.asset_scope)
     parsed = rq.parsed_requests(rq.annotate_lines(lines, settings.log_scope))
     if keys.isEmpty() or (parsed.isEmpty() and history.isEmpty()):
         return spark.createDataFrame([], RANKED_SCHEMA)
 
-    write_history_table(rq.merge_history(parsed, history), outputs.history)
+    merged = rq.merge_history(parsed, history)
+    if observation is not None:
+        merged = merged.observe(
+            observation,
+            F.count(F.lit(1)).alias("merged_requests"),
+            F.count_if(F.col("status_code") < 400).alias("successful"),
+            F.count_if(F.col("status_code") >= 400).alias("failed"),
+        )
+    write_history_table(merged, outputs.history)
     saved = read_history(spark, outputs.history)
+    if export_history_json:
+        write_json_arrays(request_documents(saved), outputs.history_json)
+    if settings.only_day is not None:
+        saved = saved.filter(utc_day("ts") == F.lit(settings.only_day))
 
     write_json_lines(request_documents(rq.failed(saved)), outputs.failures)
 

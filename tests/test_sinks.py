@@ -127,3 +127,22 @@ def test_history_rows_without_time_or_status_are_set_aside(spark):
     assert usable_history(raw).count() == 1
     assert sorted(r.problem for r in quarantined_history(raw).collect()) == ["null_status", "null_ts"]
     assert rq.merge_history(requests_df(spark, []), usable_history(raw)).count() == 1
+
+
+def test_usage_run_options_day_json_and_observation(spark, scratch):
+    from datetime import date
+
+    from pyspark.sql import Observation
+
+    lines = [log_line(path="site/a.js"), log_line(path="site/a.js", time="06/Mar/2024:10:15:00 +0000"),
+             log_line(path="site/b.js", status="404", time="06/Mar/2024:11:00:00 +0000")]
+    outputs = UsageRunOutputs(f"{scratch}/opts")
+    seen = Observation("run")
+    ranked = run_usage_job(
+        spark, lines_df(spark, lines), inventory_df(spark, ["a.js", "b.js"]), requests_df(spark, []), outputs,
+        UsageSettings(only_day=date(2024, 3, 5)), export_history_json=True, observation=seen,
+    )
+    assert sorted(tuple(r) for r in ranked.collect()) == [("a.js", 1, 1), ("b.js", 0, 2)]
+    assert not os.path.exists(outputs.failures)
+    assert read_history_json(spark, outputs.history_json).count() == 3
+    assert seen.get == {"merged_requests": 3, "successful": 2, "failed": 1}
