@@ -136,12 +136,12 @@ class LogIngest:
     def _committed(self, path: str, schema: str) -> DataFrame:
         """Rows of the committed attempt of each batch.
 
-        The commit log holds one row per finished attempt, so it is bounded by
-        the number of batches and is broadcast.
+        The commit log holds one row per finished attempt; the join strategy
+        is left to Spark, since the log grows with the number of batches.
         """
         commits = self._read(self.paths.commits, _COMMIT_SCHEMA)
         latest = commits.groupBy(BATCH).agg(F.max_by(ATTEMPT, "committed_at").alias(ATTEMPT))
-        return self._read(path, schema).join(F.broadcast(latest), [BATCH, ATTEMPT], "left_semi")
+        return self._read(path, schema).join(latest, [BATCH, ATTEMPT], "left_semi")
 
     def history(self) -> DataFrame:
         """Every request added so far, each once."""
