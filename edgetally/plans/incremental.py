@@ -2,7 +2,7 @@
 
 Batches are the log files grouped by the UTC month of their arrival
 (``file_modified``), processed oldest first, as a monthly schedule would run
-them. Each round reads only what the previous round wrote, so a round can be
+them. Each run reads only what the previous run wrote, so a run can be
 repeated or resumed on its own.
 """
 
@@ -56,8 +56,8 @@ def monthly_usage_runs(
 ) -> DataFrame:
     """Run the usage job once per arrival month; return the last totals.
 
-    Every round appends its new requests to the history table and rewrites
-    the totals report under ``root/totals/round=<n>``.
+    Every run appends its new requests to the history table and writes the
+    totals report under ``root/totals/run=<n>``.
     """
     table = f"{root}/history"
     keys = us.scoped_inventory(inventory_keys(inventory), settings.asset_scope)
@@ -67,7 +67,7 @@ def monthly_usage_runs(
         saved = read_history(spark, table)
         totals = us.usage_totals(saved, keys, settings.log_scope)
         doc = totals_document(total_report(totals, rq.successful(saved).exists()))
-        doc.select(F.col("doc").alias("value")).write.mode("errorifexists").text(f"{root}/totals/round={n}")
+        doc.select(F.col("doc").alias("value")).write.mode("errorifexists").text(f"{root}/totals/run={n}")
     return us.usage_totals(read_history(spark, table), keys, settings.log_scope)
 
 
@@ -80,16 +80,16 @@ def accumulate_failure_reports(
 ) -> DataFrame:
     """Add each arrival month's failures to the running report; return the last.
 
-    Round ``n`` reads the report written by round ``n - 1``, adds the
+    Run ``n`` reads the report written by run ``n - 1``, adds the
     distinct failed requests of its own batch, and writes the new report.
     Counts add up, so a request repeated in two batches counts in both.
     """
     current = starting_report.select("asset", "failure_code", "failure_count")
-    path = f"{root}/report/round=0"
+    path = f"{root}/report/run=0"
     current.write.mode("errorifexists").parquet(path)
     for n, month in enumerate(arrival_months(lines), start=1):
         earlier = spark.read.schema(FAILURE_REPORT_SCHEMA).parquet(path)
         counts = fl.failure_counts(rq.failed(batch_requests(lines, month, log_scope)))
-        path = f"{root}/report/round={n}"
+        path = f"{root}/report/run={n}"
         fl.merge_failure_counts(counts, earlier).write.mode("errorifexists").parquet(path)
     return spark.read.schema(FAILURE_REPORT_SCHEMA).parquet(path)

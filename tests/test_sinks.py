@@ -108,7 +108,7 @@ def test_monthly_runs_equal_one_run(spark, scratch):
     hist = requests_df(spark, [("GET", "site/b.js", utc(2025, 5, 1), 200)])
     totals = monthly_usage_runs(spark, june.unionByName(july), inventory_df(spark, ["a.js", "b.js"]), hist, f"{scratch}/m")
     assert sorted(tuple(r) for r in totals.collect()) == [("a.js", 2), ("b.js", 1)]
-    assert os.path.exists(f"{scratch}/m/totals/round=2")
+    assert os.path.exists(f"{scratch}/m/totals/run=2")
 
 
 def test_failure_accumulation_counts_repeats_in_each_batch(spark, scratch):
@@ -117,7 +117,7 @@ def test_failure_accumulation_counts_repeats_in_each_batch(spark, scratch):
     start = spark.createDataFrame([("site/a.js", 404, 5)], "asset string, failure_code int, failure_count bigint")
     final = accumulate_failure_reports(spark, lines, start, f"{scratch}/f", "site/")
     assert [tuple(r) for r in final.collect()] == [("site/a.js", 404, 7)]
-    assert os.path.exists(f"{scratch}/f/report/round=2")
+    assert os.path.exists(f"{scratch}/f/report/run=2")
 
 
 def test_history_rows_without_time_or_status_are_set_aside(spark):
