@@ -28,6 +28,7 @@ from edgetally.plans.usage_run import UsageRunOutputs, run_usage_job
 from edgetally.runtime import new_run_dir
 from edgetally.sinks.documents import request_documents, write_json_arrays, write_json_lines, write_text_document
 from edgetally.sinks.history_table import append_history
+from edgetally.sinks.quarantine import read_rejected, set_aside_history, write_split_lines
 from edgetally.sources.history import read_history_json, read_history_table
 from edgetally.sources.inventory import inventory_keys
 
@@ -51,7 +52,10 @@ def parsed_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return rq.rejected_lines(JobInputs(spark, folder).annotated())
+    """Write parsed requests and rejected lines side by side; return the rejected."""
+    path = f"{new_run_dir(spark, 'log-lines')}/lines"
+    write_split_lines(JobInputs(spark, folder).annotated(), path)
+    return read_rejected(spark, path)
 
 
 def reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,7 +103,9 @@ def known_asset_referrers(spark: SparkSession, folder: str) -> DataFrame:
 # History ----------------------------------------------------------------------
 
 def history_load(spark: SparkSession, folder: str) -> DataFrame:
-    return JobInputs(spark, folder).history()
+    """Usable saved requests; rows without time or status are written aside."""
+    path = f"{new_run_dir(spark, 'history-load')}/quarantine"
+    return set_aside_history(JobInputs(spark, folder).raw_history(), path)
 
 
 def history_quarantine(spark: SparkSession, folder: str) -> DataFrame:

@@ -146,3 +146,23 @@ def test_usage_run_options_day_json_and_observation(spark, scratch):
     assert not os.path.exists(outputs.failures)
     assert read_history_json(spark, outputs.history_json).count() == 3
     assert seen.get == {"merged_requests": 3, "successful": 2, "failed": 1}
+
+
+def test_parsed_and_rejected_lines_written_side_by_side(spark, scratch):
+    from edgetally.sinks.quarantine import read_parsed, read_rejected, write_split_lines
+
+    annotated = rq.annotate_lines(lines_df(spark, [log_line(), log_line(status="-"), ""]))
+    path = f"{scratch}/lines"
+    write_split_lines(annotated, path)
+    assert {"outcome=parsed", "outcome=rejected"} <= set(os.listdir(path))
+    assert read_parsed(spark, path).count() == 1
+    assert sorted(r.reason for r in read_rejected(spark, path).collect()) == ["bad_status", "not_get_object"]
+
+
+def test_history_rows_set_aside_are_written(spark, scratch):
+    from edgetally.sinks.quarantine import set_aside_history
+
+    raw = requests_df(spark, [("GET", "a", None, 200), (None, "a", utc(2024, 1, 1), 200)])
+    usable = set_aside_history(raw, f"{scratch}/aside")
+    assert usable.count() == 1
+    assert [r.problem for r in spark.read.parquet(f"{scratch}/aside").collect()] == ["null_ts"]
