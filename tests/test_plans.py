@@ -23,8 +23,17 @@ def test_core_reports_run_without_python(spark):
 
 
 def test_parse_happens_once_per_line(spark):
-    for name in ("parsed_requests", "rejected_lines", "log_file_statistics"):
-        text = optimized(getattr(q, name)(spark, data_folder("sf0.001")))
+    from edgetally.operators import requests as rq
+    from edgetally.plans.inputs import JobInputs
+
+    annotated = JobInputs(spark, data_folder("sf0.001")).annotated()
+    frames = {
+        "parsed": rq.parsed_requests(annotated),
+        "rejected": rq.rejected_lines(annotated),
+        "per_file": rq.log_file_statistics(annotated),
+    }
+    for name, df in frames.items():
+        text = optimized(df)
         assert text.count("try_to_timestamp") == 1, name
         assert text.count("split(") == 1, name
 
