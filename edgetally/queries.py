@@ -44,10 +44,12 @@ SCOPED_INVENTORY_SCOPE = "js/"
 # Logs to requests -----------------------------------------------------------
 
 def log_line_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every log line with its file and arrival time; one trailing CR removed."""
     return JobInputs(spark, folder).lines()
 
 
 def parsed_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests (method, path, UTC time, status) of the lines that pass every check."""
     return JobInputs(spark, folder).parsed()
 
 
@@ -59,43 +61,53 @@ def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected lines per reason, to see how much of the log was dropped and why."""
     return rq.reject_reason_counts(rq.rejected_lines(JobInputs(spark, folder).annotated()))
 
 
 def distinct_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Each logged request once: equal method, path, second and status collapse."""
     return JobInputs(spark, folder).new_requests()
 
 
 def successful_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct requests that count as use: status below 400."""
     return rq.successful(JobInputs(spark, folder).new_requests())
 
 
 def failed_log_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct requests from the logs with status 400 or above, full path kept."""
     return rq.failed(JobInputs(spark, folder).new_requests())
 
 
 def served_asset_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Successful requests with the store path they served (scope prefix removed once)."""
     inputs = JobInputs(spark, folder)
     return rq.with_served_path(rq.successful(inputs.new_requests()), inputs.log_scope)
 
 
 def duplicate_request_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per path: log records, distinct requests and the duplicates between them."""
     return rq.duplicate_request_counts(JobInputs(spark, folder).parsed())
 
 
 def log_file_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per log file: lines, parsed and rejected lines, and the parsed time range."""
     return rq.log_file_statistics(JobInputs(spark, folder).annotated())
 
 
 def late_log_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Log files delivered more than a day after the latest request they record."""
     return rq.late_log_files(JobInputs(spark, folder).annotated(), LATE_FILE_SECONDS)
 
 
 def daily_reject_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected lines per UTC day of file arrival and reason."""
     return rq.daily_reject_counts(JobInputs(spark, folder).annotated())
 
 
 def known_asset_referrers(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct successful requests per known asset and referring host."""
     inputs = JobInputs(spark, folder)
     return us.known_asset_referrers(inputs.annotated(), inputs.keys(), inputs.log_scope)
 
@@ -109,18 +121,22 @@ def history_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def history_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved history rows without a time or status, with the problem."""
     return JobInputs(spark, folder).quarantine()
 
 
 def merged_history(spark: SparkSession, folder: str) -> DataFrame:
+    """New requests and the saved history, each request once; reruns change nothing."""
     return JobInputs(spark, folder).merged()
 
 
 def hourly_request_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Merged requests per UTC hour of day, split into successes and failures."""
     return rq.hourly_request_profile(JobInputs(spark, folder).merged())
 
 
 def scope_mismatch_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Paths that contain the scope without starting with it, never matched."""
     inputs = JobInputs(spark, folder)
     return rq.scope_mismatch_requests(inputs.merged(), inputs.log_scope)
 
@@ -128,43 +144,52 @@ def scope_mismatch_requests(spark: SparkSession, folder: str) -> DataFrame:
 # Failures -----------------------------------------------------------------------
 
 def failed_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed requests of the merged history, full paths, for investigation."""
     return rq.failed(JobInputs(spark, folder).merged())
 
 
 def failure_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed requests per full path and status code."""
     return fl.failure_counts(rq.failed(JobInputs(spark, folder).merged()))
 
 
 def daily_failure_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed requests per UTC day, full path and status code."""
     return fl.daily_failure_counts(rq.failed(JobInputs(spark, folder).merged()))
 
 
 def merged_failure_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """This run's failure counts plus the earlier failure report."""
     inputs = JobInputs(spark, folder)
     return fl.merge_failure_counts(fl.failure_counts(rq.failed(inputs.merged())), inputs.failure_report())
 
 
 def asset_failure_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per full path: successes, failures and the share that failed."""
     return fl.asset_failure_rates(JobInputs(spark, folder).merged())
 
 
 # Inventory and usage ------------------------------------------------------------
 
 def asset_inventory_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every key of the asset store listing, exactly as listed."""
     return inventory_keys(JobInputs(spark, folder).inventory())
 
 
 def scoped_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Inventory keys containing the asset scope (here 'js/')."""
     inputs = JobInputs(spark, folder, asset_scope=SCOPED_INVENTORY_SCOPE)
     return inputs.keys()
 
 
 def known_asset_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Merged successes whose served path is an inventory key."""
     inputs = JobInputs(spark, folder)
     return us.known_asset_requests(inputs.merged(), inputs.keys(), inputs.log_scope)
 
 
 def unknown_asset_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Successes per served path that matches no inventory key."""
     inputs = JobInputs(spark, folder)
     return us.unknown_asset_paths(inputs.merged(), inputs.keys(), inputs.log_scope)
 
@@ -182,80 +207,98 @@ def _known(inputs: JobInputs) -> DataFrame:
 
 
 def usage_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Every inventory key with its successful requests over all time, zeros included."""
     return _totals(JobInputs(spark, folder))
 
 
 def ranked_usage_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Usage totals with their place, most used first, ties by asset."""
     return us.ranked_usage_totals(_totals(JobInputs(spark, folder)))
 
 
 def top_assets(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty most used inventory assets."""
     return us.top_assets(_totals(JobInputs(spark, folder)), TOP_K)
 
 
 def unused_assets(spark: SparkSession, folder: str) -> DataFrame:
+    """Inventory keys no successful request ever served: removal candidates."""
     return us.unused_assets(_totals(JobInputs(spark, folder)))
 
 
 def daily_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Known successes per UTC day and asset."""
     return _daily(JobInputs(spark, folder))
 
 
 def daily_usage_dense(spark: SparkSession, folder: str) -> DataFrame:
+    """Every inventory key on every UTC day with a success, zero by default."""
     inputs = JobInputs(spark, folder)
     return us.daily_usage_dense(inputs.merged(), inputs.keys(), inputs.log_scope)
 
 
 def monthly_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Known successes per UTC month and asset."""
     return us.monthly_usage(_daily(JobInputs(spark, folder)))
 
 
 def usage_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily usage with per-day, per-asset and overall subtotals."""
     return us.usage_rollup(_daily(JobInputs(spark, folder)))
 
 
 def daily_distinct_assets(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day: distinct known assets served and the day's total."""
     return us.daily_distinct_assets(_daily(JobInputs(spark, folder)))
 
 
 def asset_first_last_served(spark: SparkSession, folder: str) -> DataFrame:
+    """Per served key: first and last success, days served and successes."""
     return us.asset_first_last_served(_known(JobInputs(spark, folder)))
 
 
 def stale_assets(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys with no known success in the thirty days before 1 September 2025."""
     inputs = JobInputs(spark, folder)
     return us.stale_assets(_known(inputs), inputs.keys(), STALE_AS_OF, STALE_IDLE_DAYS)
 
 
 def not_modified_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per served key: share of successes answered 304 Not Modified."""
     return us.not_modified_share(_known(JobInputs(spark, folder)))
 
 
 def asset_transfer_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per key: full-content successes times the stored object size."""
     inputs = JobInputs(spark, folder)
     return us.asset_transfer_estimate(inputs.merged(), inputs.inventory(), inputs.log_scope)
 
 
 def unused_since_deploy(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys with no known success at or after their last write."""
     inputs = JobInputs(spark, folder)
     return us.unused_since_deploy(_known(inputs), inputs.inventory())
 
 
 def usage_by_asset_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file type: stored keys, their requests and how many were never served."""
     return us.usage_by_asset_type(_totals(JobInputs(spark, folder)))
 
 
 def single_day_usage_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Usage totals of one UTC day (15 July 2025)."""
     inputs = JobInputs(spark, folder)
     return us.single_day_usage(inputs.merged(), inputs.keys(), SINGLE_DAY, inputs.log_scope)
 
 
 def query_string_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Per key: successes that missed it only because of a query string."""
     inputs = JobInputs(spark, folder)
     return us.query_string_requests(inputs.merged(), inputs.keys(), inputs.log_scope)
 
 
 def inventory_scope_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys stored under the scope prefix, with the successes they miss."""
     inputs = JobInputs(spark, folder)
     return us.inventory_scope_mismatch(inputs.merged(), inputs.keys(), inputs.log_scope)
 
@@ -263,15 +306,18 @@ def inventory_scope_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 # Usage reports ------------------------------------------------------------------
 
 def usage_report_flatten(spark: SparkSession, folder: str) -> DataFrame:
+    """Earlier nested usage reports as one row per report and asset."""
     return rp.usage_report_flatten(JobInputs(spark, folder).usage_reports())
 
 
 def merged_usage_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """This run's totals plus the earlier cumulative report, ranked."""
     inputs = JobInputs(spark, folder)
     return rp.merged_usage_totals(_totals(inputs), inputs.usage_reports())
 
 
 def usage_report_maps(spark: SparkSession, folder: str) -> DataFrame:
+    """One report per day with a success plus the cumulative total, as maps."""
     inputs = JobInputs(spark, folder)
     dense = us.daily_usage_dense(inputs.merged(), inputs.keys(), inputs.log_scope)
     return rp.usage_report_maps(dense)
@@ -323,6 +369,7 @@ def history_incremental_append(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_incremental_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The usage job run once per arrival month over a growing history."""
     inputs = JobInputs(spark, folder)
     settings = UsageSettings(inputs.log_scope, inputs.asset_scope)
     root = new_run_dir(spark, "monthly-runs")
@@ -330,6 +377,7 @@ def monthly_incremental_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def failure_report_accumulation(spark: SparkSession, folder: str) -> DataFrame:
+    """A failure report carried across monthly runs, each adding its month."""
     inputs = JobInputs(spark, folder)
     root = new_run_dir(spark, "failure-reports")
     return accumulate_failure_reports(spark, inputs.lines(), inputs.failure_report(), root, inputs.log_scope)
@@ -346,19 +394,23 @@ def missing_source_as_empty(spark: SparkSession, folder: str) -> DataFrame:
 # Script audit ----------------------------------------------------------------------
 
 def source_file_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Template and source files as fetched, repeats kept."""
     return JobInputs(spark, folder).source_files()
 
 
 def distinct_source_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each repository and file path once."""
     return sc.distinct_source_files(JobInputs(spark, folder).source_files())
 
 
 def search_hits_per_term(spark: SparkSession, folder: str) -> DataFrame:
+    """Per search term, the files that mention it, ignoring case."""
     files = sc.distinct_source_files(JobInputs(spark, folder).source_files())
     return sc.search_hits_per_term(files, DEFAULT_SEARCH_TERMS)
 
 
 def matching_source_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files that mention any search term, each once."""
     files = sc.distinct_source_files(JobInputs(spark, folder).source_files())
     return sc.matching_source_files(files, DEFAULT_SEARCH_TERMS).select("repository", "filepath")
 
@@ -368,6 +420,7 @@ def _references(inputs: JobInputs) -> DataFrame:
 
 
 def script_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of the selected files that load a script, with line number and name."""
     return _references(JobInputs(spark, folder))
 
 
@@ -379,21 +432,25 @@ def script_reference_markdown(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def script_reference_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole audit: search, extract references and write the Markdown table."""
     path = f"{new_run_dir(spark, 'script-audit')}/identified_assets.md"
     return audit_script_references(JobInputs(spark, folder).source_files(), DEFAULT_SEARCH_TERMS, path)
 
 
 def script_assets_inventory_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Per referenced script name: references and inventory keys with that name."""
     inputs = JobInputs(spark, folder)
     return sc.script_assets_inventory_match(_references(inputs), inventory_keys(inputs.inventory()))
 
 
 def referenced_script_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per referenced script name: successful requests of the matching keys."""
     inputs = JobInputs(spark, folder)
     return sc.referenced_script_usage(_references(inputs), _totals(inputs))
 
 
 def unreferenced_served_scripts(spark: SparkSession, folder: str) -> DataFrame:
+    """Served .js keys whose file name no selected template loads."""
     inputs = JobInputs(spark, folder)
     return sc.unreferenced_served_scripts(_totals(inputs), _references(inputs))
 
@@ -401,19 +458,23 @@ def unreferenced_served_scripts(spark: SparkSession, folder: str) -> DataFrame:
 # Estimates -------------------------------------------------------------------------
 
 def approx_distinct_requests_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct requests per UTC day (HyperLogLog++)."""
     inputs = JobInputs(spark, folder)
     return ax.approx_distinct_requests_per_day(inputs.parsed(), inputs.history())
 
 
 def approx_daily_unique_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct requested paths per UTC day (HyperLogLog++)."""
     return ax.approx_daily_unique_paths(JobInputs(spark, folder).parsed())
 
 
 def approx_usage_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentiles of per-asset totals."""
     return ax.approx_usage_percentiles(_totals(JobInputs(spark, folder)))
 
 
 def approx_top_assets(spark: SparkSession, folder: str) -> DataFrame:
+    """Known assets with at least 1% of known successes, from a bounded summary."""
     return ax.approx_heavy_hitters(_known(JobInputs(spark, folder)).select("served_path"), share=0.01)
 
 
