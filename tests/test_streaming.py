@@ -62,3 +62,24 @@ def test_parquet_line_stream_matches_schema(spark, scratch):
     ingest = LogIngest(spark, f"{scratch}/state")
     ingest.start(stream).awaitTermination()
     assert ingest.history().count() == 1
+
+
+def test_windowed_usage_drops_requests_after_their_window_closed(spark, scratch):
+    from edgetally.streaming.windows import start_windowed_daily_usage
+
+    src, out, ckpt = f"{scratch}/src", f"{scratch}/windows", f"{scratch}/ckpt"
+    keys = keys_df(spark, ["a.js"])
+    first = [log_line(path="site/a.js", time="01/Mar/2024:10:00:00 +0000"),
+             log_line(path="site/a.js", time="01/Mar/2024:11:00:00 +0000"),
+             log_line(path="site/a.js", time="05/Mar/2024:10:00:00 +0000")]
+    lines_df(spark, first).write.parquet(f"{src}/1")
+    stream = spark.readStream.schema(LOG_LINE_SCHEMA).option("recursiveFileLookup", True).parquet(src)
+    start_windowed_daily_usage(stream, keys, out, ckpt, lateness="2 days").awaitTermination()
+    # A request for the closed first day arrives late; the open day gets another.
+    late = [log_line(path="site/a.js", time="01/Mar/2024:12:00:00 +0000"),
+            log_line(path="site/a.js", time="05/Mar/2024:11:00:00 +0000")]
+    lines_df(spark, late).write.parquet(f"{src}/2")
+    stream = spark.readStream.schema(LOG_LINE_SCHEMA).option("recursiveFileLookup", True).parquet(src)
+    start_windowed_daily_usage(stream, keys, out, ckpt, lateness="2 days").awaitTermination()
+    got = rows(spark.read.parquet(out).select(F.date_format("day", "MM-dd"), "asset", "request_count"))
+    assert got == [("03-01", "a.js", 2)]
