@@ -1,6 +1,10 @@
 """The job's inputs as named Parquet tables in one folder, and the frames built on them.
 
 Each accessor returns a fresh lazy plan; nothing is computed until an action.
+With ``history_table`` (a history written by a usage run, an append or the
+streaming ingest), the merged requests are read from it instead of being
+parsed and deduplicated from the raw logs again, so reports over a large
+store parse each log line once.
 """
 
 from __future__ import annotations
@@ -12,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from edgetally.config import DEFAULT_ASSET_SCOPE, DEFAULT_LOG_SCOPE
 from edgetally.operators import requests as rq
 from edgetally.operators.usage import scoped_inventory
-from edgetally.sources.history import quarantined_history, usable_history
+from edgetally.sources.history import quarantined_history, read_history_table, usable_history
 from edgetally.sources.inventory import inventory_keys
 from edgetally.sources.logs import log_lines_from_table, spread_lines
 from edgetally.sources.source_files import source_files_from_table
@@ -32,6 +36,7 @@ class JobInputs:
     folder: str
     log_scope: str = DEFAULT_LOG_SCOPE
     asset_scope: str = DEFAULT_ASSET_SCOPE
+    history_table: str | None = None
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
@@ -58,6 +63,8 @@ class JobInputs:
         return quarantined_history(self.raw_history())
 
     def merged(self) -> DataFrame:
+        if self.history_table:
+            return read_history_table(self.spark, self.history_table)
         # One distinct over both sides: deduplicating the new requests first
         # would add a shuffle without changing the result.
         return rq.merge_history(self.parsed(), self.history())

@@ -65,3 +65,15 @@ def test_reports_do_not_depend_on_the_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     for name in names:
         assert utc[name] == other[name], name
+
+
+def test_reports_over_a_stored_history_equal_reports_over_raw_logs(spark, scratch):
+    from edgetally.operators import usage as us
+    from edgetally.sinks.history_table import write_history_table
+
+    raw = JobInputs(spark, data_folder("sf0.001"))
+    table = f"{scratch}/history"
+    write_history_table(raw.merged(), table)
+    stored = JobInputs(spark, data_folder("sf0.001"), history_table=table)
+    assert spark_rows(stored.merged()) == spark_rows(raw.merged())
+    assert spark_rows(us.usage_totals(stored.merged(), stored.keys())) == spark_rows(us.usage_totals(raw.merged(), raw.keys()))
