@@ -35,6 +35,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -244,13 +245,20 @@ class LogIngest:
         self._commit(SEED_BATCH, attempt)
 
     def process_batch(self, lines: DataFrame, batch_id: int) -> None:
-        """Handle one micro-batch of log lines (the ``foreachBatch`` function)."""
+        """Handle one micro-batch of log lines (the ``foreachBatch`` function).
+
+        The parsed batch feeds several outputs, so it is kept for the length
+        of the call; a lost block is recomputed from the batch's own files.
+        """
         attempt = uuid.uuid4().hex
-        annotated = rq.annotate_lines(lines, self.log_scope)
-        rejected = rq.rejected_lines(annotated)
-        self._write(rejected, self.paths.rejected, batch_id, attempt)
-        self._write(rq.reject_reason_counts(rejected), self.paths.reject_counts, batch_id, attempt)
-        self._ingest(rq.parsed_requests(annotated), batch_id, attempt)
+        annotated = rq.annotate_lines(lines, self.log_scope).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            rejected = rq.rejected_lines(annotated)
+            self._write(rejected, self.paths.rejected, batch_id, attempt)
+            self._write(rq.reject_reason_counts(rejected), self.paths.reject_counts, batch_id, attempt)
+            self._ingest(rq.parsed_requests(annotated), batch_id, attempt)
+        finally:
+            annotated.unpersist()
         self._commit(batch_id, attempt)
 
     def start(self, lines: DataFrame, checkpoint: str | None = None, available_now: bool = True) -> StreamingQuery:
