@@ -6,13 +6,12 @@ import pytest
 
 import edgetally.queries as q
 from edgetally.sql import available, reference_sql
-from tests.conftest import DATA_DIR, data_folder
+from tests.conftest import data_folder
 from tests.oracle import diff, duck_connection
 
-FOLDERS = [data_folder("sf0.001")]
-ODD = os.path.join(os.path.dirname(DATA_DIR.rstrip("/")), "odd") if not os.path.isdir(data_folder("odd")) else data_folder("odd")
-if os.path.isdir(ODD):
-    FOLDERS.append(ODD)
+# The sample, and the small copy with nulls, repeated rows and repeated keys
+# when it sits beside the scale folders.
+FOLDERS = [data_folder("sf0.001")] + [f for f in [data_folder("odd")] if os.path.isdir(f)]
 
 
 @pytest.fixture(scope="module", params=FOLDERS, ids=os.path.basename)
