@@ -166,3 +166,29 @@ def test_history_rows_set_aside_are_written(spark, scratch):
     usable = set_aside_history(raw, f"{scratch}/aside")
     assert usable.count() == 1
     assert [r.problem for r in spark.read.parquet(f"{scratch}/aside").collect()] == ["null_ts"]
+
+
+def test_full_run_from_nested_log_files(spark, scratch):
+    from edgetally.sources.logs import read_log_store
+
+    store = f"{scratch}/store"
+    for month, day in (("october", "05"), ("december", "07")):
+        # Made-up log files: two out-of-scope successes and two in-scope 403s each.
+        lines = [
+            log_line(path="other/js/a.js", time=f"{day}/Oct/2024:10:00:00 +0000"),
+            log_line(path="other/js/b.js", time=f"{day}/Oct/2024:10:00:01 +0000"),
+            log_line(path="site/js/a.js", status="403", time=f"{day}/Oct/2024:10:00:02 +0000"),
+            log_line(path="site/js/b.js", status="403", time=f"{day}/Oct/2024:10:00:03 +0000"),
+        ]
+        os.makedirs(f"{store}/logs/{month}")
+        with open(f"{store}/logs/{month}/log-file.yaml", "w") as fh:
+            fh.write("\n".join(lines) + "\n")
+    outputs = UsageRunOutputs(f"{scratch}/out")
+    ranked = run_usage_job(
+        spark, read_log_store(spark, store), inventory_df(spark, ["js/a.js", "js/b.js"]),
+        read_history_json(spark, f"{scratch}/no-history"), outputs,
+    )
+    assert read_history_table(spark, outputs.history).count() == 4
+    assert spark.read.text(outputs.failures).count() == 4
+    assert json.loads(spark.read.text(outputs.totals).first().value) == {"id": "total", "assetAccessCount": {}}
+    assert sorted(tuple(r) for r in ranked.collect()) == [("js/a.js", 0, 1), ("js/b.js", 0, 2)]
