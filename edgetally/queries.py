@@ -26,6 +26,7 @@ from edgetally.plans.inputs import JobInputs
 from edgetally.plans.script_audit import audit_script_references
 from edgetally.plans.usage_run import UsageRunOutputs, run_usage_job
 from edgetally.runtime import new_run_dir
+from edgetally.schemas import REQUEST_COLUMNS
 from edgetally.sinks.documents import request_documents, write_json_arrays, write_json_lines, write_text_document
 from edgetally.sinks.history_table import append_history
 from edgetally.sinks.quarantine import read_rejected, set_aside_history, write_split_lines
@@ -483,37 +484,52 @@ def approx_top_assets(spark: SparkSession, folder: str) -> DataFrame:
 def run_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """One row of counts describing a run.
 
-    Each input is aggregated once into a struct by a scalar subquery; the
-    fields are read from the shared subquery, so every scan runs once.
+    Two scalar subqueries carry almost everything: one over the annotated
+    lines (files, lines, rejected), and one over the distinct requests of the
+    logs and the history, each tagged with where it came from, so the
+    new, earlier, merged, successful, failed and known counts come from a
+    single deduplication.
     """
     inputs = JobInputs(spark, folder)
+    annotated = inputs.annotated()
+    one = F.count(F.lit(1))
 
     def scalar(df: DataFrame, **aggs):
         return df.agg(F.struct(*[agg.alias(name) for name, agg in aggs.items()]).alias("s")).scalar()
 
-    one = F.count(F.lit(1))
     lines = scalar(
-        inputs.annotated(),
+        annotated,
         log_files=F.count_distinct("log_file"),
         log_lines=one,
         rejected_lines=F.count_if(F.col("reason").isNotNull()),
     )
-    merged = scalar(
-        inputs.merged(),
+    tagged = (
+        rq.parsed_requests(annotated).select(*REQUEST_COLUMNS, F.lit(1).alias("_new"), F.lit(0).alias("_old"))
+        .unionByName(inputs.history().select(*REQUEST_COLUMNS, F.lit(0).alias("_new"), F.lit(1).alias("_old")))
+    )
+    per_request = tagged.groupBy(*REQUEST_COLUMNS).agg(F.max("_new").alias("is_new"), F.sum("_old").alias("old_rows"))
+    known_keys = inputs.keys().select(F.col("asset").alias("served_path"), F.lit(True).alias("_known"))
+    matched = rq.with_served_path(per_request, inputs.log_scope).join(known_keys, "served_path", "left")
+    success = F.col("status_code") < 400
+    requests = scalar(
+        matched,
+        new_requests=F.count_if(F.col("is_new") == 1),
+        history_rows=F.coalesce(F.sum("old_rows"), F.lit(0)).cast("bigint"),
         merged_requests=one,
-        successful=F.count_if(F.col("status_code") < 400),
+        successful=F.count_if(success),
         failed=F.count_if(F.col("status_code") >= 400),
+        known=F.count_if(success & F.col("_known").isNotNull()),
     )
     stats = spark.range(1).select(
         lines["log_files"].alias("log_files"),
         lines["log_lines"].alias("log_lines"),
         lines["rejected_lines"].alias("rejected_lines"),
         inputs.inventory().agg(one).scalar().alias("inventory_assets"),
-        inputs.new_requests().agg(one).scalar().alias("new_requests"),
-        inputs.history().agg(one).scalar().alias("history_rows"),
-        merged["merged_requests"].alias("merged_requests"),
-        merged["successful"].alias("successful"),
-        merged["failed"].alias("failed"),
-        _known(inputs).agg(one).scalar().alias("known"),
+        requests["new_requests"].alias("new_requests"),
+        requests["history_rows"].alias("history_rows"),
+        requests["merged_requests"].alias("merged_requests"),
+        requests["successful"].alias("successful"),
+        requests["failed"].alias("failed"),
+        requests["known"].alias("known"),
     )
     return stats.withColumn("unknown", F.col("successful") - F.col("known"))
