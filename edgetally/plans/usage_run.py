@@ -77,28 +77,39 @@ def run_usage_job(
     """
     keys = us.scoped_inventory(inventory_keys(inventory), settings.asset_scope)
     parsed = rq.parsed_requests(rq.annotate_lines(lines, settings.log_scope))
-    if keys.isEmpty() or (parsed.isEmpty() and history.isEmpty()):
+    # The saved history is checked first: when it has rows, the logs need no
+    # separate emptiness check.
+    if keys.isEmpty() or (history.isEmpty() and parsed.isEmpty()):
         return spark.createDataFrame([], RANKED_SCHEMA)
 
     merged = rq.merge_history(parsed, history)
-    if observation is not None:
-        merged = merged.observe(
-            observation,
-            F.count(F.lit(1)).alias("merged_requests"),
-            F.count_if(F.col("status_code") < 400).alias("successful"),
-            F.count_if(F.col("status_code") >= 400).alias("failed"),
-        )
+    # Counted while the history is written, so the emptiness checks below
+    # cost no extra job.
+    counts = observation or Observation("usage_run")
+    merged = merged.observe(
+        counts,
+        F.count(F.lit(1)).alias("merged_requests"),
+        F.count_if(F.col("status_code") < 400).alias("successful"),
+        F.count_if(F.col("status_code") >= 400).alias("failed"),
+    )
     write_history_table(merged, outputs.history)
     saved = read_history(spark, outputs.history)
     if export_history_json:
         write_json_arrays(request_documents(saved), outputs.history_json)
-    if settings.only_day is not None:
-        saved = saved.filter(utc_day("ts") == F.lit(settings.only_day))
 
-    write_json_lines(request_documents(rq.failed(saved)), outputs.failures)
+    if settings.only_day is None:
+        seen = counts.get
+        if seen["failed"] > 0:
+            failures = request_documents(rq.failed(saved)).select(F.col("doc").alias("value"))
+            failures.write.mode("errorifexists").text(outputs.failures)
+        has_success = F.lit(seen["successful"] > 0)
+    else:
+        saved = saved.filter(utc_day("ts") == F.lit(settings.only_day))
+        write_json_lines(request_documents(rq.failed(saved)), outputs.failures)
+        has_success = rq.successful(saved).exists()
 
     totals = us.usage_totals(saved, keys, settings.log_scope)
-    report = total_report(totals, rq.successful(saved).exists())
+    report = total_report(totals, has_success)
     totals_document(report).select(F.col("doc").alias("value")).write.mode("errorifexists").text(outputs.totals)
 
     return us.ranked_usage_totals(totals)
