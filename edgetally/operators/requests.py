@@ -176,8 +176,3 @@ def scope_mismatch_requests(requests: DataFrame, log_scope: str = DEFAULT_LOG_SC
             F.count_if(F.col("status_code") < 400).alias("successes"),
         )
     )
-
-
-def with_day(requests: DataFrame) -> DataFrame:
-    """Add the UTC day of each request."""
-    return requests.withColumn("day", utc_day("ts"))

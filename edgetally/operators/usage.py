@@ -94,11 +94,6 @@ def daily_usage(merged: DataFrame, keys: DataFrame, log_scope: str = DEFAULT_LOG
     return per_day.join(keys.select("asset"), "asset", "left_semi").select("day", "asset", "request_count")
 
 
-def success_days(merged: DataFrame) -> DataFrame:
-    """UTC days with any success, known path or not."""
-    return successful(merged).select(utc_day("ts").alias("day")).distinct()
-
-
 def daily_usage_dense(merged: DataFrame, keys: DataFrame, log_scope: str = DEFAULT_LOG_SCOPE) -> DataFrame:
     """Every inventory key on every UTC day that has a success, zero by default.
 
