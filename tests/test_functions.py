@@ -13,9 +13,9 @@ def one(spark, expr, value, schema="v string"):
 
 
 def test_trim_removes_unicode_spaces_but_keeps_inner_text(spark):
-    text = "﻿ \t\x0b\x0c\r  <b> x </b> 　 \n"
+    text = "\ufeff\xa0\t\x0b\x0c\r\u2028 <b> x </b> \u3000\u2029\n"
     assert one(spark, trim_space, text) == "<b> x </b>"
-    assert one(spark, trim_space, "​zero width stays​") == "​zero width stays​"
+    assert one(spark, trim_space, "\u200bzero width stays\u200b") == "\u200bzero width stays\u200b"
 
 
 def test_escape_ampersand_first(spark):
