@@ -35,7 +35,7 @@ def test_script_tag_cases(spark, line, expected):
 
 
 def test_line_is_trimmed_escaped_and_numbered(spark):
-    content = "first\r\n\t <script src=\"//{{CDN_URL}}/x/app.js\" data-x='1&2'></script> \r\nlast"
+    content = "first\r\n\t <script src=\"//{{CDN_URL}}/x/app.js\" data-x='1&2'></script>\xa0\r\nlast"
     (ref,) = sc.script_references(files(spark, [content])).collect()
     assert ref.linenumber == 2
     assert ref.line == "&lt;script src=&quot;//{{CDN_URL}}/x/app.js&quot; data-x=&#039;1&amp;2&#039;&gt;&lt;/script&gt;"
