@@ -175,19 +175,20 @@ class LogIngest:
 
     # Writing state -------------------------------------------------------------
 
-    def _fresh_rows(self, requests: DataFrame, batch_id: int) -> DataFrame:
-        """Distinct requests of the batch that no other batch has added.
+    def _fresh_rows(self, requests: DataFrame, batch_id: int) -> tuple[DataFrame, list]:
+        """Distinct requests of the batch that no other batch has added, and the batch's days.
 
         Checkpointed, so the rows stay fixed while the history is appended.
+        The days are bounded by the calendar, not by the traffic.
         """
         batch = requests.select(*REQUEST_COLUMNS).distinct().withColumn(DAY, utc_day("ts"))
         days = [r[DAY] for r in batch.select(DAY).distinct().collect()]
         stored = self._read(self.paths.history, _HISTORY_SCHEMA).filter(F.col(DAY).isin(days))
         others = stored.filter(F.col(BATCH) != batch_id).select(*REQUEST_COLUMNS, DAY)
-        return checkpointed(batch.subtract(others))
+        return checkpointed(batch.subtract(others)), days
 
-    def _append_history(self, fresh: DataFrame, batch_id: int) -> None:
-        days = [r[DAY] for r in fresh.select(DAY).distinct().collect()]
+    def _append_history(self, fresh: DataFrame, days: list, batch_id: int) -> None:
+        """Append the fresh rows this batch's earlier attempts did not write yet."""
         mine = (
             self._read(self.paths.history, _HISTORY_SCHEMA)
             .filter(F.col(DAY).isin(days) & (F.col(BATCH) == batch_id))
@@ -233,8 +234,8 @@ class LogIngest:
     def _ingest(self, requests: DataFrame, batch_id: int, attempt: str) -> None:
         if self.failures_only:
             requests = rq.failed(requests)
-        fresh = self._fresh_rows(requests, batch_id)
-        self._append_history(fresh, batch_id)
+        fresh, days = self._fresh_rows(requests, batch_id)
+        self._append_history(fresh, days, batch_id)
         if self.keys is not None:
             self._record_usage(fresh, batch_id, attempt)
 
