@@ -192,3 +192,22 @@ def test_full_run_from_nested_log_files(spark, scratch):
     assert spark.read.text(outputs.failures).count() == 4
     assert json.loads(spark.read.text(outputs.totals).first().value) == {"id": "total", "assetAccessCount": {}}
     assert sorted(tuple(r) for r in ranked.collect()) == [("js/a.js", 0, 1), ("js/b.js", 0, 2)]
+
+
+def test_export_read_back_equals_merged_history_on_odd_tables(spark):
+    import edgetally.queries as q
+    from tests.conftest import data_folder
+    from tests.oracle import spark_rows
+
+    folder = data_folder("odd")
+    if not os.path.isdir(folder):
+        folder = data_folder("sf0.001")
+    docs = q.history_json_export(spark, folder)
+    parsed = docs.select(F.from_json("doc", "requestType string, asset string, timestamp string, statusCode int").alias("d"))
+    back = parsed.select(
+        F.col("d.requestType").alias("request_type"), F.col("d.asset").alias("asset"),
+        F.to_timestamp("d.timestamp", "yyyy-MM-dd'T'HH:mm:ss.SSSX").alias("ts"), F.col("d.statusCode").alias("status_code"),
+    )
+    assert spark_rows(back) == spark_rows(q.merged_history(spark, folder))
+    failed = q.failed_request_export(spark, folder)
+    assert failed.count() == q.failed_requests(spark, folder).count()
