@@ -12,8 +12,7 @@ Steps, in order:
 
 Nothing is written when the inventory or the merged requests are empty.
 Optionally the history is also exported as saved-history JSON documents, and
-the run's counts are collected by an ``Observation`` on the history write, so
-they cost no extra job.
+a caller's ``Observation`` collects the run's counts during the history write.
 """
 
 from __future__ import annotations
@@ -28,7 +27,7 @@ from edgetally.operators import requests as rq
 from edgetally.operators import usage as us
 from edgetally.operators.reports import total_report, totals_document
 from edgetally.functions.dates import utc_day
-from edgetally.sinks.documents import request_documents, write_json_arrays, write_json_lines
+from edgetally.sinks.documents import request_documents, write_json_arrays
 from edgetally.sinks.history_table import read_history, write_history_table
 from edgetally.sources.inventory import inventory_keys
 
@@ -83,30 +82,30 @@ def run_usage_job(
         return spark.createDataFrame([], RANKED_SCHEMA)
 
     merged = rq.merge_history(parsed, history)
-    # Counted while the history is written, so the emptiness checks below
-    # cost no extra job.
-    counts = observation or Observation("usage_run")
-    merged = merged.observe(
-        counts,
-        F.count(F.lit(1)).alias("merged_requests"),
-        F.count_if(F.col("status_code") < 400).alias("successful"),
-        F.count_if(F.col("status_code") >= 400).alias("failed"),
-    )
+    if observation is not None:
+        merged = merged.observe(
+            observation,
+            F.count(F.lit(1)).alias("merged_requests"),
+            F.count_if(F.col("status_code") < 400).alias("successful"),
+            F.count_if(F.col("status_code") >= 400).alias("failed"),
+        )
     write_history_table(merged, outputs.history)
     saved = read_history(spark, outputs.history)
     if export_history_json:
         write_json_arrays(request_documents(saved), outputs.history_json)
-
-    if settings.only_day is None:
-        seen = counts.get
-        if seen["failed"] > 0:
-            failures = request_documents(rq.failed(saved)).select(F.col("doc").alias("value"))
-            failures.write.mode("errorifexists").text(outputs.failures)
-        has_success = F.lit(seen["successful"] > 0)
-    else:
+    if settings.only_day is not None:
         saved = saved.filter(utc_day("ts") == F.lit(settings.only_day))
-        write_json_lines(request_documents(rq.failed(saved)), outputs.failures)
-        has_success = rq.successful(saved).exists()
+
+    # One small aggregate over the written status column decides both the
+    # failure write and whether the totals map lists the inventory.
+    seen = saved.agg(
+        F.count_if(F.col("status_code") < 400).alias("successful"),
+        F.count_if(F.col("status_code") >= 400).alias("failed"),
+    ).first()
+    if seen["failed"] > 0:
+        failures = request_documents(rq.failed(saved)).select(F.col("doc").alias("value"))
+        failures.write.mode("errorifexists").text(outputs.failures)
+    has_success = F.lit(seen["successful"] > 0)
 
     totals = us.usage_totals(saved, keys, settings.log_scope)
     report = total_report(totals, has_success)
