@@ -260,3 +260,26 @@ def known_asset_referrers(annotated: DataFrame, keys: DataFrame, log_scope: str
         .agg(F.count(F.lit(1)).alias("request_count"))
     )
     return per_host.join(keys.select("asset"), "asset", "left_semi")
+
+
+def asset_size_outliers(inventory: DataFrame, totals: DataFrame, factor: float = 4.0) -> DataFrame:
+    """Stored assets larger than ``factor`` times the median size of their file type.
+
+    The median per type comes from a percentile sketch, so a type holding a
+    large share of the store is never gathered whole; the per-type table has
+    one row per file type. Usage totals show whether an oversized asset is
+    worth splitting or can simply go.
+    """
+    typed = inventory.select(F.col("asset_key").alias("asset"), "size_bytes").withColumn("asset_type", file_type("asset"))
+    medians = typed.filter(F.col("size_bytes") > 0).groupBy("asset_type").agg(
+        F.percentile_approx("size_bytes", 0.5, 10_000).alias("type_median_bytes")
+    )
+    return (
+        typed.join(medians, "asset_type")
+        .filter(F.col("size_bytes") > F.col("type_median_bytes") * factor)
+        .join(totals.select("asset", "request_count"), "asset", "left")
+        .select(
+            "asset", "asset_type", "size_bytes", "type_median_bytes",
+            F.coalesce(F.col("request_count"), F.lit(0)).cast("bigint").alias("request_count"),
+        )
+    )

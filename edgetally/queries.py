@@ -286,6 +286,12 @@ def usage_by_asset_type(spark: SparkSession, folder: str) -> DataFrame:
     return us.usage_by_asset_type(_totals(JobInputs(spark, folder)))
 
 
+def asset_size_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored assets over four times the median size of their file type, with their usage."""
+    inputs = JobInputs(spark, folder)
+    return us.asset_size_outliers(inputs.inventory(), _totals(inputs))
+
+
 def single_day_usage_run(spark: SparkSession, folder: str) -> DataFrame:
     """Usage totals of one UTC day (15 July 2025)."""
     inputs = JobInputs(spark, folder)

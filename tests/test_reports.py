@@ -133,3 +133,19 @@ def test_flatten_keeps_null_counts_and_drops_empty_reports(spark):
         "report_id string, asset_access_count array<struct<asset:string,request_count:bigint>>",
     )
     assert rows(rp.usage_report_flatten(reports), "report_id", "asset", "request_count") == [("total", "a", 3), ("total", "b", None)]
+
+
+def test_size_outliers_against_a_brute_force_median(spark):
+    from statistics import median_low
+
+    sizes = {"js/a.js": 100, "js/b.js": 120, "js/c.js": 110, "js/big.js": 2000, "css/x.css": 50,
+             "css/y.css": 60, "css/huge.css": 900, "folder/": 0}
+    inventory = spark.createDataFrame(
+        [(k, v, utc(2024, 1, 1), "e", "STANDARD") for k, v in sizes.items()],
+        "asset_key string, size_bytes bigint, last_modified timestamp, etag string, storage_class string",
+    )
+    totals = spark.createDataFrame([("js/big.js", 7)], "asset string, request_count bigint")
+    got = sorted((r.asset, r.type_median_bytes, r.request_count) for r in us.asset_size_outliers(inventory, totals).collect())
+    js = median_low([100, 120, 110, 2000])
+    css = median_low([50, 60, 900])
+    assert got == [("css/huge.css", css, 0), ("js/big.js", js, 7)]
