@@ -10,11 +10,14 @@ shingles is at least 0.75; linked documents form components.
    high similarities using odd sketches", 2014).
 2. Documents with equal sets are one class and take part once.
 3. Samples are banded in fours. Every member of a bucket is compared with the
-   bucket's smallest class only. Candidates whose sketches rule out the
+   bucket's oldest class only. Candidates whose sketches rule out the
    similarity are dropped; the rest are confirmed on their full sets.
-4. Buckets whose members are still in different components compare those
-   members across components, so no candidate link is lost although a large
-   group never emits all its pairs.
+4. In buckets whose members are still in different components, members
+   outside the largest one are first tried with a few hubs. Those that stay
+   apart are compared across components where they share one of their rarest
+   shingles, which every pair at the threshold does. So no candidate link
+   between components is lost, although a large group never emits all its
+   pairs.
 
 A pair at similarity 0.75 shares no band with a probability of 5 in a
 million, less for more similar pairs.
@@ -43,8 +46,10 @@ SAMPLES, BAND_ROWS, SKETCH_BITS = 128, 4, 256
 BANDS = SAMPLES // BAND_ROWS
 SIMILARITY_PERCENT = 75
 # Sketches estimate a similarity with a standard error of about 0.05 here;
-# candidates more than 0.3 below the threshold are dropped unconfirmed.
-ESTIMATE_MARGIN = 0.3
+# candidates more than 0.2 below the threshold are dropped unconfirmed.
+ESTIMATE_MARGIN = 0.2
+# Members that every class of an open bucket is tried with before all others.
+HUBS = 8
 
 _WORDS = SKETCH_BITS // 64
 _SIGNATURES = (
@@ -136,24 +141,26 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+def _full_sets(docs: DataFrame, classes: DataFrame, members: DataFrame) -> DataFrame:
+    """``(num, shingles)`` of every class that shares a bucket, from one pass over the texts."""
+    needed = classes.select("num", "doc_id", "set_id").join(members.select("num").distinct(), "num")
+    return (
+        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+        .join(needed, "doc_id")
+        .select("num", "set_id", "text")
+        .mapInArrow(_sets, "num long, shingles array<long>")
+        .dropDuplicates(["num"])
+    )
+
+
+def _confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
     """The candidate pairs ``(low, high)`` whose full sets meet the threshold."""
     sketches = classes.select("num", *(f"sketch{i}" for i in range(_WORDS)))
-    likely = stored(
+    likely = (
         pairs.join(sketches.alias("a"), F.col("low") == F.col("a.num"))
         .join(sketches.alias("b"), F.col("high") == F.col("b.num"))
         .filter(_differing_bits("a", "b") <= _most_differing_bits(SIMILARITY_PERCENT / 100 - ESTIMATE_MARGIN))
-        .select("low", "high"),
-        "near-duplicate-candidates",
-    )
-    needed = likely.select(F.explode(F.array("low", "high")).alias("num")).distinct()
-    sets = stored(
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-        .join(classes.select("num", "doc_id", "set_id").join(needed, "num"), "doc_id")
-        .select("num", "set_id", "text")
-        .mapInArrow(_sets, "num long, shingles array<long>")
-        .dropDuplicates(["num"]),
-        "near-duplicate-sets",
+        .select("low", "high")
     )
     shared = F.size(F.array_intersect("a.shingles", "b.shingles"))
     total = F.size("a.shingles") + F.size("b.shingles") - shared
@@ -165,14 +172,13 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFra
     )
 
 
-def _across_components(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """Candidate pairs of buckets whose members lie in several components.
+def _outside_main(members: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Members ``(bucket, num, root)`` of buckets that span components.
 
-    Members outside a bucket's largest component meet all members of other
-    components; members of the largest one are not compared with each other.
+    First those outside their bucket's largest component, then all.
     """
-    placed = members.join(roots.withColumnRenamed("node", "num"), "num", "left").withColumn(
-        "root", F.coalesce("root", "num")
+    placed = members.join(roots.withColumnRenamed("node", "num"), "num", "left").select(
+        "bucket", "num", F.coalesce("root", "num").alias("root")
     )
     main = (
         placed.groupBy("bucket", "root")
@@ -182,16 +188,59 @@ def _across_components(members: DataFrame, roots: DataFrame) -> DataFrame:
         .filter("parts > 1")
         .drop("parts")
     )
-    open_members = placed.join(main, "bucket")
-    minor = open_members.filter("root != main")
+    spanning = placed.join(main, "bucket")
+    return spanning.filter("root != main"), spanning
+
+
+def _across(some: DataFrame, others: DataFrame) -> DataFrame:
+    """Pairs that share a bucket but no component."""
+    same = (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.root") != F.col("y.root"))
     return (
-        minor.alias("x")
-        .join(open_members.alias("y"), (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.root") != F.col("y.root")))
+        some.alias("x")
+        .join(others.alias("y"), same)
         .select(F.least("x.num", "y.num").alias("low"), F.greatest("x.num", "y.num").alias("high"))
         .distinct()
     )
 
 
+def _hub_pairs(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Members outside their bucket's largest component, each with a few of the others."""
+    outside, spanning = _outside_main(members, roots)
+    hubs = spanning.groupBy("bucket", F.pmod("num", F.lit(HUBS))).agg(
+        F.min_by("root", "num").alias("root"), F.min("num").alias("num")
+    )
+    return _across(outside, hubs)
+
+
+def _rare_shingles(members: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
+    """``(bucket, num)``: the rarest shingles of classes in buckets that span components.
+
+    Two sets at the threshold must share one of their rarest shingles, as many
+    as the larger part of the sets may differ in, plus one. Shingles that only
+    one class has come first and match nothing.
+    """
+    _, spanning = _outside_main(members, roots)
+    chosen = sets.join(spanning.select("num").distinct(), "num")
+    held = chosen.select("num", F.size("shingles").alias("size"), F.explode("shingles").alias("bucket"))
+    holders = held.groupBy("bucket").agg(F.count(F.lit(1)).alias("holders")).filter("holders > 1")
+    prefix = F.col("size") - F.ceil(SIMILARITY_PERCENT * F.col("size") / 100) + 1
+    ranked = (
+        held.join(holders, "bucket")
+        .groupBy("num", "size")
+        .agg(F.array_sort(F.collect_list(F.struct("holders", "bucket"))).alias("common"))
+    )
+    left = (prefix - (F.col("size") - F.size("common"))).cast("int")
+    return ranked.filter(left > 0).select("num", F.explode(F.slice("common", F.lit(1), left)).alias("s")).select(
+        F.col("s.bucket").alias("bucket"), "num"
+    )
+
+
+def _joined(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """The components after more links."""
+    edges = roots.select(F.col("root").alias("low"), F.col("node").alias("high"))
+    return connected_components(edges.unionByName(links))
+
+
 def mark_near_duplicates(docs: DataFrame) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): n_shingles, component_id and kept.
 
@@ -208,18 +257,22 @@ def mark_near_duplicates(docs: DataFrame) -> DataFrame:
         .withColumn("num", F.monotonically_increasing_id()),
         "near-duplicate-classes",
     )
-    banded = classes.select("num", F.explode("bands").alias("bucket"))
-    centres = banded.groupBy("bucket").agg(F.min("num").alias("centre"), F.max("num").alias("last"))
+    banded = classes.select("num", "doc_id", F.explode("bands").alias("bucket"))
+    # Copies mostly come after their original, so the oldest member is the likeliest hub.
+    centres = banded.groupBy("bucket").agg(F.min_by("num", "doc_id").alias("centre"), F.count(F.lit(1)).alias("size"))
     members = stored(
-        banded.join(centres.filter("centre < last").drop("last"), "bucket"), "near-duplicate-buckets"
+        banded.drop("doc_id").join(centres.filter("size > 1").drop("size"), "bucket"), "near-duplicate-buckets"
     )
-    stars = members.filter("centre < num").select(F.col("centre").alias("low"), F.col("num").alias("high")).distinct()
-    links = stored(_confirmed(stars, classes, docs), "near-duplicate-links")
-    roots = connected_components(links)
-    more = _confirmed(_across_components(members, roots), classes, docs)
-    roots = connected_components(
-        roots.select(F.col("root").alias("low"), F.col("node").alias("high")).unionByName(more)
+    stars = (
+        members.filter("centre != num")
+        .select(F.least("centre", "num").alias("low"), F.greatest("centre", "num").alias("high"))
+        .distinct()
     )
+    sets = stored(_full_sets(docs, classes, members), "near-duplicate-sets")
+    roots = connected_components(_confirmed(stars, classes, sets))
+    roots = _joined(roots, _confirmed(_hub_pairs(members, roots), classes, sets))
+    rare = stored(_rare_shingles(members, roots, sets), "near-duplicate-rare-shingles")
+    roots = _joined(roots, _confirmed(_across(*_outside_main(rare, roots)), classes, sets))
     grouped = classes.join(roots.withColumnRenamed("node", "num"), "num", "left").select(
         "set_id", "doc_id", F.coalesce("root", "num").alias("root")
     )

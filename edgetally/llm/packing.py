@@ -26,10 +26,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgetally.llm.text import columns, stored
+from edgetally.llm.text import columns, kept_in_worker, stored
 
 _BUCKETS, _DIMENSIONS, _BITS = 4096, 3, 10
-_CACHED = 600_000
+_CACHED = 1_200_000
 
 
 class WordTokenizer:
@@ -48,8 +48,21 @@ class WordTokenizer:
         self._cache: dict[str, bytes] = {"": b""}
 
     def _encode(self, parts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-        return [np.array(x.ids, self.dtype).tobytes() for x in found]
+        """Ids of each part. Words of letters only are encoded as one text and told apart by word number."""
+        words = [p for p in parts if p.isalpha()]
+        together = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+        numbers = np.array(together.word_ids, np.int64)
+        starts = np.flatnonzero(np.diff(numbers, prepend=-1))
+        if len(starts) != len(words):
+            found = self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)
+            return [np.array(x.ids, self.dtype).tobytes() for x in found]
+        data, width = np.array(together.ids, self.dtype).tobytes(), self.dtype().itemsize
+        edges = [*(starts * width).tolist(), len(data)]
+        known = {w: data[a:b] for w, a, b in zip(words, edges, edges[1:])}
+        rest = [p for p in parts if p not in known]
+        found = self._tokenizer.encode_batch_fast(rest, add_special_tokens=False)
+        known.update((p, np.array(x.ids, self.dtype).tobytes()) for p, x in zip(rest, found))
+        return [known[p] for p in parts]
 
     def _learn(self, parts: list[str]) -> None:
         cache = self._cache
@@ -122,7 +135,7 @@ def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     """Per row: its ids with the end id, their number and its place on the curve."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_file)
+        tokenizer = kept_in_worker(("words", tokenizer_file), lambda: WordTokenizer(tokenizer_file))
         end = np.array([end_id], tokenizer.dtype).tobytes()
         width = len(end)
         for doc_ids, texts in columns(batches, "doc_id", "text"):

@@ -25,10 +25,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgetally.llm.text import columns, sha256_hex, utf8
+from edgetally.llm.text import columns, kept_in_worker, sha256_hex, utf8
 
 SPACE = "▁"
-_CACHED = 600_000
+_CACHED = 800_000
 
 
 class PieceTokenizer:
@@ -220,7 +220,7 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = PieceTokenizer(model_file)
+        tokenizer = kept_in_worker(("pieces", model_file), lambda: PieceTokenizer(model_file))
         keep = lambda ids: (len(ids), ",".join(map(str, ids)), ids)
         for doc_ids, texts in columns(batches, "doc_id", "text"):
             counts, ids_digests, text_digests = [], [], []

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+import sys
+import types
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,3 +49,16 @@ def columns(batches: Iterator, *names: str) -> Iterator[tuple[list, ...]]:
     """The named columns of each Arrow batch as Python lists."""
     for batch in batches:
         yield tuple(batch.column(batch.schema.get_field_index(name)).to_pylist() for name in names)
+
+
+def kept_in_worker(key: tuple, make: Callable[[], object]) -> object:
+    """The object made for ``key`` by an earlier task of this Python worker, or a new one.
+
+    Spark reuses workers, so large caches survive from task to task. Task
+    functions are sent by value, which is why the objects hang on a module.
+    """
+    holder = sys.modules.setdefault("_edgetally_worker_objects", types.ModuleType("_edgetally_worker_objects"))
+    objects = holder.__dict__.setdefault("objects", {})
+    if key not in objects:
+        objects[key] = make()
+    return objects[key]
