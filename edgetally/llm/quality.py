@@ -17,6 +17,7 @@ labels has no references and rejects nothing by distance.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -37,48 +38,57 @@ _SYMBOLS = "#*$%&|<>"
 _DIGITS = "0123456789"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
+# Places of up to 67 million words fit beside a window's hash.
+_PLACE_BITS = 26
+
 MIN_WORDS, MAX_REPEATED_PERCENT = 50, 50
 JUDGED_WORDS = 100
-MAX_CLASS_DISTANCE, MAX_WORD_DISTANCE = 0.35, 0.6
+MAX_CLASS_DISTANCE, MAX_WORD_DISTANCE = 0.28, 0.45
 
 
 def _without(text: Column, characters: str) -> Column:
     return F.translate(text, characters, "")
 
 
-def _repeated_words(words: Column) -> Column:
-    """Words that lie in 3-word windows found twice or more in the array."""
-    n = F.size(words)
-    starts = F.slice(words, 1, F.greatest(n - 2, F.lit(0)))
-    hashes = F.transform(starts, lambda w, i: F.xxhash64(w, words[i + 1], words[i + 2]))
-    # The hash leads the order; the words behind it keep equal hashes apart.
-    windows = F.transform(
-        starts,
-        lambda w, i: F.struct(
-            F.struct(F.xxhash64(w, words[i + 1], words[i + 2]).alias("h"), w.alias("a"), words[i + 1].alias("b"),
-                     words[i + 2].alias("c")).alias("window"),
-            i.alias("at"),
-        ),
-    )
+def _covered_words(hashes: Column) -> Column:
+    """Words covered by the windows whose hash occurs twice or more.
+
+    Part of a window's hash and its place are packed into one number, so
+    sorting plain numbers puts equal windows side by side; neighbours count
+    as equal when their whole hashes are.
+    """
 
     def covered(ordered: Column) -> Column:
-        same = lambda i, j: F.coalesce(F.get(ordered, i)["window"] == F.get(ordered, j)["window"], F.lit(False))
-        repeated = F.filter(ordered, lambda x, i: same(i, i - 1) | same(i, i + 1))
-        places = F.sort_array(F.transform(repeated, lambda x: x["at"]))
-        start = F.struct(F.lit(0).alias("end"), F.lit(0).cast("long").alias("n"))
-        return F.aggregate(
-            places,
-            start,
-            lambda s, at: F.struct(
-                (at + 3).alias("end"), (s["n"] + at + 3 - F.greatest(s["end"], at)).cast("long").alias("n")
-            ),
-            lambda s: s["n"],
-        )
+        place = lambda x: x.bitwiseAND(F.lit((1 << _PLACE_BITS) - 1)).cast("int")
+
+        def same(x: Column, y: Column) -> Column:
+            close = F.shiftright(x, _PLACE_BITS) == F.shiftright(y, _PLACE_BITS)
+            return F.coalesce(close & (F.get(hashes, place(x)) == F.get(hashes, place(y))), F.lit(False))
+
+        repeated = F.filter(ordered, lambda x, i: same(x, F.get(ordered, i - 1)) | same(x, F.get(ordered, i + 1)))
+        return _bound(F.sort_array(F.transform(repeated, place)), widths)
+
+    def widths(places: Column) -> Column:
+        gaps = F.transform(places, lambda at, i: F.least(F.lit(3), F.coalesce(F.get(places, i + 1) - at, F.lit(3))))
+        return F.aggregate(gaps, F.lit(0).cast("long"), lambda total, x: total + x)
+
+    packed = F.transform(hashes, lambda h, i: F.shiftleft(h, _PLACE_BITS).bitwiseOR(i.cast("long")))
+    return _bound(F.sort_array(packed), covered)
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
 
-    # Binding the sorted windows in a one-element array evaluates them once.
-    sorted_once = F.transform(F.array(F.sort_array(windows)), covered)[0]
-    has_repeats = F.size(F.array_distinct(hashes)) < F.size(hashes)
-    return F.when(has_repeats, sorted_once).otherwise(F.lit(0).cast("long"))
+def _repeated_words(words: Column) -> Column:
+    """Words that lie in 3-word windows found twice or more in the array."""
+    starts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
+    hashes = F.transform(starts, lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)))
+    return _bound(
+        hashes,
+        lambda h: F.when(F.size(F.array_distinct(h)) < F.size(h), _covered_words(h)).otherwise(F.lit(0).cast("long")),
+    )
 
 
 def _common_word_counts(words: Column) -> Column:
@@ -93,8 +103,7 @@ def _common_word_counts(words: Column) -> Column:
         ]
         return F.array(*counts)
 
-    joined = F.concat(F.lit(" "), F.array_join(hits, "  "), F.lit(" "))
-    return F.transform(F.array(joined), counted)[0]
+    return _bound(F.concat(F.lit(" "), F.array_join(hits, "  "), F.lit(" ")), counted)
 
 
 def quality_features(docs: DataFrame) -> DataFrame:
@@ -158,21 +167,29 @@ def language_references(features: DataFrame, column: str, bins: int) -> list[lis
     return [[x / sum(row) for x in row] for row in rows if sum(row)]
 
 
-def jensen_shannon(counts: Column, reference: list[float]) -> Column:
-    """Jensen-Shannon distance (base 2, so 0 to 1) of a histogram of counts to shares."""
-    total = F.aggregate(counts, F.lit(0).cast("long"), lambda a, x: a + x)
-    part = lambda p, q: F.when(p > 0, p * F.log2(2 * p / (p + q))).otherwise(0.0)
-    terms = F.zip_with(
-        F.transform(counts, lambda x: x / total),
-        F.array(*map(F.lit, reference)),
-        lambda p, q: (part(p, q) + part(q, p)) / 2,
-    )
-    return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, x: a + x), F.lit(0.0)))
+def jensen_shannon(shares: Column, reference: list[float]) -> Column:
+    """Jensen-Shannon distance (base 2, so 0 to 1) of two histograms given as shares.
+
+    Bins that are empty on the left add half their share on the right; only
+    the others need logarithms.
+    """
+
+    def term(p: Column, q: Column) -> Column:
+        return F.when(p == 0, q).otherwise(
+            p * F.log2(2 * p / (p + q)) + F.when(q > 0, q * F.log2(2 * q / (p + q))).otherwise(0.0)
+        )
+
+    terms = [term(F.get(shares, F.lit(i)), F.lit(q)) for i, q in enumerate(reference)]
+    return F.sqrt(F.greatest(reduce(lambda a, b: a + b, terms) / 2, F.lit(0.0)))
 
 
 def _nearest(counts: str, references: list[list[float]]) -> Column:
     """Distance to the nearest language, 0 without any."""
-    return F.array_min(F.array(*(jensen_shannon(F.col(counts), r) for r in references) or [F.lit(0.0)]))
+    total = F.aggregate(counts, F.lit(0).cast("long"), lambda a, x: a + x)
+    return _bound(
+        F.transform(counts, lambda x: x / total),
+        lambda shares: F.array_min(F.array(*(jensen_shannon(shares, r) for r in references) or [F.lit(0.0)])),
+    )
 
 
 def score_quality(docs: DataFrame) -> DataFrame:
