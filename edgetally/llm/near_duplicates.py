@@ -173,12 +173,12 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFra
 
 
 def _outside_main(members: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Members ``(bucket, num, root)`` of buckets that span components.
+    """Members, with their ``root``, of buckets that span components.
 
     First those outside their bucket's largest component, then all.
     """
-    placed = members.join(roots.withColumnRenamed("node", "num"), "num", "left").select(
-        "bucket", "num", F.coalesce("root", "num").alias("root")
+    placed = members.join(roots.withColumnRenamed("node", "num"), "num", "left").withColumn(
+        "root", F.coalesce("root", "num")
     )
     main = (
         placed.groupBy("bucket", "root")
@@ -192,9 +192,10 @@ def _outside_main(members: DataFrame, roots: DataFrame) -> tuple[DataFrame, Data
     return spanning.filter("root != main"), spanning
 
 
-def _across(some: DataFrame, others: DataFrame) -> DataFrame:
+def _across(some: DataFrame, others: DataFrame, where: Column | None = None) -> DataFrame:
     """Pairs that share a bucket but no component."""
     same = (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.root") != F.col("y.root"))
+    same = same if where is None else same & where
     return (
         some.alias("x")
         .join(others.alias("y"), same)
@@ -213,11 +214,12 @@ def _hub_pairs(members: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _rare_shingles(members: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
-    """``(bucket, num)``: the rarest shingles of classes in buckets that span components.
+    """The rarest shingles (as ``bucket``) of classes in buckets that span components.
 
     Two sets at the threshold must share one of their rarest shingles, as many
     as the larger part of the sets may differ in, plus one. Shingles that only
-    one class has come first and match nothing.
+    one class has come first and match nothing. ``left`` counts a set's
+    shingles from this one on, which bounds what two sets can share.
     """
     _, spanning = _outside_main(members, roots)
     chosen = sets.join(spanning.select("num").distinct(), "num")
@@ -229,12 +231,20 @@ def _rare_shingles(members: DataFrame, roots: DataFrame, sets: DataFrame) -> Dat
         .groupBy("num", "size")
         .agg(F.array_sort(F.collect_list(F.struct("holders", "bucket"))).alias("common"))
     )
-    left = (prefix - (F.col("size") - F.size("common"))).cast("int")
-    return ranked.filter(left > 0).select("num", F.explode(F.slice("common", F.lit(1), left)).alias("s")).select(
-        F.col("s.bucket").alias("bucket"), "num"
+    wanted = (prefix - (F.col("size") - F.size("common"))).cast("int")
+    return (
+        ranked.filter(wanted > 0)
+        .select("num", "size", F.size("common").alias("n"), F.posexplode(F.slice("common", F.lit(1), wanted)))
+        .select(F.col("col.bucket").alias("bucket"), "num", "size", (F.col("n") - F.col("pos")).alias("left"))
     )
 
 
+def _may_reach_threshold() -> Column:
+    """Whether two sets can still share enough from their common shingle on."""
+    most = F.least("x.left", "y.left")
+    return (100 + SIMILARITY_PERCENT) * most >= SIMILARITY_PERCENT * (F.col("x.size") + F.col("y.size"))
+
+
 def _joined(roots: DataFrame, links: DataFrame) -> DataFrame:
     """The components after more links."""
     edges = roots.select(F.col("root").alias("low"), F.col("node").alias("high"))
@@ -272,7 +282,7 @@ def mark_near_duplicates(docs: DataFrame) -> DataFrame:
     roots = connected_components(_confirmed(stars, classes, sets))
     roots = _joined(roots, _confirmed(_hub_pairs(members, roots), classes, sets))
     rare = stored(_rare_shingles(members, roots, sets), "near-duplicate-rare-shingles")
-    roots = _joined(roots, _confirmed(_across(*_outside_main(rare, roots)), classes, sets))
+    roots = _joined(roots, _confirmed(_across(*_outside_main(rare, roots), _may_reach_threshold()), classes, sets))
     grouped = classes.join(roots.withColumnRenamed("node", "num"), "num", "left").select(
         "set_id", "doc_id", F.coalesce("root", "num").alias("root")
     )
