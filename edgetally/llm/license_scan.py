@@ -3,7 +3,8 @@
 Two ways lead to a label. Phrases count wherever their words stand one after
 another. Templates of notices are matched as sets: a block of text (a line or
 sentence) bears a template's label when it holds at least 90 % of the
-template's distinct words, whatever their order.
+template's distinct words, whatever their order; of several such templates,
+the one it holds most of gives the label.
 
 The second is an exact set-similarity join. Words are ordered from globally
 rare to frequent. To reach the threshold, a block must hold one of a
@@ -111,18 +112,20 @@ def _matched_blocks(rows: DataFrame, index: list[tuple]) -> DataFrame:
     prefixes = F.broadcast(
         spark.createDataFrame(index, "word string, place int, label string, needed int, template array<string>")
     )
-    blocks = rows.select("row", F.explode("blocks").alias("block")).select(
-        "row", F.array_distinct(F.split(F.btrim(_words_line(ascii_lower(F.col("block")))), " ")).alias("words")
+    blocks = rows.select("row", F.posexplode("blocks").alias("place_in_text", "block")).select(
+        "row", "place_in_text", F.array_distinct(F.split(F.btrim(_words_line(ascii_lower(F.col("block")))), " ")).alias("words")
     )
     shared = F.size(F.array_intersect("words", "template"))
     left = F.size("template") - F.col("place")
     return (
-        blocks.select("row", "words", F.explode("words").alias("word"))
+        blocks.select("row", "place_in_text", "words", F.explode("words").alias("word"))
         .join(prefixes, "word")
         .filter((F.size("words") >= F.col("needed")) & (left >= F.col("needed")))
         .filter(shared >= F.col("needed"))
+        .groupBy("row", "place_in_text")
+        .agg(F.max(F.struct((shared / F.size("template")).alias("share"), "label")).alias("nearest"))
         .groupBy("row")
-        .agg(F.collect_set("label").alias("found"), F.max(shared / F.size("template")).alias("best"))
+        .agg(F.collect_set("nearest.label").alias("found"), F.max("nearest.share").alias("best"))
     )
 
 
