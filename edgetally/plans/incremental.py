@@ -8,6 +8,8 @@ repeated or resumed on its own.
 
 from __future__ import annotations
 
+from datetime import date, datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,13 +33,20 @@ def with_arrival_month(lines: DataFrame) -> DataFrame:
 
 def arrival_months(lines: DataFrame) -> list:
     """The batch months, oldest first; one per calendar month of arrivals."""
-    tagged = with_arrival_month(lines)
+    tagged = with_arrival_month(lines.filter("file_modified is not null"))
     return [r[BATCH] for r in tagged.select(BATCH).distinct().orderBy(BATCH).collect()]
 
 
+def arrived_in(lines: DataFrame, month: date) -> DataFrame:
+    """Lines of the files that arrived in a UTC month, as a range that Spark pushes into the scan."""
+    first = datetime(month.year, month.month, 1, tzinfo=timezone.utc)
+    after = datetime(month.year + month.month // 12, month.month % 12 + 1, 1, tzinfo=timezone.utc)
+    return lines.filter((F.col("file_modified") >= F.lit(first)) & (F.col("file_modified") < F.lit(after)))
+
+
 def batch_requests(lines: DataFrame, month, log_scope: str) -> DataFrame:
     """Distinct requests parsed from the files that arrived in ``month``."""
-    batch = with_arrival_month(lines).filter(F.col(BATCH) == F.lit(month)).drop(BATCH)
+    batch = arrived_in(lines, month)
     return rq.distinct_requests(rq.parsed_requests(rq.annotate_lines(batch, log_scope)))
 
 

@@ -16,9 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from edgetally.config import DEFAULT_ASSET_SCOPE, DEFAULT_LOG_SCOPE
 from edgetally.operators import requests as rq
 from edgetally.operators.usage import scoped_inventory
+from edgetally.schemas import (
+    FAILURE_REPORT_SCHEMA,
+    INVENTORY_SCHEMA,
+    LOG_LINE_SCHEMA,
+    REQUEST_SCHEMA,
+    SOURCE_FILE_SCHEMA,
+    USAGE_REPORT_SCHEMA,
+)
 from edgetally.sources.history import quarantined_history, read_history_table, usable_history
 from edgetally.sources.inventory import inventory_keys
-from edgetally.sources.logs import log_lines_from_table, spread_lines
+from edgetally.sources.logs import log_lines_from_table
+from edgetally.sources.missing import read_or_empty
 from edgetally.sources.source_files import source_files_from_table
 from edgetally.sources.tables import read_table
 
@@ -29,6 +38,15 @@ FAILURE_REPORT = "failure_report_prior"
 USAGE_REPORTS = "usage_report_prior"
 SOURCE_FILES = "source_files"
 
+SCHEMAS = {
+    LOG_LINES: LOG_LINE_SCHEMA,
+    INVENTORY: INVENTORY_SCHEMA,
+    HISTORY: REQUEST_SCHEMA,
+    FAILURE_REPORT: FAILURE_REPORT_SCHEMA,
+    USAGE_REPORTS: USAGE_REPORT_SCHEMA,
+    SOURCE_FILES: SOURCE_FILE_SCHEMA,
+}
+
 
 @dataclass
 class JobInputs:
@@ -39,10 +57,11 @@ class JobInputs:
     history_table: str | None = None
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.folder, name)
+        """The stored table; one that doesn't exist yet reads as empty."""
+        return read_or_empty(self.spark, SCHEMAS[name], lambda: read_table(self.spark, self.folder, name))
 
     def lines(self) -> DataFrame:
-        return log_lines_from_table(spread_lines(self.table(LOG_LINES)))
+        return log_lines_from_table(self.table(LOG_LINES))
 
     def annotated(self) -> DataFrame:
         return rq.annotate_lines(self.lines(), self.log_scope)

@@ -412,14 +412,14 @@ def distinct_source_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def search_hits_per_term(spark: SparkSession, folder: str) -> DataFrame:
     """Per search term, the files that mention it, ignoring case."""
-    files = sc.distinct_source_files(JobInputs(spark, folder).source_files())
-    return sc.search_hits_per_term(files, DEFAULT_SEARCH_TERMS)
+    files = JobInputs(spark, folder).source_files()
+    return sc.search_hits_per_term(files, DEFAULT_SEARCH_TERMS).distinct()
 
 
 def matching_source_files(spark: SparkSession, folder: str) -> DataFrame:
     """Files that mention any search term, each once."""
-    files = sc.distinct_source_files(JobInputs(spark, folder).source_files())
-    return sc.matching_source_files(files, DEFAULT_SEARCH_TERMS).select("repository", "filepath")
+    files = JobInputs(spark, folder).source_files()
+    return sc.matching_source_files(files, DEFAULT_SEARCH_TERMS).select("repository", "filepath").distinct()
 
 
 def _references(inputs: JobInputs) -> DataFrame:

@@ -76,13 +76,3 @@ SOURCE_FILE_SCHEMA = T.StructType(
         T.StructField("content", T.StringType()),
     ]
 )
-
-SCRIPT_REFERENCE_SCHEMA = T.StructType(
-    [
-        T.StructField("repository", T.StringType()),
-        T.StructField("filepath", T.StringType()),
-        T.StructField("linenumber", T.IntegerType()),
-        T.StructField("line", T.StringType()),
-        T.StructField("name", T.StringType()),
-    ]
-)

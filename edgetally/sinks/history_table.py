@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from edgetally.functions.dates import utc_day
 from edgetally.runtime import checkpointed
-from edgetally.schemas import REQUEST_COLUMNS
+from edgetally.schemas import REQUEST_COLUMNS, REQUEST_SCHEMA
 from edgetally.sources.history import read_history_table
 from edgetally.sources.missing import read_or_empty
 
@@ -22,8 +23,8 @@ DAY = "day"
 
 
 def _stored(spark: SparkSession, table: str) -> DataFrame:
-    schema = "request_type string, asset string, ts timestamp, status_code int, day date"
-    return read_or_empty(spark, spark.createDataFrame([], schema).schema, lambda: spark.read.parquet(table))
+    schema = T.StructType([*REQUEST_SCHEMA.fields, T.StructField(DAY, T.DateType())])
+    return read_or_empty(spark, schema, lambda: spark.read.schema(schema).parquet(table))
 
 
 def rows_to_append(spark: SparkSession, new_requests: DataFrame, table: str) -> DataFrame:
@@ -32,7 +33,7 @@ def rows_to_append(spark: SparkSession, new_requests: DataFrame, table: str) ->
     The days of the batch are gathered to name the partitions to compare
     with; their number is bounded by the calendar, not by the traffic.
     """
-    batch = new_requests.select(*REQUEST_COLUMNS).distinct().withColumn(DAY, utc_day("ts"))
+    batch = checkpointed(new_requests.select(*REQUEST_COLUMNS).distinct().withColumn(DAY, utc_day("ts")))
     days = [r[DAY] for r in batch.select(DAY).distinct().collect()]
     stored = _stored(spark, table).filter(F.col(DAY).isin(days)).select(*REQUEST_COLUMNS, DAY)
     fresh = batch.subtract(stored)

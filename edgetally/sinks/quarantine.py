@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgetally.schemas import REQUEST_COLUMNS
+from edgetally.schemas import REQUEST_COLUMNS, REQUEST_SCHEMA
 from edgetally.sources.history import quarantined_history, usable_history
 
 OUTCOME = "outcome"
@@ -32,12 +32,18 @@ def write_split_lines(annotated: DataFrame, path: str) -> None:
     rows.write.mode("errorifexists").partitionBy(OUTCOME).parquet(path)
 
 
+def _stored(spark: SparkSession, path: str) -> DataFrame:
+    """The written lines; a log without lines leaves a table without files."""
+    requests = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in REQUEST_SCHEMA.fields)
+    return spark.read.schema(f"log_file string, line string, reason string, {requests}, {OUTCOME} string").parquet(path)
+
+
 def read_parsed(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).filter(F.col(OUTCOME) == PARSED).select(*REQUEST_COLUMNS)
+    return _stored(spark, path).filter(F.col(OUTCOME) == PARSED).select(*REQUEST_COLUMNS)
 
 
 def read_rejected(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).filter(F.col(OUTCOME) == REJECTED).select("log_file", "line", "reason")
+    return _stored(spark, path).filter(F.col(OUTCOME) == REJECTED).select("log_file", "line", "reason")
 
 
 def set_aside_history(history: DataFrame, quarantine_path: str) -> DataFrame:

@@ -37,8 +37,10 @@ def quarantined_history(history: DataFrame) -> DataFrame:
 
 
 def read_history_table(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet history table; a missing table reads as zero rows."""
-    return read_or_empty(spark, REQUEST_SCHEMA, lambda: spark.read.parquet(path).select(*REQUEST_COLUMNS))
+    """A Parquet history table; a missing table, or one without rows yet, reads as zero rows."""
+    return read_or_empty(
+        spark, REQUEST_SCHEMA, lambda: spark.read.schema(REQUEST_SCHEMA).parquet(path).select(*REQUEST_COLUMNS)
+    )
 
 
 def read_history_json(spark: SparkSession, path: str) -> DataFrame:

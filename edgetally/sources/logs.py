@@ -19,27 +19,6 @@ def log_lines_from_table(table: DataFrame) -> DataFrame:
     return table.select("log_file", "file_modified", drop_trailing_cr(F.col("line")).alias("line"))
 
 
-def spread_lines(lines: DataFrame) -> DataFrame:
-    """Spread lines over more tasks when the scan yields fewer splits than cores.
-
-    A log table stored as a few large row groups scans in a few tasks, and
-    the parse, which is fused into the scan, would run in those tasks alone.
-    The lines are then spread round-robin over at most as many partitions as
-    the session's cores and its shuffle partition setting (which is sized to
-    the data) allow. Large stores scan as thousands of splits and are
-    returned unchanged, so this never adds a shuffle at scale.
-    """
-    spark = lines.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    try:
-        target = min(target, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    except ValueError:
-        pass
-    if lines.rdd.getNumPartitions() >= target:
-        return lines
-    return lines.repartition(target)
-
-
 def _text_lines(reader) -> DataFrame:
     return reader.select(
         F.col("_metadata.file_path").alias("log_file"),

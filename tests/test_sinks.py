@@ -168,30 +168,58 @@ def test_history_rows_set_aside_are_written(spark, scratch):
     assert [r.problem for r in spark.read.parquet(f"{scratch}/aside").collect()] == ["null_ts"]
 
 
-def test_full_run_from_nested_log_files(spark, scratch):
+def test_full_run_from_log_files_in_folders(spark, scratch):
     from edgetally.sources.logs import read_log_store
 
-    store = f"{scratch}/store"
-    for month, day in (("october", "05"), ("december", "07")):
-        # Made-up log files: two out-of-scope successes and two in-scope 403s each.
-        lines = [
-            log_line(path="other/js/a.js", time=f"{day}/Oct/2024:10:00:00 +0000"),
-            log_line(path="other/js/b.js", time=f"{day}/Oct/2024:10:00:01 +0000"),
-            log_line(path="site/js/a.js", status="403", time=f"{day}/Oct/2024:10:00:02 +0000"),
-            log_line(path="site/js/b.js", status="403", time=f"{day}/Oct/2024:10:00:03 +0000"),
-        ]
-        os.makedirs(f"{store}/logs/{month}")
-        with open(f"{store}/logs/{month}/log-file.yaml", "w") as fh:
-            fh.write("\n".join(lines) + "\n")
+    # Made-up log files at different depths; one request was delivered twice.
+    app = log_line(path="site/app.css", time="30/Jun/2024:23:59:59 +0000")
+    files = {
+        "edge-1/2024/06/30.log": [app, log_line(path="site/gone.css", status="404"), "damaged line"],
+        "edge-2/late": [app, log_line(path="site/app.css", status="304", time="01/Jul/2024:00:00:00 +0000")],
+    }
+    for name, lines in files.items():
+        os.makedirs(os.path.dirname(f"{scratch}/store/{name}"))
+        with open(f"{scratch}/store/{name}", "w") as fh:
+            fh.write("\r\n".join(lines))
     outputs = UsageRunOutputs(f"{scratch}/out")
     ranked = run_usage_job(
-        spark, read_log_store(spark, store), inventory_df(spark, ["js/a.js", "js/b.js"]),
+        spark, read_log_store(spark, f"{scratch}/store"), inventory_df(spark, ["app.css", "spare.css"]),
         read_history_json(spark, f"{scratch}/no-history"), outputs,
     )
-    assert read_history_table(spark, outputs.history).count() == 4
-    assert spark.read.text(outputs.failures).count() == 4
-    assert json.loads(spark.read.text(outputs.totals).first().value) == {"id": "total", "assetAccessCount": {}}
-    assert sorted(tuple(r) for r in ranked.collect()) == [("js/a.js", 0, 1), ("js/b.js", 0, 2)]
+    assert read_history_table(spark, outputs.history).count() == 3
+    assert [json.loads(r.value)["asset"] for r in spark.read.text(outputs.failures).collect()] == ["site/gone.css"]
+    assert sorted(tuple(r) for r in ranked.collect()) == [("app.css", 2, 1), ("spare.css", 0, 2)]
+
+
+def test_history_starts_from_nothing(spark, scratch):
+    table = f"{scratch}/history"
+    append_history(spark, requests_df(spark, []), table)
+    assert read_history(spark, table).count() == 0
+    os.makedirs(f"{scratch}/broken/_temporary/0")  # all that a first write leaves when it dies
+    for path in (table, f"{scratch}/broken"):
+        rows = requests_df(spark, [("GET", "site/a.js", utc(2024, 3, 5), 200)])
+        assert append_history(spark, rows, path).count() == 1
+        assert append_history(spark, rows, path).count() == 0
+        assert read_history(spark, path).count() == 1
+
+
+def test_missing_tables_read_as_empty(spark, scratch):
+    import edgetally.queries as q
+
+    for report in (q.log_line_scan, q.asset_inventory_scan, q.history_load, q.rejected_lines, q.usage_totals):
+        assert report(spark, scratch).count() == 0
+
+
+def test_a_months_logs_are_pruned_in_the_scan(spark, scratch):
+    from datetime import date
+
+    from edgetally.plans.incremental import arrived_in
+
+    lines_df(spark, [log_line()], arrived=utc(2024, 12, 31, 23)).write.parquet(f"{scratch}/lines")
+    lines = spark.read.parquet(f"{scratch}/lines")
+    december = arrived_in(lines, date(2024, 12, 1))
+    assert december.count() == 1 and arrived_in(lines, date(2025, 1, 1)).count() == 0
+    assert "GreaterThanOrEqual(file_modified" in december._jdf.queryExecution().executedPlan().toString()
 
 
 def test_export_read_back_equals_merged_history_on_odd_tables(spark):
