@@ -20,6 +20,10 @@ def list_asset_store(spark: SparkSession, root: str) -> DataFrame:
     The whole listing is returned, never one page. A missing store lists zero
     keys. The file source leaves out empty files and names that start with
     ``_`` or ``.``; where those matter, keep a manifest table instead.
+
+    The listing is partial: Spark's file source leaves out empty objects and
+    names that start with ``_`` or ``.``. Where those matter, use the store's
+    own inventory report as the table instead.
     """
     marker = root.rstrip("/").split(":", 1)[-1].lstrip("/")
 
