@@ -48,3 +48,21 @@ def asset_failure_rates(requests: DataFrame) -> DataFrame:
         )
         .withColumn("failure_share", F.col("failures") / (F.col("successes") + F.col("failures")))
     )
+
+
+def broken_asset_paths(merged: DataFrame) -> DataFrame:
+    """Paths (without query string) whose every request after the last success failed.
+
+    Finds assets that a deployment or a clean-up removed while pages still
+    load them. Failures are counted per path and time before they meet the
+    last success, so retries of a hot path are combined on the map side.
+    """
+    requests = merged.withColumn("path", F.substring_index("asset", "?", 1))
+    served = requests.filter(F.col("status_code") < 400).groupBy("path").agg(F.max("ts").alias("last_success"))
+    failed_at = requests.filter(F.col("status_code") >= 400).groupBy("path", "ts").agg(F.count(F.lit(1)).alias("n"))
+    return (
+        failed_at.join(served, "path")
+        .filter(F.col("ts") > F.col("last_success"))
+        .groupBy("path", "last_success")
+        .agg(F.min("ts").alias("first_failure"), F.sum("n").cast("bigint").alias("failures_since"))
+    )

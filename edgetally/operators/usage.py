@@ -133,45 +133,51 @@ def daily_distinct_assets(daily: DataFrame) -> DataFrame:
     )
 
 
-def asset_first_last_served(known: DataFrame) -> DataFrame:
+def asset_first_last_served(merged: DataFrame, keys: DataFrame, log_scope: str = DEFAULT_LOG_SCOPE) -> DataFrame:
     """Per served key: first and last success, days served, successes.
 
     Counts per (asset, day) first, so the distinct-day count needs no
     expansion and a hot asset is combined on the map side.
     """
-    per_day = known.groupBy("served_path", utc_day("ts").alias("day")).agg(
+    per_day = served_successes(merged, log_scope).groupBy("served_path", utc_day("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("n"), F.min("ts").alias("lo"), F.max("ts").alias("hi")
     )
-    return per_day.groupBy(F.col("served_path").alias("asset")).agg(
+    per_path = per_day.groupBy(F.col("served_path").alias("asset")).agg(
         F.min("lo").alias("first_served"),
         F.max("hi").alias("last_served"),
         F.count(F.lit(1)).alias("days_served"),
         F.sum("n").cast("bigint").alias("request_count"),
     )
+    return per_path.join(keys.select("asset"), "asset", "left_semi")
 
 
-def stale_assets(known: DataFrame, keys: DataFrame, as_of: datetime, idle_days: int = 30) -> DataFrame:
-    """Keys with no known success in [as_of - idle_days, as_of), with the last one before."""
+def stale_assets(
+    merged: DataFrame, keys: DataFrame, as_of: datetime, idle_days: int = 30, log_scope: str = DEFAULT_LOG_SCOPE
+) -> DataFrame:
+    """Keys with no success in [as_of - idle_days, as_of), with the last one before."""
     start = as_of - timedelta(days=idle_days)
-    before = known.filter(F.col("ts") < F.lit(as_of))
-    per_key = before.groupBy(F.col("served_path").alias("asset")).agg(
-        F.max("ts").alias("last_served"),
-        F.count_if(F.col("ts") >= F.lit(start)).alias("recent"),
+    per_path = (
+        served_successes(merged, log_scope)
+        .filter(F.col("ts") < F.lit(as_of))
+        .groupBy(F.col("served_path").alias("asset"))
+        .agg(F.max("ts").alias("last_served"))
     )
     return (
         keys.select("asset")
-        .join(per_key, "asset", "left")
-        .filter(F.coalesce(F.col("recent"), F.lit(0)) == 0)
-        .select("asset", "last_served")
+        .join(per_path, "asset", "left")
+        .filter(F.col("last_served").isNull() | (F.col("last_served") < F.lit(start)))
     )
 
 
-def not_modified_share(known: DataFrame) -> DataFrame:
+def not_modified_share(merged: DataFrame, keys: DataFrame, log_scope: str = DEFAULT_LOG_SCOPE) -> DataFrame:
     """Per served key: successes, those answered 304, and their share."""
-    return (
-        known.groupBy(F.col("served_path").alias("asset"))
+    per_path = (
+        served_successes(merged, log_scope)
+        .groupBy(F.col("served_path").alias("asset"))
         .agg(F.count(F.lit(1)).alias("successes"), F.count_if(F.col("status_code") == 304).alias("not_modified"))
-        .withColumn("share", F.col("not_modified") / F.col("successes"))
+    )
+    return per_path.join(keys.select("asset"), "asset", "left_semi").withColumn(
+        "share", F.col("not_modified") / F.col("successes")
     )
 
 
@@ -189,24 +195,26 @@ def asset_transfer_estimate(merged: DataFrame, inventory: DataFrame, log_scope:
     )
 
 
-def unused_since_deploy(known: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Keys with no known success at or after their last write.
+def unused_since_deploy(merged: DataFrame, inventory: DataFrame, log_scope: str = DEFAULT_LOG_SCOPE) -> DataFrame:
+    """Keys with no success at or after their last write, with the successes before it.
 
-    Successes are first counted per (key, second), which keeps the join with
-    the inventory to distinct times per key.
+    When a path's latest success is older than the last write, all its
+    successes are, so one row per path is enough.
     """
-    per_time = known.groupBy(F.col("served_path").alias("asset_key"), "ts").agg(F.count(F.lit(1)).alias("n"))
-    joined = inventory.select("asset_key", "last_modified").join(per_time, "asset_key", "left")
-    after = F.col("ts") >= F.col("last_modified")
-    before = F.col("ts") < F.col("last_modified")
+    per_path = (
+        served_successes(merged, log_scope)
+        .groupBy(F.col("served_path").alias("asset_key"))
+        .agg(F.max("ts").alias("last_served"), F.count(F.lit(1)).alias("n"))
+    )
     return (
-        joined.groupBy("asset_key", "last_modified")
-        .agg(
-            F.sum(F.when(after, F.col("n")).otherwise(0)).alias("since"),
-            F.sum(F.when(before, F.col("n")).otherwise(0)).cast("bigint").alias("served_before"),
+        inventory.select("asset_key", "last_modified")
+        .join(per_path, "asset_key", "left")
+        .filter(F.col("last_served").isNull() | (F.col("last_served") < F.col("last_modified")))
+        .select(
+            F.col("asset_key").alias("asset"),
+            "last_modified",
+            F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("served_before"),
         )
-        .filter(F.col("since") == 0)
-        .select(F.col("asset_key").alias("asset"), "last_modified", "served_before")
     )
 
 

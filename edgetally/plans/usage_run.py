@@ -26,7 +26,6 @@ from edgetally.config import UsageSettings
 from edgetally.operators import requests as rq
 from edgetally.operators import usage as us
 from edgetally.operators.reports import total_report, totals_document
-from edgetally.functions.dates import utc_day
 from edgetally.sinks.documents import request_documents, write_json_arrays
 from edgetally.sinks.history_table import read_history, write_history_table
 from edgetally.sources.inventory import inventory_keys
@@ -94,7 +93,7 @@ def run_usage_job(
     if export_history_json:
         write_json_arrays(request_documents(saved), outputs.history_json)
     if settings.only_day is not None:
-        saved = saved.filter(utc_day("ts") == F.lit(settings.only_day))
+        saved = read_history(spark, outputs.history, settings.only_day)
 
     # One small aggregate over the written status column decides both the
     # failure write and whether the totals map lists the inventory.

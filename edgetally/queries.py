@@ -170,6 +170,11 @@ def asset_failure_rates(spark: SparkSession, folder: str) -> DataFrame:
     return fl.asset_failure_rates(JobInputs(spark, folder).merged())
 
 
+def broken_asset_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Paths that were served once and have only failed since."""
+    return fl.broken_asset_paths(JobInputs(spark, folder).merged())
+
+
 # Inventory and usage ------------------------------------------------------------
 
 def asset_inventory_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -255,18 +260,20 @@ def daily_distinct_assets(spark: SparkSession, folder: str) -> DataFrame:
 
 def asset_first_last_served(spark: SparkSession, folder: str) -> DataFrame:
     """Per served key: first and last success, days served and successes."""
-    return us.asset_first_last_served(_known(JobInputs(spark, folder)))
+    inputs = JobInputs(spark, folder)
+    return us.asset_first_last_served(inputs.merged(), inputs.keys(), inputs.log_scope)
 
 
 def stale_assets(spark: SparkSession, folder: str) -> DataFrame:
     """Keys with no known success in the thirty days before 1 September 2025."""
     inputs = JobInputs(spark, folder)
-    return us.stale_assets(_known(inputs), inputs.keys(), STALE_AS_OF, STALE_IDLE_DAYS)
+    return us.stale_assets(inputs.merged(), inputs.keys(), STALE_AS_OF, STALE_IDLE_DAYS, inputs.log_scope)
 
 
 def not_modified_share(spark: SparkSession, folder: str) -> DataFrame:
     """Per served key: share of successes answered 304 Not Modified."""
-    return us.not_modified_share(_known(JobInputs(spark, folder)))
+    inputs = JobInputs(spark, folder)
+    return us.not_modified_share(inputs.merged(), inputs.keys(), inputs.log_scope)
 
 
 def asset_transfer_estimate(spark: SparkSession, folder: str) -> DataFrame:
@@ -278,7 +285,7 @@ def asset_transfer_estimate(spark: SparkSession, folder: str) -> DataFrame:
 def unused_since_deploy(spark: SparkSession, folder: str) -> DataFrame:
     """Keys with no known success at or after their last write."""
     inputs = JobInputs(spark, folder)
-    return us.unused_since_deploy(_known(inputs), inputs.inventory())
+    return us.unused_since_deploy(inputs.merged(), inputs.inventory(), inputs.log_scope)
 
 
 def usage_by_asset_type(spark: SparkSession, folder: str) -> DataFrame:

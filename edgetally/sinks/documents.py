@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgetally.runtime import ship_by_value
+from edgetally.runtime import checkpointed, ship_by_value
 
 ship_by_value(__name__)
 
@@ -69,7 +69,11 @@ def write_json_arrays(docs: DataFrame, path: str) -> None:
 
 
 def write_json_lines(docs: DataFrame, path: str) -> bool:
-    """Write one JSON object per line; skip the write when there are none."""
+    """Write one JSON object per line; skip the write when there are none.
+
+    The objects are checkpointed first, so their source is read once.
+    """
+    docs = checkpointed(docs)
     if docs.isEmpty():
         return False
     docs.select(F.col("doc").alias("value")).write.mode("errorifexists").text(path)

@@ -9,6 +9,8 @@ assumes one writer at a time.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,6 +64,11 @@ def write_history_table(requests: DataFrame, table: str) -> None:
     by_day(rows).write.mode("errorifexists").partitionBy(DAY).parquet(table)
 
 
-def read_history(spark: SparkSession, table: str) -> DataFrame:
-    """The four request columns of a history table; missing reads as empty."""
-    return read_history_table(spark, table)
+def read_history(spark: SparkSession, table: str, only_day: date | None = None) -> DataFrame:
+    """The four request columns of a history table; missing reads as empty.
+
+    With ``only_day``, just that day's partition is read.
+    """
+    if only_day is None:
+        return read_history_table(spark, table)
+    return _stored(spark, table).filter(F.col(DAY) == F.lit(only_day)).select(*REQUEST_COLUMNS)
