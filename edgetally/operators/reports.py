@@ -82,3 +82,22 @@ def totals_document(report_maps: DataFrame) -> DataFrame:
     return total.select(
         F.to_json(F.struct(F.col("id"), F.col("asset_access_count").alias("assetAccessCount"))).alias("doc")
     )
+
+
+def totals_document_lines(ranked: DataFrame) -> DataFrame:
+    """The total report as text lines (``position``, ``text``), one per asset.
+
+    Joined in order of position, the lines are one JSON object,
+    ``{id, assetAccessCount}``, from most to least used; without assets its
+    map is empty. No task ever holds the whole inventory.
+    """
+    entry = F.to_json(F.create_map("asset", "request_count"))
+    comma = F.when(F.col("position") > 1, F.lit(",")).otherwise(F.lit(""))
+    entries = ranked.select(
+        F.col("position").cast("bigint").alias("position"),
+        F.concat(comma, entry.substr(F.lit(2), F.length(entry) - 2)).alias("text"),
+    )
+    ends = ranked.sparkSession.createDataFrame(
+        [(0, f'{{"id":"{TOTAL_REPORT_ID}","assetAccessCount":{{'), (2**62, "}}")], "position bigint, text string"
+    )
+    return entries.unionByName(ends)

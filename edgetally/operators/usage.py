@@ -27,6 +27,15 @@ def scoped_inventory(keys: DataFrame, asset_scope: str) -> DataFrame:
     return keys.filter(F.col("asset").contains(asset_scope))
 
 
+def of_listed_assets(counts: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``counts`` whose ``asset`` is an inventory key.
+
+    An inner join on distinct keys, because the optimiser moves a semi join
+    below the aggregation, where single requests of a hot asset would meet.
+    """
+    return counts.join(keys.select("asset").distinct(), "asset")
+
+
 def served_successes(merged: DataFrame, log_scope: str = DEFAULT_LOG_SCOPE) -> DataFrame:
     """Successful requests with their served path."""
     return with_served_path(successful(merged), log_scope)
@@ -91,7 +100,7 @@ def day_path_counts(merged: DataFrame, log_scope: str = DEFAULT_LOG_SCOPE) -> Da
 def daily_usage(merged: DataFrame, keys: DataFrame, log_scope: str = DEFAULT_LOG_SCOPE) -> DataFrame:
     """Known successes per UTC day and asset; pairs without a success are absent."""
     per_day = day_path_counts(merged, log_scope)
-    return per_day.join(keys.select("asset"), "asset", "left_semi").select("day", "asset", "request_count")
+    return of_listed_assets(per_day, keys).select("day", "asset", "request_count")
 
 
 def daily_usage_dense(merged: DataFrame, keys: DataFrame, log_scope: str = DEFAULT_LOG_SCOPE) -> DataFrame:
@@ -107,8 +116,7 @@ def daily_usage_dense(merged: DataFrame, keys: DataFrame, log_scope: str = DEFAU
     per_day = day_path_counts(merged, log_scope)
     days = per_day.agg(F.array_sort(F.collect_set("day")).alias("days")).scalar()
     grid = keys.select("asset", F.explode(days).alias("day"))
-    counts = per_day.join(keys.select("asset"), "asset", "left_semi")
-    return grid.join(counts, ["day", "asset"], "left").select(
+    return grid.join(per_day, ["day", "asset"], "left").select(
         "day", "asset", F.coalesce(F.col("request_count"), F.lit(0)).cast("bigint").alias("request_count")
     )
 
@@ -148,7 +156,7 @@ def asset_first_last_served(merged: DataFrame, keys: DataFrame, log_scope: str =
         F.count(F.lit(1)).alias("days_served"),
         F.sum("n").cast("bigint").alias("request_count"),
     )
-    return per_path.join(keys.select("asset"), "asset", "left_semi")
+    return of_listed_assets(per_path, keys)
 
 
 def stale_assets(
@@ -176,7 +184,7 @@ def not_modified_share(merged: DataFrame, keys: DataFrame, log_scope: str = DEFA
         .groupBy(F.col("served_path").alias("asset"))
         .agg(F.count(F.lit(1)).alias("successes"), F.count_if(F.col("status_code") == 304).alias("not_modified"))
     )
-    return per_path.join(keys.select("asset"), "asset", "left_semi").withColumn(
+    return of_listed_assets(per_path, keys).withColumn(
         "share", F.col("not_modified") / F.col("successes")
     )
 
@@ -240,7 +248,7 @@ def query_string_requests(merged: DataFrame, keys: DataFrame, log_scope: str = D
         .groupBy(F.substring_index("served_path", "?", 1).alias("asset"))
         .agg(F.count(F.lit(1)).alias("query_requests"))
     )
-    return with_query.join(keys.select("asset"), "asset", "left_semi")
+    return of_listed_assets(with_query, keys)
 
 
 def inventory_scope_mismatch(merged: DataFrame, keys: DataFrame, log_scope: str = DEFAULT_LOG_SCOPE) -> DataFrame:
@@ -267,7 +275,7 @@ def known_asset_referrers(annotated: DataFrame, keys: DataFrame, log_scope: str
         .groupBy(F.col("served_path").alias("asset"), "referrer_host")
         .agg(F.count(F.lit(1)).alias("request_count"))
     )
-    return per_host.join(keys.select("asset"), "asset", "left_semi")
+    return of_listed_assets(per_host, keys)
 
 
 def asset_size_outliers(inventory: DataFrame, totals: DataFrame, factor: float = 4.0) -> DataFrame:

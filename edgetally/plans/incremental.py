@@ -18,8 +18,9 @@ from edgetally.functions.dates import utc_month_start
 from edgetally.operators import failures as fl
 from edgetally.operators import requests as rq
 from edgetally.operators import usage as us
-from edgetally.operators.reports import total_report, totals_document
+from edgetally.operators.reports import totals_document_lines
 from edgetally.schemas import FAILURE_REPORT_SCHEMA
+from edgetally.sinks.documents import write_text_document
 from edgetally.sinks.history_table import append_history, read_history
 from edgetally.sources.inventory import inventory_keys
 
@@ -75,8 +76,8 @@ def monthly_usage_runs(
         append_history(spark, batch_requests(lines, month, settings.log_scope), table)
         saved = read_history(spark, table)
         totals = us.usage_totals(saved, keys, settings.log_scope)
-        doc = totals_document(total_report(totals, rq.successful(saved).exists()))
-        doc.select(F.col("doc").alias("value")).write.mode("errorifexists").text(f"{root}/totals/run={n}")
+        listed = us.ranked_usage_totals(totals.filter(rq.successful(saved).exists()))
+        write_text_document(totals_document_lines(listed), [F.col("position")], f"{root}/totals/run={n}")
     return us.usage_totals(read_history(spark, table), keys, settings.log_scope)
 
 

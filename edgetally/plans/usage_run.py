@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from edgetally.config import UsageSettings
 from edgetally.operators import requests as rq
 from edgetally.operators import usage as us
-from edgetally.operators.reports import total_report, totals_document
-from edgetally.sinks.documents import request_documents, write_json_arrays
+from edgetally.operators.reports import totals_document_lines
+from edgetally.sinks.documents import request_documents, write_json_arrays, write_text_document
 from edgetally.sinks.history_table import read_history, write_history_table
 from edgetally.sources.inventory import inventory_keys
 
@@ -104,10 +104,8 @@ def run_usage_job(
     if seen["failed"] > 0:
         failures = request_documents(rq.failed(saved)).select(F.col("doc").alias("value"))
         failures.write.mode("errorifexists").text(outputs.failures)
-    has_success = F.lit(seen["successful"] > 0)
 
-    totals = us.usage_totals(saved, keys, settings.log_scope)
-    report = total_report(totals, has_success)
-    totals_document(report).select(F.col("doc").alias("value")).write.mode("errorifexists").text(outputs.totals)
-
-    return us.ranked_usage_totals(totals)
+    ranked = us.ranked_usage_totals(us.usage_totals(saved, keys, settings.log_scope))
+    listed = ranked if seen["successful"] > 0 else ranked.limit(0)
+    write_text_document(totals_document_lines(listed), [F.col("position")], outputs.totals)
+    return ranked

@@ -40,7 +40,8 @@ def test_parse_happens_once_per_line(spark):
 
 def test_parse_stays_in_one_codegen_stage(spark):
     text = plan(q.parsed_requests(spark, data_folder("sf0.001")))
-    assert "*(1) Generate" in text or "Generate" in text and text.count("WholeStageCodegen") <= 1
+    assert "*(1) " in text and "*(2) " not in text
+    assert "Exchange" not in text and "Python" not in text
 
 
 def test_filters_and_columns_reach_the_scan(spark):
@@ -59,6 +60,6 @@ def test_no_report_uses_a_cross_join(spark):
 
 
 def test_counts_aggregate_before_meeting_the_inventory(spark):
-    text = plan(q.usage_totals(spark, data_folder("sf0.001")))
-    join_at = text.index("Join")
-    assert "partial_count" in text[join_at:]
+    for name in ("usage_totals", "daily_usage", "asset_first_last_served", "not_modified_share", "stale_assets", "unused_since_deploy"):
+        text = plan(getattr(q, name)(spark, data_folder("sf0.001")))
+        assert "partial_" in text[text.index("Join"):], name

@@ -7,7 +7,7 @@ from edgetally.operators import reports as rp
 from edgetally.operators import requests as rq
 from edgetally.operators import usage as us
 from edgetally.operators.ranking import with_position
-from tests.builders import keys_df, lines_df, log_line, requests_df, utc
+from tests.builders import inventory_df, keys_df, lines_df, log_line, requests_df, utc
 
 
 def rows(df, *cols):
@@ -149,3 +149,54 @@ def test_size_outliers_against_a_brute_force_median(spark):
     js = median_low([100, 120, 110, 2000])
     css = median_low([50, 60, 900])
     assert got == [("css/huge.css", css, 0), ("js/big.js", js, 7)]
+
+
+def _history(spark):
+    """Made-up requests: app.js is in use, old.js was last served before its removal."""
+    return requests_df(spark, [
+        ("GET", "site/app.js", utc(2024, 3, 1, 8), 200),
+        ("GET", "site/app.js", utc(2024, 3, 1, 9), 304),
+        ("GET", "site/app.js", utc(2024, 3, 20), 200),
+        ("GET", "site/app.js", utc(2024, 3, 21), 404),
+        ("GET", "site/old.js", utc(2024, 1, 5), 200),
+        ("GET", "site/old.js?v=2", utc(2024, 1, 5), 404),
+        ("GET", "site/old.js", utc(2024, 1, 6), 403),
+        ("GET", "site/old.js?v=2", utc(2024, 1, 7), 404),
+        ("GET", "site/unlisted.js", utc(2024, 3, 2), 200),
+        ("GET", "site/never.js", utc(2024, 3, 2), 404),
+    ])
+
+
+def test_served_times_and_cached_share_of_listed_assets(spark):
+    merged, keys = _history(spark), keys_df(spark, ["app.js", "old.js", "never.js"])
+    served = us.asset_first_last_served(merged, keys).select("asset", "days_served", "request_count")
+    assert sorted(map(tuple, served.collect())) == [("app.js", 2, 3), ("old.js", 1, 1)]
+    share = us.not_modified_share(merged, keys)
+    assert sorted((r.asset, r.successes, r.not_modified) for r in share.collect()) == [("app.js", 3, 1), ("old.js", 1, 0)]
+
+
+def test_stale_window_includes_its_start_and_not_its_end(spark):
+    merged, keys = _history(spark), keys_df(spark, ["app.js", "old.js", "never.js"])
+
+    def stale(as_of):
+        return sorted(r.asset for r in us.stale_assets(merged, keys, as_of, 10).collect())
+
+    assert stale(utc(2024, 3, 30)) == ["never.js", "old.js"]
+    assert stale(utc(2024, 3, 31)) == ["app.js", "never.js", "old.js"]
+    assert stale(utc(2024, 3, 20)) == ["app.js", "never.js", "old.js"]
+    assert stale(utc(2024, 1, 5)) == ["app.js", "never.js", "old.js"]
+
+
+def test_unused_since_last_write_counts_only_earlier_successes(spark):
+    merged = _history(spark)
+    for modified, expected in (
+        (utc(2024, 3, 20), [("old.js", 1)]),
+        (utc(2024, 3, 20, 0, 0, 1), [("app.js", 3), ("old.js", 1)]),
+    ):
+        found = us.unused_since_deploy(merged, inventory_df(spark, ["app.js", "old.js"], modified=modified))
+        assert sorted((r.asset, r.served_before) for r in found.collect()) == expected
+
+
+def test_broken_paths_failed_after_their_last_success(spark):
+    found = fl.broken_asset_paths(_history(spark)).select("path", "failures_since")
+    assert sorted(map(tuple, found.collect())) == [("site/app.js", 1), ("site/old.js", 2)]

@@ -64,6 +64,12 @@ def test_append_only_adds_new_rows_and_rerun_adds_nothing(spark, scratch):
     assert read_history(spark, table).count() == 3
 
 
+def _document(folder):
+    """The JSON object in a folder's part files, joined in name order."""
+    parts = sorted(f for f in os.listdir(folder) if f.startswith("part-"))
+    return json.loads("".join(open(os.path.join(folder, f), encoding="utf-8").read() for f in parts))
+
+
 def _run(spark, root, lines, keys, history):
     outputs = UsageRunOutputs(root)
     ranked = run_usage_job(spark, lines_df(spark, lines), inventory_df(spark, keys), history, outputs, UsageSettings())
@@ -79,7 +85,7 @@ def test_usage_run_writes_three_outputs_and_rerun_is_stable(spark, scratch):
     assert got == [("a.js", 2, 1), ("b.js", 0, 2)]
     assert read_history_table(spark, outputs.history).count() == 3
     assert [json.loads(r.value)["statusCode"] for r in spark.read.text(outputs.failures).collect()] == [403]
-    doc = json.loads(spark.read.text(outputs.totals).first().value)
+    doc = _document(outputs.totals)
     assert doc == {"id": "total", "assetAccessCount": {"a.js": 2, "b.js": 0}}
     assert list(doc["assetAccessCount"]) == ["a.js", "b.js"]
     saved = read_history_table(spark, outputs.history)
@@ -97,7 +103,7 @@ def test_usage_run_writes_nothing_without_inventory_or_requests(spark, scratch):
 
 def test_usage_run_without_successes_writes_empty_totals(spark, scratch):
     outputs, ranked = _run(spark, f"{scratch}/fail", [log_line(status="404")], ["app.js"], requests_df(spark, []))
-    assert json.loads(spark.read.text(outputs.totals).first().value) == {"id": "total", "assetAccessCount": {}}
+    assert _document(outputs.totals) == {"id": "total", "assetAccessCount": {}}
     assert ranked.count() == 1
 
 
@@ -108,7 +114,7 @@ def test_monthly_runs_equal_one_run(spark, scratch):
     hist = requests_df(spark, [("GET", "site/b.js", utc(2025, 5, 1), 200)])
     totals = monthly_usage_runs(spark, june.unionByName(july), inventory_df(spark, ["a.js", "b.js"]), hist, f"{scratch}/m")
     assert sorted(tuple(r) for r in totals.collect()) == [("a.js", 2), ("b.js", 1)]
-    assert os.path.exists(f"{scratch}/m/totals/run=2")
+    assert _document(f"{scratch}/m/totals/run=2") == {"id": "total", "assetAccessCount": {"a.js": 2, "b.js": 1}}
 
 
 def test_failure_accumulation_counts_repeats_in_each_batch(spark, scratch):
