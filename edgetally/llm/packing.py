@@ -23,68 +23,93 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgetally.llm.text import columns, kept_in_worker, stored
 
 _BUCKETS, _DIMENSIONS, _BITS = 4096, 3, 10
-_CACHED = 1_200_000
+# Rows whose distinct words are encoded together, and whose vectors are.
+_TOGETHER, _PROJECTED = 5000, 500
+
+
+# Latin-1 without white space, controls and "<", which may begin a special token.
+_PLAIN = "^[!-;=-~¡-ÿ]*$"
+# The split of the tokenizer file.
+_WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+
+
+def _byte_ranks(vocabulary: dict[str, int]) -> dict[bytes, int]:
+    """Ids by the bytes of each entry, with a zero byte for the end of a word.
+
+    The file writes printable Latin-1 bytes as themselves and the others, in
+    order, as the characters from U+0100 on.
+    """
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    values = {chr(b): b for b in printable}
+    values |= {chr(0x100 + i): b for i, b in enumerate(sorted(set(range(256)) - set(printable)))}
+    ranks = {}
+    for entry, number in vocabulary.items():
+        word = entry.removesuffix("</w>") or entry
+        ranks[bytes(map(values.__getitem__, word)) + b"\0" * (word != entry)] = number
+    return ranks
 
 
 class WordTokenizer:
     """Ids of texts from a tokenizer file that never joins text across spaces.
 
-    Encodings of the parts between spaces are cached, so the tokenizer runs
-    once per distinct part.
+    Each distinct part between spaces is encoded once a batch. Parts of
+    Latin-1 characters are merged in bulk by rank, with a zero byte standing
+    for the end of a word; all others go to the tokenizer library. Both give
+    the same ids, because every vocabulary entry encodes to itself and merges
+    rank in the order of their ids.
     """
 
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self.dtype = np.uint16 if self._tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
-        self._cache: dict[str, bytes] = {"": b""}
-
-    def _encode(self, parts: list[str]) -> list[bytes]:
-        """Ids of each part. Words of letters only are encoded as one text and told apart by word number."""
-        words = [p for p in parts if p.isalpha()]
-        together = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
-        numbers = np.array(together.word_ids, np.int64)
-        starts = np.flatnonzero(np.diff(numbers, prepend=-1))
-        if len(starts) != len(words):
-            found = self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-            return [np.array(x.ids, self.dtype).tobytes() for x in found]
-        data, width = np.array(together.ids, self.dtype).tobytes(), self.dtype().itemsize
-        edges = [*(starts * width).tolist(), len(data)]
-        known = {w: data[a:b] for w, a, b in zip(words, edges, edges[1:])}
-        rest = [p for p in parts if p not in known]
-        found = self._tokenizer.encode_batch_fast(rest, add_special_tokens=False)
-        known.update((p, np.array(x.ids, self.dtype).tobytes()) for p, x in zip(rest, found))
-        return [known[p] for p in parts]
-
-    def _learn(self, parts: list[str]) -> None:
-        cache = self._cache
-        if len(cache) + len(parts) > _CACHED:
-            cache.clear()
-            cache[""] = b""
-        # A mark behind a plain letter is a token of its own, and case doesn't count.
-        words = {p: (p[:-1] if p[-1] in ".," and p[-2:-1].isalpha() else p).lower() for p in parts if p.isascii()}
-        new = [w for w in {*words.values(), ".", ","} if w not in cache]
-        new += [p for p in parts if p not in words and p not in cache]
-        cache.update(zip(new, self._encode(new)))
-        for part, word in words.items():
-            cache[part] = cache[word] + cache[part[-1]] if len(word) < len(part) else cache[word]
-
-    def encode(self, text: str | None) -> bytes:
-        """The ids of the text as an array's bytes."""
-        parts = (text or "").replace("\n", " ").split(" ")
-        if missing := set(parts).difference(self._cache):
-            self._learn(list(missing))
-            if any(p not in self._cache for p in parts):
-                self._learn(list(set(parts) - {""}))
-        return b"".join(map(self._cache.__getitem__, parts))
+        ranks = _byte_ranks(self._tokenizer.get_vocab(with_added_tokens=False))
+        self._by_rank = Encoding("words", pat_str="[^\0\n]+\0|\n", mergeable_ranks=ranks, special_tokens={})
+        self._line_end = ranks[b"\n"]
+
+    def _encode_parts(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All parts' ids in one array, and where each part's ids start and end there."""
+        plain = pc.match_substring_regex(parts, _PLAIN)
+        lines = pa.ListArray.from_arrays([0, pc.sum(plain).as_py() or 0], parts.filter(plain))
+        marked = _WORD.sub("\\g<0>\0", pc.binary_join(lines, "\n")[0].as_py().lower())
+        ids = self._by_rank.encode_to_numpy(marked + "\n")
+        breaks = np.flatnonzero(ids == self._line_end)[: len(lines.values)]
+        starts, ends = np.zeros(len(parts), np.int64), np.zeros(len(parts), np.int64)
+        is_plain = plain.to_numpy(zero_copy_only=False)
+        starts[is_plain], ends[is_plain] = np.append(0, breaks + 1)[:-1], breaks
+        if not is_plain.all():
+            others = parts.filter(pc.invert(plain)).to_pylist()
+            found = [x.ids for x in self._tokenizer.encode_batch_fast(others, add_special_tokens=False)]
+            after = len(ids) + np.cumsum([0, *map(len, found)])
+            starts[~is_plain], ends[~is_plain] = after[:-1], after[1:]
+            ids = np.concatenate([ids, *(np.array(x, ids.dtype) for x in found)])
+        return ids.astype(self.dtype), starts, ends
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text; null counts as empty."""
+        if not len(texts):
+            return []
+        parts = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        coded = parts.flatten().dictionary_encode()
+        ids, starts, ends = self._encode_parts(coded.dictionary)
+        # Copy the ids of the distinct parts to every place of the part.
+        place = coded.indices.to_numpy()
+        lengths = (ends - starts)[place]
+        filled = np.cumsum(lengths)
+        joined = ids[np.repeat(starts[place] - filled + lengths, lengths) + np.arange(filled[-1])]
+        last = np.cumsum(pc.list_value_length(parts).to_numpy()) - 1
+        return np.split(joined, filled[last][:-1])
 
 
 def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -136,19 +161,22 @@ def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = kept_in_worker(("words", tokenizer_file), lambda: WordTokenizer(tokenizer_file))
-        end = np.array([end_id], tokenizer.dtype).tobytes()
-        width = len(end)
-        for doc_ids, texts in columns(batches, "doc_id", "text"):
-            for at in range(0, len(texts), 1000):
-                ids = [tokenizer.encode(text) + end for text in texts[at : at + 1000]]
-                cells = curve_cells(np.stack([_hashed_vector(np.frombuffer(x, tokenizer.dtype)) for x in ids]))
+        end = np.array([end_id], tokenizer.dtype)
+        for batch in batches:
+            for at in range(0, batch.num_rows, _TOGETHER):
+                doc_ids, texts = batch.slice(at, _TOGETHER).columns
+                ids = [np.append(x, end) for x in tokenizer.encode(texts)]
+                places = [
+                    hilbert_index(curve_cells(np.stack([_hashed_vector(x) for x in ids[i : i + _PROJECTED]])), _BITS)
+                    for i in range(0, len(ids), _PROJECTED)
+                ]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(doc_ids[at : at + 1000], pa.int64()),
-                        pa.array(ids, pa.binary()),
-                        pa.array([len(x) // width for x in ids], pa.int64()),
-                        pa.array([width] * len(ids), pa.int32()),
-                        pa.array(hilbert_index(cells, _BITS)),
+                        doc_ids,
+                        pa.array([x.tobytes() for x in ids], pa.binary()),
+                        pa.array([len(x) for x in ids], pa.int64()),
+                        pa.array([end.itemsize] * len(ids), pa.int32()),
+                        pa.array(np.concatenate(places)),
                     ],
                     names=["doc_id", "ids", "doc_tokens", "id_bytes", "place"],
                 )
