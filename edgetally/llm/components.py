@@ -32,8 +32,13 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(smallest.withColumnRenamed("near", "low"))
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low"))).first())
+def _is_settled(edges: DataFrame) -> bool:
+    """Whether every node has one smaller neighbour at most, which itself has none."""
+    ends = edges.select(F.col("high").alias("node"), F.lit(1).alias("below")).unionByName(
+        edges.select(F.col("low").alias("node"), F.lit(0).alias("below"))
+    )
+    links = ends.groupBy("node").agg(F.sum("below").alias("below"), F.min("below").alias("least"))
+    return links.filter("below > 1 or (below = 1 and least = 0)").count() == 0
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -43,11 +48,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     empty result.
     """
     current = stored(edges.select("low", "high").distinct(), "components")
-    seen = _fingerprint(current)
-    while True:
-        step = _small_star(_large_star(current).filter("low < high").distinct()).filter("low < high").distinct()
+    while not _is_settled(current):
+        step = _small_star(_large_star(current).filter("low < high")).filter("low < high").distinct()
         current = stored(step, "components")
-        found = _fingerprint(current)
-        if found == seen:
-            return current.select(F.col("high").alias("node"), F.col("low").alias("root"))
-        seen = found
+    return current.select(F.col("high").alias("node"), F.col("low").alias("root"))
