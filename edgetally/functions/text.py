@@ -48,6 +48,19 @@ def file_type(key: Column | str) -> Column:
     return F.when(F.instr(seg, ".") > 0, F.lower(F.substring_index(seg, ".", -1))).otherwise(F.lit(""))
 
 
+def _occurrences(text: Column, part: str) -> Column:
+    return (F.length(text) - F.length(F.replace(text, F.lit(part), F.lit("")))) / len(part)
+
+
+def percent_decoded(path: Column | str) -> Column:
+    """The path percent-decoded once as UTF-8, '+' kept; null if that isn't possible."""
+    c = _col(path)
+    decoded = F.try_url_decode(F.replace(c, F.lit("+"), F.lit("%2B")))
+    # Bytes that are no UTF-8 decode to U+FFFD, which a path may also spell out.
+    spelled = _occurrences(c, "\ufffd") + _occurrences(F.upper(c), "%EF%BF%BD")
+    return F.when(_occurrences(decoded, "\ufffd") <= spelled, decoded)
+
+
 def strip_prefix_once(path: Column | str, prefix: str) -> Column:
     """Remove ``prefix`` once when the path starts with it; '' removes nothing."""
     c = _col(path)

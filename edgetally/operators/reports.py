@@ -7,13 +7,18 @@ group; a report's size is bounded by the inventory, not by the traffic.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from edgetally.operators.ranking import with_position
 from edgetally.operators.usage import usage_order
+from edgetally.sources.missing import read_or_empty
 
 TOTAL_REPORT_ID = "total"
+_DOCUMENT_START = f'{{"id":"{TOTAL_REPORT_ID}","assetAccessCount":{{'
 
 
 def usage_report_flatten(reports: DataFrame) -> DataFrame:
@@ -98,6 +103,35 @@ def totals_document_lines(ranked: DataFrame) -> DataFrame:
         F.concat(comma, entry.substr(F.lit(2), F.length(entry) - 2)).alias("text"),
     )
     ends = ranked.sparkSession.createDataFrame(
-        [(0, f'{{"id":"{TOTAL_REPORT_ID}","assetAccessCount":{{'), (2**62, "}}")], "position bigint, text string"
+        [(0, _DOCUMENT_START), (2**62, "}}")], "position bigint, text string"
     )
     return entries.unionByName(ends)
+
+
+def read_totals_document(spark: SparkSession, path: str) -> DataFrame:
+    """``(asset, request_count)`` of a written totals document, one line an entry or all on one line.
+
+    A missing document reads as empty; one that is cut short or holds
+    anything else fails the job.
+    """
+    schema = "asset string, request_count bigint"
+    text = read_or_empty(spark, T.StructType([T.StructField("value", T.StringType())]), lambda: spark.read.text(path))
+    if not text.columns or text.isEmpty():
+        return spark.createDataFrame([], schema)
+    opened, closed = F.col("value").startswith(_DOCUMENT_START), F.col("value").endswith("}}")
+    ends = text.agg(F.count_if(opened).alias("opened"), F.count_if(closed).alias("closed")).first()
+    if (ends.opened, ends.closed) != (1, 1):
+        raise ValueError(f"not a whole totals document: {path}")
+    inner = F.when(opened, F.substr("value", F.lit(len(_DOCUMENT_START) + 1))).otherwise(F.col("value"))
+    inner = F.when(closed, F.substr(inner, F.lit(1), F.length(inner) - 2)).otherwise(inner)
+    entries = F.from_json(
+        F.concat(F.lit("{"), F.regexp_replace(inner, "^,", ""), F.lit("}")), "map<string,bigint>", {"mode": "FAILFAST"}
+    )
+    return text.select(F.explode(entries).alias("asset", "request_count"))
+
+
+def added_totals(*totals: DataFrame) -> DataFrame:
+    """Usage totals added up per asset; a null count counts as 0."""
+    rows = reduce(DataFrame.unionByName, (t.select("asset", "request_count") for t in totals))
+    count = F.coalesce(F.sum("request_count"), F.lit(0)).cast("bigint")
+    return rows.groupBy("asset").agg(count.alias("request_count"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from edgetally.config import DEFAULT_LOG_SCOPE
 from edgetally.functions.dates import month_start, utc_day
-from edgetally.functions.text import file_type, strip_prefix_once
+from edgetally.functions.text import file_type, last_segment, percent_decoded, strip_prefix_once
 from edgetally.operators.ranking import top_rows, with_position
 from edgetally.operators.requests import successful, with_referrer_host, with_served_path
 
@@ -299,3 +299,42 @@ def asset_size_outliers(inventory: DataFrame, totals: DataFrame, factor: float =
             F.coalesce(F.col("request_count"), F.lit(0)).cast("bigint").alias("request_count"),
         )
     )
+
+
+def asset_removal_plan(
+    merged: DataFrame, inventory: DataFrame, references: DataFrame, log_scope: str = DEFAULT_LOG_SCOPE
+) -> DataFrame:
+    """Whether each stored asset can be deleted: nothing requests it and no template loads it.
+
+    A request uses an asset under any form of its path: as logged, without
+    its query string, or percent-decoded, with or without the scope prefix on
+    either side. Requests are counted per logged path before they are matched.
+    """
+    paths = successful(merged).groupBy(F.col("asset").alias("path")).agg(
+        F.count(F.lit(1)).alias("requests"), F.max("ts").alias("latest")
+    )
+    plain = F.substring_index("path", "?", 1)
+    forms = F.array_compact(F.array("path", plain, percent_decoded(plain)))
+    served = paths.select("*", F.explode(F.array_distinct(F.transform(forms, lambda f: strip_prefix_once(f, log_scope)))).alias("form"))
+    assets = inventory.filter(~F.col("asset_key").endswith("/")).select(F.col("asset_key").alias("asset"), "size_bytes")
+    names = assets.select(
+        "asset", F.explode(F.array_distinct(F.array("asset", strip_prefix_once("asset", log_scope)))).alias("form")
+    )
+    usage = (
+        served.join(names, "form")
+        .dropDuplicates(["asset", "path"])
+        .groupBy("asset")
+        .agg(F.sum("requests").alias("request_count"), F.max("latest").alias("last_served"))
+    )
+    loaded = references.groupBy("name").agg(F.count(F.lit(1)).alias("reference_count"))
+    counts = {c: F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in ("request_count", "reference_count")}
+    return (
+        assets.withColumn("name", last_segment("asset"))
+        .join(usage, "asset", "left")
+        .join(loaded, "name", "left")
+        .withColumns(counts)
+        .select(
+            "asset", "size_bytes", "request_count", "last_served", "reference_count",
+            ((F.col("request_count") == 0) & (F.col("reference_count") == 0)).alias("removable"),
+        )
+    )

@@ -18,7 +18,13 @@ from edgetally.functions.dates import utc_month_start
 from edgetally.operators import failures as fl
 from edgetally.operators import requests as rq
 from edgetally.operators import usage as us
-from edgetally.operators.reports import totals_document_lines
+from edgetally.operators.reports import (
+    TOTAL_REPORT_ID,
+    added_totals,
+    earlier_total,
+    read_totals_document,
+    totals_document_lines,
+)
 from edgetally.schemas import FAILURE_REPORT_SCHEMA
 from edgetally.sinks.documents import write_text_document
 from edgetally.sinks.history_table import append_history, read_history
@@ -103,3 +109,33 @@ def accumulate_failure_reports(
         path = f"{root}/report/run={n}"
         fl.merge_failure_counts(counts, earlier).write.mode("errorifexists").parquet(path)
     return spark.read.schema(FAILURE_REPORT_SCHEMA).parquet(path)
+
+
+def accumulate_usage_totals(
+    spark: SparkSession,
+    lines: DataFrame,
+    keys: DataFrame,
+    reports: DataFrame,
+    root: str,
+    log_scope: str,
+) -> DataFrame:
+    """Carry usage totals from one monthly run to the next without keeping requests.
+
+    Each run reads the totals document that the last one wrote, adds the
+    successes of its own batch and writes the next document. The first
+    document is the earlier ``total`` report, if there is one.
+    """
+    path = f"{root}/totals/run=0"
+
+    def write(totals: DataFrame) -> None:
+        write_text_document(totals_document_lines(us.ranked_usage_totals(totals)), [F.col("position")], path)
+
+    first = reports.filter(F.col("report_id") == TOTAL_REPORT_ID)
+    if not first.isEmpty():
+        write(added_totals(earlier_total(first).filter("asset is not null")))
+    for n, month in enumerate(arrival_months(lines), start=1):
+        earlier = read_totals_document(spark, path)
+        path = f"{root}/totals/run={n}"
+        write(added_totals(earlier, us.usage_totals(batch_requests(lines, month, log_scope), keys, log_scope)))
+    unused = keys.select("asset", F.lit(0).cast("bigint").alias("request_count"))
+    return us.ranked_usage_totals(added_totals(read_totals_document(spark, path), unused))

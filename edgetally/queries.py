@@ -21,7 +21,12 @@ from edgetally.operators import reports as rp
 from edgetally.operators import requests as rq
 from edgetally.operators import scripts as sc
 from edgetally.operators import usage as us
-from edgetally.plans.incremental import accumulate_failure_reports, monthly_usage_runs, seed_history
+from edgetally.plans.incremental import (
+    accumulate_failure_reports,
+    accumulate_usage_totals,
+    monthly_usage_runs,
+    seed_history,
+)
 from edgetally.plans.inputs import JobInputs
 from edgetally.plans.script_audit import audit_script_references
 from edgetally.plans.usage_run import UsageRunOutputs, run_usage_job
@@ -390,6 +395,13 @@ def monthly_incremental_runs(spark: SparkSession, folder: str) -> DataFrame:
     return monthly_usage_runs(spark, inputs.lines(), inputs.inventory(), inputs.history(), root, settings)
 
 
+def usage_total_accumulation(spark: SparkSession, folder: str) -> DataFrame:
+    """Cumulative usage totals carried from month to month in totals documents."""
+    inputs = JobInputs(spark, folder)
+    root = new_run_dir(spark, "usage-totals")
+    return accumulate_usage_totals(spark, inputs.lines(), inputs.keys(), inputs.usage_reports(), root, inputs.log_scope)
+
+
 def failure_report_accumulation(spark: SparkSession, folder: str) -> DataFrame:
     """A failure report carried across monthly runs, each adding its month."""
     inputs = JobInputs(spark, folder)
@@ -463,6 +475,12 @@ def referenced_script_usage(spark: SparkSession, folder: str) -> DataFrame:
     return sc.referenced_script_usage(_references(inputs), _totals(inputs))
 
 
+def asset_removal_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored asset: its requests, the templates' references to it and whether it can go."""
+    inputs = JobInputs(spark, folder)
+    return us.asset_removal_plan(inputs.merged(), inputs.inventory(), _references(inputs), inputs.log_scope)
+
+
 def unreferenced_served_scripts(spark: SparkSession, folder: str) -> DataFrame:
     """Served .js keys whose file name no selected template loads."""
     inputs = JobInputs(spark, folder)
