@@ -8,7 +8,8 @@ Distribution rule: two histograms of a text, one over classes of characters
 and one over common words of several languages, are compared with the same
 histograms of whole languages by Jensen-Shannon distance (0 to 1). A text is
 rejected when it is far from every language in either histogram. Short texts
-have unsteady histograms, so texts under a minimum length are not judged.
+have unsteady histograms, so texts under a minimum length are not judged, and
+the distance allowed in common words shrinks with the root of the length.
 
 The language references are the summed histograms of all documents with a
 ``lang`` label. Defined cases: a null text has no words; a table without
@@ -43,7 +44,10 @@ _PLACE_BITS = 26
 
 MIN_WORDS, MAX_REPEATED_PERCENT = 50, 50
 JUDGED_WORDS = 100
-MAX_CLASS_DISTANCE, MAX_WORD_DISTANCE = 0.28, 0.45
+# Set between labelled good and bad texts: the good ones reach 0.23 in character
+# classes, and in common words they stay below 0.17 + 1.16 / sqrt(words).
+MAX_CLASS_DISTANCE = 0.28
+WORD_DISTANCE, WORD_DISTANCE_SPREAD = 0.17, 1.16
 
 
 def _without(text: Column, characters: str) -> Column:
@@ -200,7 +204,8 @@ def score_quality(docs: DataFrame) -> DataFrame:
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     )
-    far = (F.col("class_distance") > MAX_CLASS_DISTANCE) | (F.col("word_distance") > MAX_WORD_DISTANCE)
+    most = WORD_DISTANCE + WORD_DISTANCE_SPREAD / F.sqrt("n_words")
+    far = (F.col("class_distance") > MAX_CLASS_DISTANCE) | (F.col("word_distance") > most)
     judged = F.col("n_words") >= JUDGED_WORDS
     return features.select(
         "doc_id",
