@@ -8,7 +8,8 @@ Confirmed kinds are reported only after decoding: ``jwt`` (a signed token
 whose first part decodes to a JSON header naming an algorithm), ``der_key``
 (base64 or hexadecimal text that decodes to an ASN.1 key whose nested lengths
 fill their parents exactly) and ``ssh_key`` (an OpenSSH key whose
-length-prefixed fields fill it).
+length-prefixed fields fill it). Keys may be wrapped into lines; where one ends
+is told by its own lengths, so text right behind it does no harm.
 
 Offsets count code points, the end is exclusive. A null text is empty and has
 no secrets. Spans of different kinds may overlap.
@@ -17,7 +18,6 @@ no secrets. Spans of different kinds may overlap.
 from __future__ import annotations
 
 import base64
-import binascii
 import json
 import re
 from collections.abc import Iterator
@@ -38,9 +38,13 @@ _ASSIGN_HINTS = ("passw", "secret", "token", "api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 _TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-# Base64 that may be wrapped into lines, and hexadecimal of either case. The
-# first characters are those of a DER sequence or of the OpenSSH key magic.
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/])(?:M[A-P]|b3BlbnNz|AAAA)[A-Za-z0-9+/]{14,}(?:\r?\n[A-Za-z0-9+/]{8,})*={0,2}")
+# Starts of base64 keys, and hexadecimal of either case. The first characters
+# are those of a DER sequence or of the OpenSSH key magic.
+_BASE64 = re.compile(r"(?<![A-Za-z0-9+/])(?:M[A-P]|b3BlbnNz|AAAA)[A-Za-z0-9+/]{14,}")
+_LINE = re.compile(r"[A-Za-z0-9+/]+")
+_LINES = re.compile(r"[A-Za-z0-9+/]+(?:\r?\n[A-Za-z0-9+/]+)*")
+_PADDING = re.compile("={0,2}")
+_SSH_MAGIC = b"openssh-key-v1\0"
 _HEX_DER = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{38,}")
 
 
@@ -63,6 +67,16 @@ def _der_items(data: bytes, start: int, end: int) -> list[tuple[int, int, int]]
     return items
 
 
+def der_size(data: bytes) -> int | None:
+    """Bytes of the DER sequence that starts here, by its header, or None."""
+    if len(data) < 6 or data[0] != 0x30:
+        return None
+    if data[1] < 0x80:
+        return 2 + data[1]
+    width = data[1] & 0x7F
+    return 2 + width + int.from_bytes(data[2 : 2 + width], "big") if 1 <= width <= 4 else None
+
+
 def is_der_key(data: bytes) -> bool:
     """Whether the bytes are one ASN.1 sequence laid out like a private or public key.
 
@@ -88,29 +102,33 @@ def is_der_key(data: bytes) -> bool:
     return tags[1] in (0x30, 0x04) and len(tags) >= 3 or tags[1] == 0x04 or len(tags) >= 6 and set(tags[1:6]) == {0x02}
 
 
-def is_ssh_key(data: bytes) -> bool:
-    """Whether length-prefixed fields fill an OpenSSH private or public key."""
-    magic = b"openssh-key-v1\0"
-    if data.startswith(magic):
-        at, fields = len(magic), 3
-    else:
-        at, fields = 0, 1
-    names = []
-    for _ in range(fields):
-        size = int.from_bytes(data[at : at + 4], "big")
-        if at + 4 + size > len(data) or len(data) < at + 4:
-            return False
-        names.append(data[at + 4 : at + 4 + size])
-        at += 4 + size
-    if fields == 3:
-        return at + 4 <= len(data) and int.from_bytes(data[at : at + 4], "big") >= 1
-    if not re.match(rb"(ssh-|ecdsa-sha2-|sk-)[a-z0-9@.-]+$", names[0]):
-        return False
-    while at < len(data):
-        if at + 4 > len(data):
-            return False
-        at += 4 + int.from_bytes(data[at : at + 4], "big")
-    return at == len(data)
+def ssh_key_sizes(data: bytes) -> list[int]:
+    """Sizes at which an OpenSSH key that starts here may end, the likeliest first.
+
+    A private key tells its size; one that is cut off takes all the data. A
+    public key may end behind any of its length-prefixed fields.
+    """
+
+    def field_ends(at: int, most: int) -> list[int]:
+        ends = []
+        while len(ends) < most and at + 4 <= len(data):
+            at += 4 + int.from_bytes(data[at : at + 4], "big")
+            if at > len(data):
+                break
+            ends.append(at)
+        return ends
+
+    if data.startswith(_SSH_MAGIC):
+        head = field_ends(len(_SSH_MAGIC), 3)
+        if len(head) < 3 or head[2] + 4 > len(data):
+            return []
+        keys = int.from_bytes(data[head[2] : head[2] + 4], "big")
+        fields = field_ends(head[2] + 4, keys + 1)
+        return [] if not keys else [fields[-1] if len(fields) == keys + 1 else len(data)]
+    ends = field_ends(0, len(data))
+    if not ends or not re.match(rb"(ssh-|ecdsa-sha2-|sk-)[a-z0-9@.-]+$", data[4 : ends[0]]):
+        return []
+    return ends[1:] + ends[:1]
 
 
 def is_token_header(part: str) -> bool:
@@ -122,12 +140,53 @@ def is_token_header(part: str) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str)
 
 
-def _decoded(candidate: str) -> bytes:
-    text = re.sub(r"[\r\n=]", "", candidate)
-    try:
-        return base64.b64decode(text + "=" * (-len(text) % 4))
-    except binascii.Error:
-        return b""
+def _decoded(text: str) -> bytes:
+    text = re.sub(r"[\r\n]", "", text)
+    text = text[: len(text) - (len(text) % 4 == 1)]
+    return base64.b64decode(text + "=" * (-len(text) % 4))
+
+
+def _characters(size: int) -> int:
+    """Base64 characters, without padding, of so many bytes."""
+    return -(-4 * size // 3)
+
+
+def _place_behind(text: str, start: int, end: int, characters: int) -> int | None:
+    """Where so many base64 characters from ``start`` on end, line breaks not counted."""
+    for line in _LINE.finditer(text, start, end):
+        if characters <= len(line[0]):
+            return line.start() + characters
+        characters -= len(line[0])
+    return None
+
+
+def _base64_keys(text: str) -> Iterator[tuple[int, int, str]]:
+    """``(start, end, kind)`` of the base64 keys, without overlaps."""
+    lines_end = key_end = 0
+    for m in _BASE64.finditer(text):
+        start, end, kind = m.start(), None, "ssh_key"
+        if start < key_end:
+            continue
+        if start >= lines_end:
+            lines_end = _LINES.match(text, start).end()
+        head = _decoded(m[0][:16])
+        if size := der_size(head):
+            kind = "der_key"
+            if _characters(size) <= lines_end - start:
+                end = _place_behind(text, start, lines_end, _characters(size))
+            if end and not is_der_key(_decoded(text[start:end])[:size]):
+                end = None
+        elif head.startswith(_SSH_MAGIC[:12]) or head[4:].startswith((b"ssh-", b"ecdsa-", b"sk-")):
+            data = _decoded(text[start:lines_end])
+            for size in ssh_key_sizes(data):
+                end = lines_end if size == len(data) else _place_behind(text, start, lines_end, _characters(size))
+                # Only a private key's size is sure; a public key ends with its line.
+                if data.startswith(_SSH_MAGIC) or end == lines_end or text[end] in "\r\n=":
+                    break
+                end = None
+        if end:
+            key_end = _PADDING.match(text, end).end()
+            yield start, key_end, kind
 
 
 def find_secrets(text: str | None) -> list[tuple[int, int, str]]:
@@ -142,15 +201,11 @@ def find_secrets(text: str | None) -> list[tuple[int, int, str]]:
     spans += [(*m.span(), "hex") for m in _HEX.finditer(text)]
     if "eyJ" in text:
         spans += [(*m.span(), "jwt") for m in _TOKEN.finditer(text) if is_token_header(m[0].split(".")[0])]
-    for m in _BASE64.finditer(text):
-        data = _decoded(m[0])
-        if is_der_key(data):
-            spans.append((*m.span(), "der_key"))
-        elif is_ssh_key(data):
-            spans.append((*m.span(), "ssh_key"))
+    spans += _base64_keys(text)
     for m in _HEX_DER.finditer(text):
-        if len(m[0]) % 2 == 0 and is_der_key(bytes.fromhex(m[0])):
-            spans.append((*m.span(), "der_key"))
+        size = der_size(bytes.fromhex(m[0][:12]))
+        if size and 2 * size <= len(m[0]) and is_der_key(bytes.fromhex(m[0][: 2 * size])):
+            spans.append((m.start(), m.start() + 2 * size, "der_key"))
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 
