@@ -1,10 +1,11 @@
 """License notices in texts, in built-in Spark functions only.
 
 Two ways lead to a label. Phrases count wherever their words stand one after
-another. Templates of notices are matched as sets: a block of text (a line or
-sentence) bears a template's label when it holds at least 90 % of the
-template's distinct words, whatever their order; of several such templates,
-the one it holds most of gives the label.
+another. Templates of notices are matched as sets: a block of text bears a
+template's label when it holds at least 90 % of the template's distinct words,
+whatever their order. Blocks are lines and sentences and, for notices that are
+wrapped or hold abbreviations, the words around each rare word of a template.
+Of several such templates, the one a block holds most of gives the label.
 
 The second is an exact set-similarity join. Words are ordered from globally
 rare to frequent. To reach the threshold, a block must hold one of a
@@ -45,6 +46,8 @@ TEMPLATES = (
     ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
 )
 CONTAINMENT_PERCENT = 90
+# Words on either side of a rare word that may belong to its notice; the longest template has 16.
+REACH = 20
 
 _NOT_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -105,6 +108,19 @@ def _phrase_figures(line: Column) -> Column:
     )
 
 
+def _surroundings(line: Column, rare: list[str]) -> Column:
+    """The words around each rare word in a line of words, whatever breaks lie between."""
+
+    def around(words: Column) -> Column:
+        places = F.filter(F.transform(words, lambda w, i: F.when(w.isin(rare), i)), lambda i: i.isNotNull())
+        return F.transform(
+            places,
+            lambda i: F.array_join(F.slice(words, F.greatest(i - REACH, F.lit(0)) + 1, F.least(i, F.lit(REACH)) + REACH + 1), " "),
+        )
+
+    return F.flatten(F.transform(F.array(F.split(F.btrim(ascii_lower(line)), " ")), around))
+
+
 def _matched_blocks(rows: DataFrame, index: list[tuple]) -> DataFrame:
     """Per row number: the templates' labels that its blocks bear, and the best containment."""
     spark = rows.sparkSession
@@ -137,7 +153,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     index = _prefix_index(word_ranks(docs, set().union(*(_template_words(t) for _, t in TEMPLATES))))
-    rare = "|".join(sorted({row[0] for row in index}))
+    rare_words = sorted({row[0] for row in index})
+    rare = "|".join(rare_words)
     line = F.col("line")
     lined = docs.select("doc_id", "text", _words_line(F.col("text")).alias("line"))
     has_phrase = line.rlike(f"(?i) (?:{'|'.join(PHRASES)}) ")
@@ -151,7 +168,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
             "doc_id",
             F.when(line == "  ", 0).otherwise(_spaces(line) - 1).cast("long").alias("n_words"),
             F.when(has_phrase, _phrase_figures(ascii_lower(line))).alias("phrases"),
-            F.when(has_rare, blocks).alias("blocks"),
+            F.when(has_rare, F.array_distinct(F.concat(blocks, _surroundings(line, rare_words)))).alias("blocks"),
         ),
         "license-blocks",
     )
