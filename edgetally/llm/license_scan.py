@@ -5,7 +5,8 @@ another. Templates of notices are matched as sets: a block of text bears a
 template's label when it holds at least 90 % of the template's distinct words,
 whatever their order. Blocks are lines and sentences and, for notices that are
 wrapped or hold abbreviations, the words around each rare word of a template.
-Of several such templates, the one a block holds most of gives the label.
+A block may bear several labels; a template gives none where another one
+explains the same words better, as the Lesser GPL does with those of the GPL.
 
 The second is an exact set-similarity join. Words are ordered from globally
 rare to frequent. To reach the threshold, a block must hold one of a
@@ -121,6 +122,21 @@ def _surroundings(line: Column, rare: list[str]) -> Column:
     return F.flatten(F.transform(F.array(F.split(F.btrim(ascii_lower(line)), " ")), around))
 
 
+def _unexplained(matches: Column) -> Column:
+    """The matches of a block without those whose words another match explains better.
+
+    A notice that also stands on its own has its words more often than the
+    other one has its own.
+    """
+
+    def better(a: Column, b: Column) -> Column:
+        more = F.size(b["shared"]) > F.size(a["shared"])
+        closer = (F.size(b["shared"]) == F.size(a["shared"])) & (b["share"] > a["share"])
+        return (F.size(F.array_except(a["shared"], b["shared"])) == 0) & (a["times"] <= b["times"]) & (more | closer)
+
+    return F.filter(matches, lambda a: ~F.exists(matches, lambda b: better(a, b)))
+
+
 def _matched_blocks(rows: DataFrame, index: list[tuple]) -> DataFrame:
     """Per row number: the templates' labels that its blocks bear, and the best containment."""
     spark = rows.sparkSession
@@ -128,20 +144,26 @@ def _matched_blocks(rows: DataFrame, index: list[tuple]) -> DataFrame:
     prefixes = F.broadcast(
         spark.createDataFrame(index, "word string, place int, label string, needed int, template array<string>")
     )
-    blocks = rows.select("row", F.posexplode("blocks").alias("place_in_text", "block")).select(
-        "row", "place_in_text", F.array_distinct(F.split(F.btrim(_words_line(ascii_lower(F.col("block")))), " ")).alias("words")
+    rare = F.array(*map(F.lit, sorted({row[0] for row in index})))
+    blocks = (
+        rows.select("row", F.posexplode("blocks").alias("place_in_text", "block"))
+        .select("row", "place_in_text", F.split(F.btrim(_words_line(ascii_lower(F.col("block")))), " ").alias("all"))
+        .withColumn("words", F.array_distinct("all"))
     )
-    shared = F.size(F.array_intersect("words", "template"))
     left = F.size("template") - F.col("place")
+    times = F.array_min(F.transform("shared", lambda w: F.size(F.filter("all", lambda x: x == w))))
+    match = F.struct((F.size("shared") / F.size("template")).alias("share"), "label", "shared", times.alias("times"))
     return (
-        blocks.select("row", "place_in_text", "words", F.explode("words").alias("word"))
+        blocks.select("*", F.explode(F.array_intersect("words", rare)).alias("word"))
         .join(prefixes, "word")
         .filter((F.size("words") >= F.col("needed")) & (left >= F.col("needed")))
-        .filter(shared >= F.col("needed"))
+        .withColumn("shared", F.array_intersect("words", "template"))
+        .filter(F.size("shared") >= F.col("needed"))
         .groupBy("row", "place_in_text")
-        .agg(F.max(F.struct((shared / F.size("template")).alias("share"), "label")).alias("nearest"))
+        .agg(F.collect_set(match).alias("matches"))
+        .select("row", F.explode(_unexplained(F.col("matches"))).alias("match"))
         .groupBy("row")
-        .agg(F.collect_set("nearest.label").alias("found"), F.max("nearest.share").alias("best"))
+        .agg(F.collect_set("match.label").alias("found"), F.max("match.share").alias("best"))
     )
 
 
