@@ -20,7 +20,8 @@ shingles is at least 0.75; linked documents form components.
    pairs.
 
 A pair at similarity 0.75 shares no band with a probability of 5 in a
-million, less for more similar pairs.
+million, and its sketches rule it out with one of 0.5 in a million; both are
+less for more similar pairs.
 
 Defined cases: a text that is null, empty or only white space has an empty
 set and is linked with nothing; repeated rows share a class; rows of one id
@@ -46,8 +47,9 @@ SAMPLES, BAND_ROWS, SKETCH_BITS = 128, 4, 256
 BANDS = SAMPLES // BAND_ROWS
 SIMILARITY_PERCENT = 75
 # Sketches estimate a similarity with a standard error of about 0.05 here;
-# candidates more than 0.2 below the threshold are dropped unconfirmed.
-ESTIMATE_MARGIN = 0.2
+# candidates more than 0.3 below the threshold are dropped unconfirmed. That
+# loses a tenth as many pairs at the threshold as the bands do.
+ESTIMATE_MARGIN = 0.3
 # Members that every class of an open bucket is tried with before all others.
 HUBS = 8
 
