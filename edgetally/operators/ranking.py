@@ -21,11 +21,12 @@ from edgetally.runtime import checkpointed
 _ROW_BITS = 33  # monotonically_increasing_id keeps the partition above bit 33
 
 
-def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+def with_position(df: DataFrame, order: list[Column], name: str = "position", dtype: str = "int") -> DataFrame:
     """Add ``name``: the 1-based place of each row in ``order``.
 
     ``order`` must be a total order (break ties on a unique column) so that
-    positions are reproducible.
+    positions are reproducible. Tables of over two billion rows need the
+    ``dtype`` "long".
     """
     cols = df.columns
     ordered = (
@@ -42,7 +43,7 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     # One row per partition: a bounded table, broadcast to every task.
     return (
         ordered.join(F.broadcast(offsets), "_part")
-        .select(*cols, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_index") + 1).cast("int").alias(name))
+        .select(*cols, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_index") + 1).cast(dtype).alias(name))
     )
 
 
