@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgetally.llm.exact_duplicates import mark_exact_duplicates
+from edgetally.llm.filter_audit import audit_filter_orders, failed_filters
 from edgetally.llm.language_id import fit_on_documents, held_out, predict_languages
 from edgetally.llm.license_scan import scan_licenses
 from edgetally.llm.near_duplicates import mark_near_duplicates
 from edgetally.llm.packing import pack_documents
+from edgetally.llm.personal_data import find_personal_data
 from edgetally.llm.piece_tokenizer import encode_documents
 from edgetally.llm.quality import score_quality
+from edgetally.llm.resampling import resample
 from edgetally.llm.secret_scan import scan_secrets
 from edgetally.llm.toxicity import fit_severity, predict_severity
 from edgetally.llm.warc import archive_round_trip
@@ -77,3 +80,19 @@ def web_archive(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group and survivor of every document's text."""
     return mark_exact_duplicates(read_table(spark, folder, "documents"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five corpus filters remove per language, in every order of application."""
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    return audit_filter_orders(failed_filters(docs, labels))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document."""
+    return find_personal_data(read_table(spark, folder, "documents"))
+
+
+def target_resampling(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn by their likeness to the benchmark's texts."""
+    return resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
