@@ -28,6 +28,7 @@ from edgetally.operators.reports import (
 from edgetally.schemas import FAILURE_REPORT_SCHEMA
 from edgetally.sinks.documents import write_text_document
 from edgetally.sinks.history_table import append_history, read_history
+from edgetally.sinks.stored_history import StoredHistory
 from edgetally.sources.inventory import inventory_keys
 
 BATCH = "batch_month"
@@ -62,6 +63,13 @@ def seed_history(spark: SparkSession, history: DataFrame, table: str) -> DataFra
     return append_history(spark, history, table)
 
 
+def store_history_by_month(stored: StoredHistory, lines: DataFrame, history: DataFrame, log_scope: str) -> None:
+    """Store saved requests, then append those of each arrival month, one run a month."""
+    stored.append(history)
+    for month in arrival_months(lines):
+        stored.append(batch_requests(lines, month, log_scope))
+
+
 def monthly_usage_runs(
     spark: SparkSession,
     lines: DataFrame,

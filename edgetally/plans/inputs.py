@@ -1,10 +1,9 @@
 """The job's inputs as named Parquet tables in one folder, and the frames built on them.
 
 Each accessor returns a fresh lazy plan; nothing is computed until an action.
-With ``history_table`` (a history written by a usage run, an append or the
-streaming ingest), the merged requests are read from it instead of being
-parsed and deduplicated from the raw logs again, so reports over a large
-store parse each log line once.
+With ``history_table`` (a history written by a usage run or an append), the
+merged requests are read from it instead of being parsed and deduplicated from
+the raw logs again, so reports over a large store parse each log line once.
 """
 
 from __future__ import annotations

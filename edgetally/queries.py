@@ -26,6 +26,7 @@ from edgetally.plans.incremental import (
     accumulate_usage_totals,
     monthly_usage_runs,
     seed_history,
+    store_history_by_month,
 )
 from edgetally.plans.inputs import JobInputs
 from edgetally.plans.script_audit import audit_script_references
@@ -34,6 +35,7 @@ from edgetally.runtime import new_run_dir
 from edgetally.schemas import REQUEST_COLUMNS
 from edgetally.sinks.documents import request_documents, write_json_arrays, write_json_lines, write_text_document
 from edgetally.sinks.history_table import append_history
+from edgetally.sinks.stored_history import COUNT_SCHEMA, DAY, StoredHistory
 from edgetally.sinks.quarantine import read_rejected, set_aside_history, write_split_lines
 from edgetally.sources.history import read_history_json, read_history_table
 from edgetally.sources.inventory import inventory_keys
@@ -45,6 +47,7 @@ SINGLE_DAY = date(2025, 7, 15)
 TOP_K = 20
 LATE_FILE_SECONDS = 86400
 SCOPED_INVENTORY_SCOPE = "js/"
+KEEP_REQUESTS_FROM = date(2025, 7, 1)
 
 
 # Logs to requests -----------------------------------------------------------
@@ -387,6 +390,23 @@ def history_incremental_append(spark: SparkSession, folder: str) -> DataFrame:
     return append_history(spark, inputs.new_requests(), table)
 
 
+def history_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the history month by month, compact it and return all its requests."""
+    inputs = JobInputs(spark, folder)
+    stored = StoredHistory(spark, f"{new_run_dir(spark, 'history-compaction')}/history")
+    store_history_by_month(stored, inputs.lines(), inputs.history(), inputs.log_scope)
+    stored.compact()
+    return stored.requests().select(*REQUEST_COLUMNS, DAY)
+
+
+def history_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the requests before July 2025 by daily counts; return the counts."""
+    stored = StoredHistory(spark, f"{new_run_dir(spark, 'history-retention')}/history")
+    stored.append(JobInputs(spark, folder).merged())
+    stored.archive_before(KEEP_REQUESTS_FROM)
+    return stored.archived_counts().select(*COUNT_SCHEMA.names)
+
+
 def monthly_incremental_runs(spark: SparkSession, folder: str) -> DataFrame:
     """The usage job run once per arrival month over a growing history."""
     inputs = JobInputs(spark, folder)

@@ -22,9 +22,12 @@ def available() -> list[str]:
     )
 
 
-def reference_sql(name: str) -> str:
-    """The full statement for ``name``: shared steps, then the report's SELECT."""
-    pkg = resources.files(__package__)
-    base = (pkg / _BASE).read_text(encoding="utf-8")
-    body = (pkg / f"{name}.sql").read_text(encoding="utf-8")
+def with_shared_steps(body: str) -> str:
+    """A full statement: the shared steps, then ``body``."""
+    base = (resources.files(__package__) / _BASE).read_text(encoding="utf-8")
     return f"{base}\n{body}"
+
+
+def reference_sql(name: str) -> str:
+    """The full statement for the report ``name``."""
+    return with_shared_steps((resources.files(__package__) / f"{name}.sql").read_text(encoding="utf-8"))

@@ -3,115 +3,88 @@
 The stream reads new log files (``log_file``, ``file_modified``, ``line``) and
 hands each micro-batch to :class:`LogIngest`, which
 
-1. quarantines the batch's rejected lines and counts them per reason;
-2. appends to the history table the batch's distinct requests that the
-   history does not hold yet, with no lateness bound: a file arriving days
-   late still adds its requests, a redelivered file adds nothing;
-3. records the batch's contribution to daily usage of known assets and to
-   successes of unknown paths, and writes a new version of the running
-   totals report.
-
-Every write of batch ``b`` is idempotent, so a batch replayed after a failure
-(Structured Streaming replays the last uncommitted batch on restart) leaves
-the same state as one clean run:
-
-* history rows carry the id of the batch that added them. Batch ``b``
-  compares its requests only with rows of *other* batches, so a replay
-  recomputes exactly the same new rows, and appends just those that its
-  earlier attempt had not yet written;
-* every other output of an attempt goes to its own folder
-  (``batch_id=<b>/attempt=<id>``) and counts only once the attempt appends
-  its commit row; readers keep the committed attempt of each batch, so a
-  replay adds a complete new attempt and nothing is ever deleted;
-* the totals of batch ``b`` are the totals of ``b - 1`` plus the batch's own
-  counts, so each version reads one earlier version only.
-
-Comparisons with the history read only the day partitions the batch touches.
-State size is the history itself, kept as Parquet, never executor memory.
+1. sets aside the batch's rejected lines and counts them per reason;
+2. appends to the history the batch's distinct requests that it does not hold
+   yet, with no lateness bound: a file arriving days late still adds its
+   requests, a redelivered file adds nothing;
+3. counts the successes among the new requests per arrival day, request day and
+   served path;
+4. with an inventory, writes the totals report anew.
+
+All outputs of a batch become visible in one step (see ``sinks.stored_tables``),
+and the step notes the batch. Structured Streaming replays the last batch after a
+failure; if it had been committed, the replay finds its requests in the history
+and its lines counted, and changes nothing.
+
+Counts are small changes per batch. Once enough of them have gathered they are
+summed into one snapshot, so a report reads one snapshot and a bounded number of
+changes however many batches there were, and no log file again. The history and
+the rejected lines are compacted from time to time, day by day.
+
+Reports match the counts with the inventory when they are read. State size is the
+history itself, kept as Parquet, never executor memory.
 """
 
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from datetime import date
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from edgetally.config import DEFAULT_LOG_SCOPE
 from edgetally.functions.dates import utc_day
 from edgetally.operators import requests as rq
 from edgetally.operators import usage as us
-from edgetally.operators.reports import total_report, totals_document
-from edgetally.runtime import checkpointed
+from edgetally.operators.reports import totals_document_lines
 from edgetally.schemas import REQUEST_COLUMNS
-from edgetally.sinks.history_table import by_day
-from edgetally.sources.missing import read_or_empty
-
-BATCH = "batch_id"
-ATTEMPT = "attempt"
-DAY = "day"
-SEED_BATCH = -1
-
-_HISTORY_SCHEMA = "request_type string, asset string, ts timestamp, status_code int, batch_id bigint, day date"
-_COMMIT_SCHEMA = "batch_id bigint, attempt string, committed_at timestamp"
-_DAILY_SCHEMA = "day date, asset string, request_count bigint, batch_id bigint, attempt string"
-_UNKNOWN_SCHEMA = "served_path string, request_count bigint, batch_id bigint, attempt string"
-_REJECT_COUNT_SCHEMA = "reason string, line_count bigint, batch_id bigint, attempt string"
-_TOTALS_SCHEMA = "asset string, request_count bigint, batch_id bigint, attempt string"
-
-
-@dataclass(frozen=True)
-class IngestPaths:
-    """Folders of one ingest job's state and outputs."""
-
-    root: str
-
-    @property
-    def history(self) -> str:
-        return f"{self.root}/history"
-
-    @property
-    def commits(self) -> str:
-        return f"{self.root}/commits"
-
-    @property
-    def rejected(self) -> str:
-        return f"{self.root}/rejected-lines"
-
-    @property
-    def reject_counts(self) -> str:
-        return f"{self.root}/reject-counts"
-
-    @property
-    def daily(self) -> str:
-        return f"{self.root}/daily-usage"
-
-    @property
-    def unknown(self) -> str:
-        return f"{self.root}/unknown-paths"
-
-    @property
-    def totals(self) -> str:
-        return f"{self.root}/usage-totals"
-
-    @property
-    def reports(self) -> str:
-        return f"{self.root}/totals-report"
-
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.root}/_checkpoint"
+from edgetally.sinks.documents import write_text_document
+from edgetally.sinks.stored_history import ARRIVED, DAY, StoredHistory
+from edgetally.sinks.stored_tables import TableState
+
+REJECTED, REJECT_COUNTS, USAGE = "rejected-lines", "reject-counts", "usage-changes"
+# Pieces of summed changes that gather before they become one snapshot, and
+# batches between compactions.
+MOST_CHANGES, COMPACT_EVERY = 10, 50
+
+_REJECTED_SCHEMA = T.StructType(
+    [
+        T.StructField("log_file", T.StringType()),
+        T.StructField("line", T.StringType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField(ARRIVED, T.DateType()),
+    ]
+)
+_COUNT = "request_count"
+_SUMMED = {
+    REJECT_COUNTS: T.StructType([T.StructField("reason", T.StringType()), T.StructField("line_count", T.LongType())]),
+    USAGE: T.StructType(
+        [
+            T.StructField(ARRIVED, T.DateType()),
+            T.StructField(DAY, T.DateType()),
+            T.StructField("asset", T.StringType()),
+            T.StructField(_COUNT, T.LongType()),
+        ]
+    ),
+}
+
+
+def _summed(rows: DataFrame, *keys: str) -> DataFrame:
+    """The last column of ``rows`` added up per key."""
+    value = rows.columns[-1]
+    return rows.groupBy(*keys).agg(F.sum(value).cast("bigint").alias(value))
 
 
 class LogIngest:
-    """The per-batch work of the streaming history ingest.
+    """The per-batch work of the streaming history ingest, and the reports on its state.
 
-    ``keys`` (the inventory keys, a static table) enables the usage outputs.
-    ``failures_only`` keeps only failed requests, for a stream that appends
-    failed requests to their own output.
+    ``keys`` (the inventory keys, a static table) enables the reports on known
+    and unknown assets. ``failures_only`` keeps only failed requests, for a
+    stream that appends failed requests to their own output.
     """
 
     def __init__(
@@ -121,129 +94,109 @@ class LogIngest:
         keys: DataFrame | None = None,
         log_scope: str = DEFAULT_LOG_SCOPE,
         failures_only: bool = False,
+        most_changes: int = MOST_CHANGES,
     ) -> None:
         self.spark = spark
-        self.paths = IngestPaths(root)
+        self.root = root.rstrip("/")
         self.keys = keys
         self.log_scope = log_scope
         self.failures_only = failures_only
+        self.most_changes = most_changes
+        self.stored = StoredHistory(spark, root)
+        self.tables = self.stored.tables
 
-    # Reading state -------------------------------------------------------------
-
-    def _read(self, path: str, schema: str) -> DataFrame:
-        struct = self.spark.createDataFrame([], schema).schema
-        return read_or_empty(self.spark, struct, lambda: self.spark.read.schema(struct).parquet(path))
-
-    def _committed(self, path: str, schema: str) -> DataFrame:
-        """Rows of the committed attempt of each batch.
-
-        The commit log holds one row per finished attempt; the join strategy
-        is left to Spark, since the log grows with the number of batches.
-        """
-        commits = self._read(self.paths.commits, _COMMIT_SCHEMA)
-        latest = commits.groupBy(BATCH).agg(F.max_by(ATTEMPT, "committed_at").alias(ATTEMPT))
-        return self._read(path, schema).join(latest, [BATCH, ATTEMPT], "left_semi")
+    # Reports -------------------------------------------------------------------
 
     def history(self) -> DataFrame:
         """Every request added so far, each once."""
-        return self._read(self.paths.history, _HISTORY_SCHEMA).select(*REQUEST_COLUMNS)
+        return self.stored.requests().select(*REQUEST_COLUMNS)
 
     def failed_requests(self) -> DataFrame:
         return rq.failed(self.history())
 
-    def daily_usage(self) -> DataFrame:
-        """Known successes per UTC day and asset, summed over all batches."""
-        deltas = self._committed(self.paths.daily, _DAILY_SCHEMA)
-        return deltas.groupBy(DAY, "asset").agg(F.sum("request_count").cast("bigint").alias("request_count"))
+    def _changes(self, table: str, state: TableState | None = None) -> DataFrame:
+        """The last snapshot of a summed table and the changes after it."""
+        return self.tables.read(table, _SUMMED[table], (state or self.tables.state()).pieces(table))
+
+    def _usage(self, as_of: date | None = None) -> DataFrame:
+        """Successes counted from files that had arrived by the end of a UTC day."""
+        usage = self._changes(USAGE)
+        return usage if as_of is None else usage.filter(F.col(ARRIVED).isNull() | (F.col(ARRIVED) <= F.lit(as_of)))
 
-    def unknown_paths(self) -> DataFrame:
+    def daily_usage(self, as_of: date | None = None) -> DataFrame:
+        """Known successes per UTC day and asset."""
+        return us.of_listed_assets(_summed(self._usage(as_of), DAY, "asset"), self.keys).select(DAY, "asset", _COUNT)
+
+    def unknown_paths(self, as_of: date | None = None) -> DataFrame:
         """Successes per served path missing from the inventory."""
-        deltas = self._committed(self.paths.unknown, _UNKNOWN_SCHEMA)
-        return deltas.groupBy("served_path").agg(F.sum("request_count").cast("bigint").alias("request_count"))
+        counts = _summed(self._usage(as_of), "asset")
+        return counts.join(self.keys.select("asset"), "asset", "left_anti").withColumnRenamed("asset", "served_path")
 
     def reject_counts(self) -> DataFrame:
         """Rejected lines per reason over every delivery."""
-        deltas = self._committed(self.paths.reject_counts, _REJECT_COUNT_SCHEMA)
-        return deltas.groupBy("reason").agg(F.sum("line_count").cast("bigint").alias("line_count"))
-
-    def usage_totals(self, batch_id: int | None = None) -> DataFrame:
-        """The running totals per inventory key as of ``batch_id`` (default: latest)."""
-        versions = self._committed(self.paths.totals, _TOTALS_SCHEMA)
-        if batch_id is None:
-            batch_id = versions.agg(F.max(BATCH)).scalar()
-        return versions.filter(F.col(BATCH) == batch_id).select("asset", "request_count")
+        return _summed(self._changes(REJECT_COUNTS), "reason")
 
-    # Writing state -------------------------------------------------------------
+    def usage_totals(self, as_of: date | None = None) -> DataFrame:
+        """Successes per inventory key, zeros included, now or as of an earlier arrival day."""
+        counts = _summed(self._usage(as_of), "asset")
+        count = F.coalesce(F.col(_COUNT), F.lit(0)).cast("bigint").alias(_COUNT)
+        return self.keys.select("asset").join(counts, "asset", "left").select("asset", count)
 
-    def _fresh_rows(self, requests: DataFrame, batch_id: int) -> tuple[DataFrame, list]:
-        """Distinct requests of the batch that no other batch has added, and the batch's days.
+    def usage_by_arrival(self) -> DataFrame:
+        """Per arrival day and known asset with new successes: these, and all until that day's end.
 
-        Checkpointed, so the rows stay fixed while the history is appended.
-        The days are bounded by the calendar, not by the traffic.
+        A request belongs to the day on which the first file that holds it
+        arrived. Requests of the saved history count in the totals only.
         """
-        batch = requests.select(*REQUEST_COLUMNS).distinct().withColumn(DAY, utc_day("ts"))
-        days = [r[DAY] for r in batch.select(DAY).distinct().collect()]
-        stored = self._read(self.paths.history, _HISTORY_SCHEMA).filter(F.col(DAY).isin(days))
-        others = stored.filter(F.col(BATCH) != batch_id).select(*REQUEST_COLUMNS, DAY)
-        return checkpointed(batch.subtract(others)), days
-
-    def _append_history(self, fresh: DataFrame, days: list, batch_id: int) -> None:
-        """Append the fresh rows this batch's earlier attempts did not write yet."""
-        mine = (
-            self._read(self.paths.history, _HISTORY_SCHEMA)
-            .filter(F.col(DAY).isin(days) & (F.col(BATCH) == batch_id))
-            .select(*REQUEST_COLUMNS, DAY)
-        )
-        missing = fresh.subtract(mine).withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-        by_day(missing).write.mode("append").partitionBy(DAY).parquet(self.paths.history)
-
-    def _write(self, df: DataFrame, path: str, batch_id: int, attempt: str) -> None:
-        """Write an attempt's output into its own new folder."""
-        df.write.mode("errorifexists").parquet(f"{path}/{BATCH}={batch_id}/{ATTEMPT}={attempt}")
-
-    def _commit(self, batch_id: int, attempt: str) -> None:
-        """Make the attempt's outputs visible: one appended row, written last."""
-        row = self.spark.range(1).select(
-            F.lit(batch_id).cast("bigint").alias(BATCH), F.lit(attempt).alias(ATTEMPT),
-            F.current_timestamp().alias("committed_at"),
+        added = us.of_listed_assets(_summed(self._changes(USAGE), ARRIVED, "asset"), self.keys)
+        until = Window.partitionBy("asset").orderBy(F.col(ARRIVED).asc_nulls_first())
+        return (
+            added.withColumn("total", F.sum(_COUNT).over(until).cast("bigint"))
+            .filter(F.col(ARRIVED).isNotNull())
+            .select(
+                F.col(ARRIVED).alias("arrival_day"), "asset", F.col(_COUNT).alias("added"), F.col("total").alias(_COUNT)
+            )
         )
-        row.write.mode("append").parquet(self.paths.commits)
-
-    def _record_usage(self, fresh: DataFrame, batch_id: int, attempt: str) -> None:
-        keys = self.keys
-        merged = fresh.select(*REQUEST_COLUMNS)
-        self._write(us.daily_usage(merged, keys, self.log_scope), self.paths.daily, batch_id, attempt)
-        self._write(us.unknown_asset_paths(merged, keys, self.log_scope), self.paths.unknown, batch_id, attempt)
-        added = us.usage_totals(merged, keys, self.log_scope)
-        previous = (
-            self.usage_totals(batch_id - 1)
-            if batch_id > SEED_BATCH
-            else self.spark.createDataFrame([], "asset string, request_count bigint")
-        )
-        running = (
-            added.unionByName(previous)
-            .groupBy("asset")
-            .agg(F.sum("request_count").cast("bigint").alias("request_count"))
-        )
-        running = checkpointed(running)
-        self._write(running, self.paths.totals, batch_id, attempt)
-        has_success = rq.successful(self.history()).exists()
-        report = totals_document(total_report(running, has_success)).select(F.col("doc").alias("value"))
-        report.write.mode("errorifexists").text(f"{self.paths.reports}/{BATCH}={batch_id}/{ATTEMPT}={attempt}")
 
-    def _ingest(self, requests: DataFrame, batch_id: int, attempt: str) -> None:
+    # Batches -------------------------------------------------------------------
+
+    def _with_change(self, state: TableState, table: str, change: DataFrame) -> TableState:
+        """Add a batch's change, summing the earlier ones into a snapshot when there are many."""
+        pieces = state.pieces(table)
+        if len(pieces) >= self.most_changes:
+            schema = _SUMMED[table]
+            pieces = self.tables.write(_summed(self._changes(table, state), *schema.names[:-1]), table)
+        return state.with_pieces(table, pieces + self.tables.write(change, table))
+
+    def _add(self, state: TableState, requests: DataFrame) -> TableState:
+        """Add the new ones of these requests to the history and the usage counts."""
         if self.failures_only:
             requests = rq.failed(requests)
-        fresh, days = self._fresh_rows(requests, batch_id)
-        self._append_history(fresh, days, batch_id)
-        if self.keys is not None:
-            self._record_usage(fresh, batch_id, attempt)
+        changed, fresh = self.stored.write_new(state, requests)
+        if changed == state or self.failures_only:
+            return changed
+        served = us.served_successes(fresh, self.log_scope).groupBy(ARRIVED, DAY, F.col("served_path").alias("asset"))
+        return self._with_change(changed, USAGE, served.agg(F.count(F.lit(1)).alias(_COUNT)))
+
+    def _write_totals_report(self) -> None:
+        """Write the totals document anew, and note where it is."""
+        ranked = us.ranked_usage_totals(self.usage_totals())
+        path = f"{self.root}/totals-report/{uuid.uuid4().hex}"
+        listed = ranked.filter(self._changes(USAGE).exists())
+        write_text_document(totals_document_lines(listed), [F.col("position")], path)
+        self.tables.commit(self.tables.state().with_notes(totals_report=path))
 
     def seed(self, history: DataFrame) -> None:
         """Start from saved requests; repeating the seed changes nothing."""
-        attempt = uuid.uuid4().hex
-        self._ingest(history, SEED_BATCH, attempt)
-        self._commit(SEED_BATCH, attempt)
+        state = self.tables.state()
+        changed = self._add(state, history.select(*REQUEST_COLUMNS))
+        if changed != state:
+            self.tables.commit(changed)
+
+    def compact(self) -> None:
+        """Put days of the history and of the rejected lines held in small files into fewer ones."""
+        self.stored.compact()
+        self.tables.compact(REJECTED, _REJECTED_SCHEMA, ARRIVED)
 
     def process_batch(self, lines: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch of log lines (the ``foreachBatch`` function).
@@ -251,21 +204,27 @@ class LogIngest:
         The parsed batch feeds several outputs, so it is kept for the length
         of the call; a lost block is recomputed from the batch's own files.
         """
-        attempt = uuid.uuid4().hex
-        annotated = rq.annotate_lines(lines, self.log_scope).persist(StorageLevel.MEMORY_AND_DISK)
+        if batch_id and batch_id % COMPACT_EVERY == 0:
+            self.compact()
+        annotated = rq.annotate_lines(lines, self.log_scope).withColumn(ARRIVED, utc_day("file_modified"))
+        annotated = annotated.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            rejected = rq.rejected_lines(annotated)
-            self._write(rejected, self.paths.rejected, batch_id, attempt)
-            self._write(rq.reject_reason_counts(rejected), self.paths.reject_counts, batch_id, attempt)
-            self._ingest(rq.parsed_requests(annotated), batch_id, attempt)
+            state = self.tables.state()
+            if state.notes.get("batch") != batch_id:
+                rejected = annotated.filter(F.col("reason").isNotNull()).select(*_REJECTED_SCHEMA.names)
+                state = state.with_pieces(REJECTED, state.pieces(REJECTED) + self.tables.write(rejected, REJECTED, ARRIVED))
+                state = self._with_change(state, REJECT_COUNTS, rq.reject_reason_counts(rejected))
+            parsed = annotated.filter(F.col("reason").isNull()).select(*REQUEST_COLUMNS, ARRIVED)
+            self.tables.commit(self._add(state, parsed).with_notes(batch=batch_id))
         finally:
             annotated.unpersist()
-        self._commit(batch_id, attempt)
+        if self.keys is not None:
+            self._write_totals_report()
 
     def start(self, lines: DataFrame, checkpoint: str | None = None, available_now: bool = True) -> StreamingQuery:
         """Start the stream over ``lines``; progress is saved under ``checkpoint``."""
         writer = lines.writeStream.foreachBatch(self.process_batch).option(
-            "checkpointLocation", checkpoint or self.paths.checkpoint
+            "checkpointLocation", checkpoint or f"{self.root}/_checkpoint"
         )
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
         return writer.start()

@@ -10,16 +10,25 @@ exact reports.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from edgetally.config import DEFAULT_LOG_SCOPE
 from edgetally.functions.dates import utc_day
 from edgetally.operators import requests as rq
 from edgetally.schemas import REQUEST_COLUMNS
+from edgetally.sources.missing import read_or_empty
 
 DEFAULT_LATENESS = "2 days"
+_WINDOW_SCHEMA = T.StructType(
+    [
+        T.StructField("day", T.DateType()),
+        T.StructField("asset", T.StringType()),
+        T.StructField("request_count", T.LongType()),
+    ]
+)
 
 
 def windowed_daily_usage(
@@ -56,3 +65,8 @@ def start_windowed_daily_usage(
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def read_windowed_daily_usage(spark: SparkSession, output: str) -> DataFrame:
+    """The windows closed so far; none before the stream has written its first."""
+    return read_or_empty(spark, _WINDOW_SCHEMA, lambda: spark.read.schema(_WINDOW_SCHEMA).parquet(output))

@@ -83,3 +83,33 @@ def test_windowed_usage_drops_requests_after_their_window_closed(spark, scratch)
     start_windowed_daily_usage(stream, keys, out, ckpt, lateness="2 days").awaitTermination()
     got = rows(spark.read.parquet(out).select(F.date_format("day", "MM-dd"), "asset", "request_count"))
     assert got == [("03-01", "a.js", 2)]
+
+
+def test_reports_read_a_bounded_number_of_pieces(spark, scratch):
+    ingest = LogIngest(spark, f"{scratch}/state", keys=None, most_changes=3)
+    for batch in range(12):
+        arrived = utc(2024, 3, 6 + batch // 2)
+        lines = [log_line(path="site/a.js", time=f"05/Mar/2024:10:00:{s:02d} +0000") for s in (0, batch)]
+        ingest.process_batch(lines_df(spark, [*lines, "not a request"], arrived=arrived), batch)
+        assert all(len(ingest.tables.state().pieces(t)) <= 4 for t in ("usage-changes", "reject-counts"))
+    ingest.keys = keys_df(spark, ["a.js", "b.js"])
+    assert rows(ingest.reject_counts()) == [("not_get_object", 12)]
+    assert rows(ingest.usage_totals()) == [("a.js", 12), ("b.js", 0)]
+    assert rows(ingest.usage_totals(as_of=utc(2024, 3, 7).date())) == [("a.js", 4), ("b.js", 0)]
+    found = ingest.usage_by_arrival().select(F.dayofmonth("arrival_day"), "added", "request_count")
+    assert rows(found) == [(6 + day, 2, 2 * day + 2) for day in range(6)]
+
+
+def test_arrival_days_do_not_depend_on_batches(spark, scratch):
+    keys, seeded = keys_df(spark, ["a.js"]), requests_df(spark, [("GET", "site/a.js", utc(2024, 3, 1), 200)])
+    early = lines_df(spark, [log_line(path="site/a.js")], log_file="1", arrived=utc(2024, 3, 6))
+    late = lines_df(spark, [log_line(path="site/a.js"), log_line(path="site/a.js", time="01/Mar/2024:00:00:00 +0000"),
+                            log_line(path="site/a.js", time="02/Mar/2024:00:00:00 +0000")], log_file="2", arrived=utc(2024, 3, 8))
+    found = []
+    for n, batches in enumerate(([early, late], [early.unionByName(late)])):
+        ingest = LogIngest(spark, f"{scratch}/{n}", keys=keys)
+        ingest.seed(seeded)
+        for batch, lines in enumerate(batches):
+            ingest.process_batch(lines, batch)
+        found.append(rows(ingest.usage_by_arrival().select(F.dayofmonth("arrival_day"), "added", "request_count")))
+    assert found == [[(6, 1, 2), (8, 1, 3)]] * 2
