@@ -17,6 +17,9 @@ DEFAULT_ASSET_SCOPE = ""
 # Placeholders for the asset host that mark a template as loading assets.
 DEFAULT_SEARCH_TERMS = ("CDN_URL", "CDN_HOST")
 
+# Parts of the user agents of crawlers, probes and scripts.
+DEFAULT_BOT_TERMS = ("bot", "crawler", "probe", "curl/", "python-requests")
+
 
 @dataclass(frozen=True)
 class UsageSettings:

@@ -56,6 +56,17 @@ def _c(name: str) -> Column:
     return F.col(name)
 
 
+def logged_time(line: Column) -> Column:
+    """The time that any log line records, whatever it is about; null without a valid one.
+
+    These are the checks on the quote and the time alone.
+    """
+    head = F.substring_index(line, '"', 1)
+    open_at, close_at = F.instr(head, "["), F.instr(head, "]")
+    ts = F.try_to_timestamp(head.substr(open_at + 1, close_at - open_at - 1), F.lit(LOG_TIME_FORMAT))
+    return F.when((F.instr(line, '"') > 0) & (open_at > 0) & (close_at > open_at), ts)
+
+
 def parse_stages(line: Column, log_scope: str) -> list[dict[str, Column]]:
     """The parse as successive projections, each naming values used later.
 

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from edgetally.config import DEFAULT_LOG_SCOPE
 from edgetally.operators.ranking import with_position
-from edgetally.operators.usage import usage_order
+from edgetally.operators.usage import day_path_counts, usage_order
 from edgetally.sources.missing import read_or_empty
 
 TOTAL_REPORT_ID = "total"
@@ -36,6 +37,31 @@ def earlier_total(reports: DataFrame) -> DataFrame:
     )
 
 
+def usage_report_differences(
+    reports: DataFrame, merged: DataFrame, log_scope: str = DEFAULT_LOG_SCOPE
+) -> DataFrame:
+    """Counts of the daily reports that the requests don't bear out.
+
+    Reports whose id is no date are left out. Assets that a report doesn't list
+    were not stored then and give no row.
+    """
+    is_day = F.col("report_id").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
+    day = F.when(is_day, F.col("report_id").try_cast("date"))
+    reported = (
+        usage_report_flatten(reports)
+        .select(day.alias("day"), "asset", "request_count")
+        .filter("day is not null and asset is not null")
+        .groupBy("day", "asset")
+        .agg(F.coalesce(F.sum("request_count"), F.lit(0)).alias("reported"))
+    )
+    counted = day_path_counts(merged, log_scope)
+    return (
+        reported.join(counted, ["day", "asset"], "left")
+        .select("day", "asset", "reported", F.coalesce("request_count", F.lit(0)).alias("recounted"))
+        .filter("reported != recounted")
+    )
+
+
 def merged_usage_totals(totals: DataFrame, reports: DataFrame) -> DataFrame:
     """This run's totals plus the earlier total report, for logs that do not overlap."""
     combined = (

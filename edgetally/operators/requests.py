@@ -7,12 +7,15 @@ per-key counts, each of which aggregates partially on the map side first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgetally.config import DEFAULT_LOG_SCOPE
 from edgetally.functions.dates import utc_day, utc_hour
-from edgetally.functions.parsing import parse_stages
+from edgetally.functions.parsing import logged_time, parse_stages
 from edgetally.functions.text import strip_prefix_once
 from edgetally.schemas import REQUEST_COLUMNS
 
@@ -50,6 +53,13 @@ def with_referrer_host(annotated: DataFrame) -> DataFrame:
     return annotated.withColumn("referrer_host", F.when(host == "", F.lit("-")).otherwise(host))
 
 
+def from_bot(line: Column, terms: Sequence[str]) -> Column:
+    """Whether the user agent (the third quoted field behind the time) names a bot, ignoring case."""
+    fields = F.split(line, '"', -1)
+    agent = F.lower(F.when(F.size(fields) > 6, F.get(fields, 5)).otherwise(F.lit("")))
+    return reduce(Column.__or__, (agent.contains(term.lower()) for term in terms))
+
+
 def parsed_requests(annotated: DataFrame) -> DataFrame:
     """Requests of the lines that pass every check; repeated lines repeat."""
     return annotated.filter(F.col("reason").isNull()).select(*REQUEST_COLUMNS)
@@ -156,6 +166,25 @@ def late_log_files(annotated: DataFrame, max_delay_seconds: int = 86400) -> Data
     )
 
 
+def log_delivery_gaps(lines: DataFrame, history: DataFrame, min_gap_seconds: int = 3600) -> DataFrame:
+    """Periods of over ``min_gap_seconds`` for which no log line or saved request exists.
+
+    No such gap fits into a slot as long as the shortest gap, so the first and
+    last time of each slot are enough. Only they are put in order: one row for
+    each slot of the calendar, however many lines there are.
+    """
+    times = lines.select(logged_time(F.col("line")).alias("ts")).unionByName(history.select("ts"))
+    slot = F.floor(F.unix_micros("ts") / F.lit(min_gap_seconds * 1_000_000))
+    slots = times.filter(F.col("ts").isNotNull()).groupBy(slot.alias("slot")).agg(
+        F.min("ts").alias("first"), F.max("ts").alias("last")
+    )
+    ends = slots.select(F.lag("last").over(Window.orderBy("slot")).alias("gap_start"), F.col("first").alias("gap_end"))
+    micros = F.unix_micros("gap_end") - F.unix_micros("gap_start")
+    return ends.filter(micros > min_gap_seconds * 1_000_000).withColumn(
+        "gap_seconds", F.floor(micros / 1_000_000).cast("bigint")
+    )
+
+
 def hourly_request_profile(requests: DataFrame) -> DataFrame:
     """Requests per UTC hour of day, split into successes and failures."""
     return requests.groupBy(utc_hour("ts").alias("hour")).agg(

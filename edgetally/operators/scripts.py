@@ -37,21 +37,26 @@ def _terms(terms: Sequence[str]) -> Column:
     return F.array(*[F.lit(t) for t in terms])
 
 
-def _mentions(content: Column, term: Column) -> Column:
-    return F.instr(F.lower(content), F.lower(term)) > 0
+def _mentioned(content: Column, terms: Sequence[str]) -> Column:
+    """The terms that a text mentions, ignoring letter case.
+
+    The text is lower-cased once for all terms, as the only entry of an array.
+    """
+    found = F.transform(
+        F.array(F.lower(content)), lambda text: F.filter(_terms(terms), lambda t: F.instr(text, F.lower(t)) > 0)
+    )
+    return F.get(found, 0)
 
 
 def search_hits_per_term(files: DataFrame, terms: Sequence[str]) -> DataFrame:
     """One row per term and file that mentions it, ignoring letter case."""
-    content = F.col("content")
-    found = F.filter(_terms(terms), lambda t: _mentions(content, t))
+    found = _mentioned(F.col("content"), terms)
     return files.select(F.explode(found).alias("search_term"), "repository", "filepath")
 
 
 def matching_source_files(files: DataFrame, terms: Sequence[str]) -> DataFrame:
     """Files that mention any term, each once, with their text."""
-    content = F.col("content")
-    return files.filter(F.exists(_terms(terms), lambda t: _mentions(content, t)))
+    return files.filter(F.size(_mentioned(F.col("content"), terms)) > 0)
 
 
 def script_references(selected: DataFrame) -> DataFrame:

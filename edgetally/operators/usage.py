@@ -8,6 +8,7 @@ row per task before any join, and the join itself never sees a hot key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -17,7 +18,8 @@ from edgetally.config import DEFAULT_LOG_SCOPE
 from edgetally.functions.dates import month_start, utc_day
 from edgetally.functions.text import file_type, last_segment, percent_decoded, strip_prefix_once
 from edgetally.operators.ranking import top_rows, with_position
-from edgetally.operators.requests import successful, with_referrer_host, with_served_path
+from edgetally.operators.requests import from_bot, successful, with_referrer_host, with_served_path
+from edgetally.schemas import REQUEST_COLUMNS
 
 
 def scoped_inventory(keys: DataFrame, asset_scope: str) -> DataFrame:
@@ -278,6 +280,18 @@ def known_asset_referrers(annotated: DataFrame, keys: DataFrame, log_scope: str
     return of_listed_assets(per_host, keys)
 
 
+def bot_only_assets(
+    annotated: DataFrame, keys: DataFrame, bot_terms: Sequence[str], log_scope: str = DEFAULT_LOG_SCOPE
+) -> DataFrame:
+    """Known assets whose successful log lines all come from bots, with their distinct requests."""
+    served = successful(annotated.filter(F.col("reason").isNull())).withColumn("bot", from_bot(F.col("line"), bot_terms))
+    requests = served.groupBy(*REQUEST_COLUMNS).agg(F.min("bot").alias("bot"))
+    per_path = with_served_path(requests, log_scope).groupBy(F.col("served_path").alias("asset")).agg(
+        F.min("bot").alias("only_bots"), F.count(F.lit(1)).alias("request_count"), F.max("ts").alias("last_served")
+    )
+    return of_listed_assets(per_path.filter("only_bots"), keys).drop("only_bots")
+
+
 def asset_size_outliers(inventory: DataFrame, totals: DataFrame, factor: float = 4.0) -> DataFrame:
     """Stored assets larger than ``factor`` times the median size of their file type.
 

@@ -14,13 +14,14 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgetally.config import DEFAULT_SEARCH_TERMS, UsageSettings
+from edgetally.config import DEFAULT_BOT_TERMS, DEFAULT_SEARCH_TERMS, UsageSettings
 from edgetally.operators import approx as ax
 from edgetally.operators import failures as fl
 from edgetally.operators import reports as rp
 from edgetally.operators import requests as rq
 from edgetally.operators import scripts as sc
 from edgetally.operators import usage as us
+from edgetally.operators import versions as vs
 from edgetally.plans.incremental import (
     accumulate_failure_reports,
     accumulate_usage_totals,
@@ -31,7 +32,7 @@ from edgetally.plans.incremental import (
 from edgetally.plans.inputs import JobInputs
 from edgetally.plans.script_audit import audit_script_references
 from edgetally.plans.usage_run import UsageRunOutputs, run_usage_job
-from edgetally.runtime import new_run_dir
+from edgetally.runtime import checkpointed, new_run_dir
 from edgetally.schemas import REQUEST_COLUMNS
 from edgetally.sinks.documents import request_documents, write_json_arrays, write_json_lines, write_text_document
 from edgetally.sinks.history_table import append_history
@@ -46,6 +47,7 @@ STALE_IDLE_DAYS = 30
 SINGLE_DAY = date(2025, 7, 15)
 TOP_K = 20
 LATE_FILE_SECONDS = 86400
+LOG_GAP_SECONDS = 3600
 SCOPED_INVENTORY_SCOPE = "js/"
 KEEP_REQUESTS_FROM = date(2025, 7, 1)
 
@@ -110,6 +112,12 @@ def late_log_files(spark: SparkSession, folder: str) -> DataFrame:
     return rq.late_log_files(JobInputs(spark, folder).annotated(), LATE_FILE_SECONDS)
 
 
+def log_delivery_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods of over an hour for which no access log exists."""
+    inputs = JobInputs(spark, folder)
+    return rq.log_delivery_gaps(inputs.lines(), inputs.history(), LOG_GAP_SECONDS)
+
+
 def daily_reject_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected lines per UTC day of file arrival and reason."""
     return rq.daily_reject_counts(JobInputs(spark, folder).annotated())
@@ -301,6 +309,20 @@ def usage_by_asset_type(spark: SparkSession, folder: str) -> DataFrame:
     return us.usage_by_asset_type(_totals(JobInputs(spark, folder)))
 
 
+def bot_only_assets(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored assets that only crawlers, probes and scripts still request."""
+    inputs = JobInputs(spark, folder)
+    return us.bot_only_assets(inputs.annotated(), inputs.keys(), DEFAULT_BOT_TERMS, inputs.log_scope)
+
+
+def outdated_asset_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests for old or deleted versions of an asset after a newer one was stored."""
+    inputs = JobInputs(spark, folder)
+    return vs.outdated_asset_requests(inputs.merged(), inputs.inventory(), inputs.log_scope).select(
+        "path", "replacement", "superseded_at", "requests", "failures", "last_requested"
+    )
+
+
 def asset_size_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Stored assets over four times the median size of their file type, with their usage."""
     inputs = JobInputs(spark, folder)
@@ -332,6 +354,12 @@ def usage_report_flatten(spark: SparkSession, folder: str) -> DataFrame:
     return rp.usage_report_flatten(JobInputs(spark, folder).usage_reports())
 
 
+def usage_report_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of the earlier daily reports that the saved requests don't bear out."""
+    inputs = JobInputs(spark, folder)
+    return rp.usage_report_differences(inputs.usage_reports(), inputs.merged(), inputs.log_scope)
+
+
 def merged_usage_totals(spark: SparkSession, folder: str) -> DataFrame:
     """This run's totals plus the earlier cumulative report, ranked."""
     inputs = JobInputs(spark, folder)
@@ -472,7 +500,8 @@ def script_references(spark: SparkSession, folder: str) -> DataFrame:
 
 def script_reference_markdown(spark: SparkSession, folder: str) -> DataFrame:
     """The Markdown table rows; the table is also written (when not empty)."""
-    rows = sc.script_reference_markdown(_references(JobInputs(spark, folder)))
+    # The references are found once; the table's order, header and text all come from them.
+    rows = sc.script_reference_markdown(checkpointed(_references(JobInputs(spark, folder))))
     write_text_document(rows, [F.col("row_number")], f"{new_run_dir(spark, 'script-markdown')}/identified_assets.md")
     return rows
 
@@ -483,6 +512,12 @@ def script_reference_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audit_script_references(JobInputs(spark, folder).source_files(), DEFAULT_SEARCH_TERMS, path)
 
 
+def script_reference_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Template lines that load an old or missing version of a script, with the newest stored one."""
+    inputs = JobInputs(spark, folder)
+    return vs.script_reference_updates(_references(inputs), inputs.inventory())
+
+
 def script_assets_inventory_match(spark: SparkSession, folder: str) -> DataFrame:
     """Per referenced script name: references and inventory keys with that name."""
     inputs = JobInputs(spark, folder)

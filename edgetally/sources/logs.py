@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from edgetally.functions.text import drop_trailing_cr
 from edgetally.schemas import LOG_LINE_SCHEMA
@@ -27,12 +28,32 @@ def _text_lines(reader) -> DataFrame:
     )
 
 
+# Names that Spark's file sources skip, but for the marker of a finished write.
+_SKIPPED_NAMES = "{.*,_[!S]*,_S[!U]*}"
+
+
+def ensure_every_file_is_read(spark: SparkSession, root: str) -> None:
+    """Fail if files or folders under ``root`` have names that Spark leaves out (``_`` or ``.`` first)."""
+
+    def exists(pattern: str) -> bool:
+        schema = T.StructType([T.StructField("value", T.StringType()), T.StructField("found", T.BooleanType())])
+        # Only a pattern without any match gives the empty table with a second column.
+        return len(read_or_empty(spark, schema, lambda: spark.read.text(pattern)).columns) == 1
+
+    level = root.rstrip("/")
+    while exists(f"{level}/*"):
+        if exists(f"{level}/{_SKIPPED_NAMES}"):
+            raise ValueError(f"the log store has names that start with '_' or '.' and can't be read: {level}")
+        level += "/*"
+
+
 def read_log_store(spark: SparkSession, root: str) -> DataFrame:
     """Read every file under ``root``, at any depth and with any extension.
 
-    Lines split on LF, CRLF or CR. A missing store reads as zero lines.
-    Spark skips names starting with ``_`` or ``.``, as in any file source.
+    Lines split on LF, CRLF or CR. A missing store reads as zero lines. Spark
+    skips names starting with ``_`` or ``.``; a store that has any fails.
     """
+    ensure_every_file_is_read(spark, root)
     return read_or_empty(
         spark,
         LOG_LINE_SCHEMA,

@@ -10,9 +10,9 @@ from pyspark.sql.types import StructType
 
 
 def is_missing_path(err: AnalysisException) -> bool:
-    """True when Spark refused a read because the location does not exist."""
+    """True when Spark refused a read because the location does not exist or holds no files."""
     condition = err.getCondition() if hasattr(err, "getCondition") else err.getErrorClass()
-    return condition == "PATH_NOT_FOUND"
+    return condition in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 def read_or_empty(spark: SparkSession, schema: StructType, read: Callable[[], DataFrame]) -> DataFrame:
