@@ -10,23 +10,24 @@ so how far is too far is learned for each centroid and text length from the
 labelled documents and their beginnings.
 
 Defined cases: a text that is null or has no letter is ``und`` with score 0
-and is rejected; without labelled documents every text is ``und``, and no
-document is dropped.
+and is rejected; of languages with equal cosines the first in the alphabet
+wins; repeated rows get equal results; without labelled documents every text is
+``und``, and no document is dropped.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgetally.llm.text import columns, utf8
+from edgetally.llm.text import slices, utf8
 
 UNDETERMINED = "und"
 FEATURES = 4096
@@ -38,7 +39,7 @@ LENGTHS, FEWEST_TEXTS = FEATURES.bit_length(), 20
 # A text needs half the cosine that all but 1 % of the labelled ones reach, and
 # at least the lowest one, under which a few words of any language fall.
 LOW_QUANTILE, ALLOWED_SHARE, LOWEST_COSINE = 0.01, 0.5, 0.1
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 # Bytes below 128 that are not letters all count as a space.
 _TO_SPACE = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 
@@ -165,6 +166,26 @@ def fit_languages(labelled: DataFrame, sample_per_language: int = 600, centroids
     )
 
 
+def judge_texts(texts: list[str | None], model: LanguageModel) -> tuple[list[str], list[float], list[bool]]:
+    """Language, score and whether it is rejected of each text."""
+    languages, scores, rejected = [], [], []
+    for at in range(0, len(texts), 500):
+        part = texts[at : at + 500]
+        known = [bool(model.languages and text and _LETTER.search(text)) for text in part]
+        found = iter(())
+        if any(known):
+            counts = np.stack([trigram_counts(t) for t, k in zip(part, known) if k])
+            best, cosine = model.nearest(counts)
+            far = ~model.accepts(counts, best, cosine)
+            found = zip([model.languages[i] for i in best], np.clip(cosine, 0, 1).tolist(), far.tolist())
+        for k in known:
+            language, score, too_far = next(found) if k else (UNDETERMINED, 0.0, True)
+            languages.append(language)
+            scores.append(score)
+            rejected.append(too_far)
+    return languages, scores, rejected
+
+
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The rows of ``docs`` without their text, with lang_pred, score and rejected.
 
@@ -174,23 +195,8 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     kept = [c for c in docs.columns if c != "text"]
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            languages, scores, rejected = [], [], []
-            ((texts,),) = columns([batch], "text")
-            for at in range(0, len(texts), 500):
-                part = texts[at : at + 500]
-                known = [bool(model.languages and text and _LETTER.search(text)) for text in part]
-                found = iter(())
-                if any(known):
-                    counts = np.stack([trigram_counts(t) for t, k in zip(part, known) if k])
-                    best, cosine = model.nearest(counts)
-                    far = ~model.accepts(counts, best, cosine)
-                    found = zip([model.languages[i] for i in best], np.clip(cosine, 0, 1).tolist(), far.tolist())
-                for k in known:
-                    language, score, too_far = next(found) if k else (UNDETERMINED, 0.0, True)
-                    languages.append(language)
-                    scores.append(score)
-                    rejected.append(too_far)
+        for batch in (part for whole in batches for part in slices(whole)):
+            languages, scores, rejected = judge_texts(batch.column(batch.schema.get_field_index("text")).to_pylist(), model)
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(batch.schema.get_field_index(c)) for c in kept),
                  pa.array(languages, pa.string()), pa.array(scores, pa.float64()), pa.array(rejected, pa.bool_())],
@@ -219,5 +225,10 @@ def drop_unidentified(docs: DataFrame) -> DataFrame:
     model = fit_on_documents(docs)
     if not model.languages:
         return docs
-    scored = predict_languages(docs.select(F.struct(*docs.columns).alias("row"), "text"), model)
-    return scored.filter("not rejected").select("row.*")
+
+    def accepted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in slices(whole)):
+            _, _, rejected = judge_texts(batch.column(batch.schema.get_field_index("text")).to_pylist(), model)
+            yield batch.filter(pa.array([not r for r in rejected], pa.bool_()))
+
+    return docs.mapInArrow(accepted, docs.schema)

@@ -28,10 +28,11 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgetally.llm.text import columns, kept_in_worker, stored
+from edgetally.llm.text import columns, kept_in_worker, slices, stored
 
 _BUCKETS, _DIMENSIONS, _BITS = 4096, 3, 10
-# Rows whose distinct words are encoded together, and whose vectors are.
+# Rows whose distinct words are encoded together, unless their texts are long, and
+# rows whose vectors are projected together.
 _TOGETHER, _PROJECTED = 5000, 500
 
 
@@ -162,9 +163,9 @@ def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = kept_in_worker(("words", tokenizer_file), lambda: WordTokenizer(tokenizer_file))
         end = np.array([end_id], tokenizer.dtype)
-        for batch in batches:
-            for at in range(0, batch.num_rows, _TOGETHER):
-                doc_ids, texts = batch.slice(at, _TOGETHER).columns
+        for part in (part for batch in batches for part in slices(batch)):
+            for at in range(0, part.num_rows, _TOGETHER):
+                doc_ids, texts = part.slice(at, _TOGETHER).columns
                 ids = [np.append(x, end) for x in tokenizer.encode(texts)]
                 places = [
                     hilbert_index(curve_cells(np.stack([_hashed_vector(x) for x in ids[i : i + _PROJECTED]])), _BITS)

@@ -7,6 +7,9 @@ import sys
 import types
 from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,6 +48,15 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def slices(batch: pa.RecordBatch, text: str = "text", most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of about ``most_bytes`` of text, so that long texts come few at a time."""
+    lengths = pc.fill_null(pc.binary_length(batch.column(batch.schema.get_field_index(text))), 0)
+    parts = np.cumsum(lengths.to_numpy(zero_copy_only=False), dtype=np.int64) // most_bytes
+    starts = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), batch.num_rows]
+    for start, end in zip(starts, starts[1:]):
+        yield batch.slice(start, end - start)
+
+
 def columns(batches: Iterator, *names: str) -> Iterator[tuple[list, ...]]:
     """The named columns of each Arrow batch as Python lists."""
     for batch in batches:
