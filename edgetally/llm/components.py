@@ -3,7 +3,8 @@
 Every step replaces edges by edges to the smallest neighbour (Kiveris et al.,
 "Connected Components in MapReduce and Beyond", 2014), using only grouped
 minima and joins: a node with a third of all edges is pre-aggregated before
-the shuffle, and its join partition can be split.
+the shuffle. Its edges still meet in one join partition unless the smallest
+neighbours are few enough to be broadcast, which Spark decides by their size.
 """
 
 from __future__ import annotations

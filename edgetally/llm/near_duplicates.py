@@ -307,6 +307,7 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     duplicates first to leave a single row of it.
     """
     dropped = mark_near_duplicates(docs).filter("not kept").select("doc_id", "text_hash").distinct()
-    keyed = docs.withColumn("_text_hash", F.xxhash64("text"))
-    same = (keyed["doc_id"].cast("long") == dropped["doc_id"]) & (keyed["_text_hash"] == dropped["text_hash"])
-    return keyed.join(dropped, same, "left_anti").drop("_text_hash")
+    keyed = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row")
+    )
+    return keyed.join(dropped, ["doc_id", "text_hash"], "left_anti").select("row.*")
