@@ -53,7 +53,10 @@ def _record(page_id: Column, uri: Column, payload: Column, digest: Column, refer
     return F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: "),
         F.when(first, "response").otherwise("revisit"),
-        header("WARC-Record-ID", F.concat(F.lit("<urn:page:"), page_id.cast("string"), F.lit(">"))),
+        header(
+            "WARC-Record-ID",
+            F.concat(F.lit("<urn:page:"), F.coalesce(page_id.cast("string"), F.concat(F.lit("none-"), digest)), F.lit(">")),
+        ),
         header("WARC-Date", F.lit(day)),
         F.when(uri.isNull(), "").otherwise(header("WARC-Target-URI", F.regexp_replace(uri, r"[\r\n]", " "))),
         header("WARC-Payload-Digest", F.concat(F.lit("sha256:"), digest)),
@@ -76,7 +79,8 @@ def write_warc(pages: DataFrame, path: str, day: str = "2024-01-01T00:00:00Z", c
 
     Of pages with equal payloads of at least 100 bytes, the one with the
     smallest page_id is a response and the others revisit it. A null payload
-    is empty. Rows that repeat a page are stored again as responses.
+    is empty. Rows that repeat a page are stored again as responses, and so are
+    pages without an id, which are read back without one.
     """
     hashed = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumn(
         "digest", F.sha2("html", 256)
@@ -93,10 +97,25 @@ def write_warc(pages: DataFrame, path: str, day: str = "2024-01-01T00:00:00Z", c
     refers_to = F.when(F.col("page_id") != F.col("first_id"), F.col("first_id"))
     record = _record(F.col("page_id"), F.col("url"), F.col("html"), F.col("digest"), refers_to, day)
     hashed.join(shared, "digest", "left").select(
-        F.coalesce(record, F.lit("")).alias("value")
+        record.alias("value")
     ).write.option("lineSep", _END).option("compression", compression).text(path)
 
 
+# Names by which Hadoop's file systems go, where pyarrow has others.
+_SCHEMES = {"s3a": "s3", "s3n": "s3", "abfss": "abfs"}
+
+
+def open_file_system(path: str) -> tuple:
+    """The pyarrow file system that holds a folder, and the folder's path there."""
+    from pyarrow.fs import FileSystem
+
+    scheme, colon, rest = path.partition(":")
+    try:
+        return FileSystem.from_uri(_SCHEMES.get(scheme, scheme) + colon + rest)
+    except (pa.ArrowInvalid, NotImplementedError) as error:
+        raise ValueError(f"archives can't be read back from {path}: {error}") from error
+
+
 @dataclass
 class _ArchiveFile(InputPartition):
     path: str
@@ -139,17 +158,17 @@ class WarcReader(DataSourceReader):
                 yield f
 
     def partitions(self) -> list[InputPartition]:
-        from pyarrow.fs import FileSelector, FileSystem
+        from pyarrow.fs import FileSelector
 
-        system, root = FileSystem.from_uri(self.path)
+        system, root = open_file_system(self.path)
         files = system.get_file_info(FileSelector(root, recursive=True))
         names = sorted(f.path for f in files if f.is_file and not f.base_name.startswith(("_", ".")) and f.size)
         return [_ArchiveFile(name) for name in names]
 
     def read(self, partition: _ArchiveFile) -> Iterator[pa.RecordBatch]:
-        from pyarrow.fs import FileSystem
-
-        system, _ = FileSystem.from_uri(self.path)
+        if partition is None:  # Spark plans one task for a folder without archives.
+            return
+        system, _ = open_file_system(self.path)
         with system.open_input_file(partition.path) as raw:
             packed = raw.read(2) == b"\x1f\x8b"
             raw.seek(0)
@@ -247,6 +266,7 @@ def archive_round_trip(pages: DataFrame) -> DataFrame:
     Per page: page_id, payload_bytes, payload_digest, record_type, refers_to.
     """
     path = new_run_dir(pages.sparkSession, "warc")
+    open_file_system(path)  # Fails before anything is written.
     write_warc(pages, path)
     page = lambda c: F.regexp_extract(c, r"^urn:page:(-?\d+)$", 1).try_cast("long")
     return read_warc(pages.sparkSession, path, payload="checked").select(
