@@ -12,7 +12,8 @@ length-prefixed fields fill it). Keys may be wrapped into lines; where one ends
 is told by its own lengths, so text right behind it does no harm.
 
 Offsets count code points, the end is exclusive. A null text is empty and has
-no secrets. Spans of different kinds may overlap.
+no secrets. Spans of different kinds may overlap. Repeated rows get equal
+results. The time a text takes grows with its length, not with its square.
 """
 
 from __future__ import annotations
@@ -37,12 +38,16 @@ _ASSIGN = re.compile(
 _ASSIGN_HINTS = ("passw", "secret", "token", "api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
-_TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+# The first part of a token, which may have text right before it; the others lie ahead.
+_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])([A-Za-z0-9_-]++)(?=\.[A-Za-z0-9_-]++\.([A-Za-z0-9_-]*+))")
+# Neither keys nor their parts have more fields than this.
+_MOST_FIELDS = 16
 # Starts of base64 keys, and hexadecimal of either case. The first characters
 # are those of a DER sequence or of the OpenSSH key magic.
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/])(?:M[A-P]|b3BlbnNz|AAAA)[A-Za-z0-9+/]{14,}")
 _LINE = re.compile(r"[A-Za-z0-9+/]+")
 _LINES = re.compile(r"[A-Za-z0-9+/]+(?:\r?\n[A-Za-z0-9+/]+)*")
+_BREAK = re.compile(r"[\r\n]+")
 _PADDING = re.compile("={0,2}")
 _SSH_MAGIC = b"openssh-key-v1\0"
 _HEX_DER = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{38,}")
@@ -63,6 +68,8 @@ def _der_items(data: bytes, start: int, end: int) -> list[tuple[int, int, int]]
         if start + size > end:
             return None
         items.append((tag, start, start + size))
+        if len(items) > _MOST_FIELDS:
+            return None
         start += size
     return items
 
@@ -118,34 +125,67 @@ def ssh_key_sizes(data: bytes) -> list[int]:
             ends.append(at)
         return ends
 
-    if data.startswith(_SSH_MAGIC):
+    if data[: len(_SSH_MAGIC)] == _SSH_MAGIC:
         head = field_ends(len(_SSH_MAGIC), 3)
         if len(head) < 3 or head[2] + 4 > len(data):
             return []
         keys = int.from_bytes(data[head[2] : head[2] + 4], "big")
         fields = field_ends(head[2] + 4, keys + 1)
-        return [] if not keys else [fields[-1] if len(fields) == keys + 1 else len(data)]
-    ends = field_ends(0, len(data))
-    if not ends or not re.match(rb"(ssh-|ecdsa-sha2-|sk-)[a-z0-9@.-]+$", data[4 : ends[0]]):
+        return [] if not 0 < keys < _MOST_FIELDS else [fields[-1] if len(fields) == keys + 1 else len(data)]
+    ends = field_ends(0, _MOST_FIELDS)
+    if not ends or ends[0] > 100 or not re.match(rb"(ssh-|ecdsa-sha2-|sk-)[a-z0-9@.-]+$", data[4 : ends[0]]):
         return []
     return ends[1:] + ends[:1]
 
 
-def is_token_header(part: str) -> bool:
-    """Whether a token's first part is a JSON object that names its algorithm."""
-    try:
-        header = json.loads(base64.urlsafe_b64decode(part + "=" * (-len(part) % 4)))
-    except (ValueError, RecursionError):
-        return False
-    return isinstance(header, dict) and isinstance(header.get("alg"), str)
+def token_header_start(part: str) -> int | None:
+    """Where in a token's first part a JSON object starts that names its algorithm and fills the rest.
+
+    Text right before a token may look like base64, too. The part is decoded
+    once for each of the four ways in which groups of characters can lie.
+    """
+    at = part.find("eyJ")
+    if at < 0:
+        return None
+    decoded: dict[int, str] = {}
+    read_object = json.JSONDecoder().raw_decode
+    while at >= 0:
+        shift = at % 4
+        if shift not in decoded:
+            decoded[shift] = _decoded(part[shift:].replace("-", "+").replace("_", "/")).decode("latin-1")
+        try:
+            header, end = read_object(decoded[shift], (at - shift) // 4 * 3)
+        except (ValueError, RecursionError):
+            end = -1
+        if end == len(decoded[shift]) and isinstance(header.get("alg"), str):
+            return at
+        at = part.find("eyJ", at + 1)
+    return None
 
 
 def _decoded(text: str) -> bytes:
-    text = re.sub(r"[\r\n]", "", text)
     text = text[: len(text) - (len(text) % 4 == 1)]
     return base64.b64decode(text + "=" * (-len(text) % 4))
 
 
+class _Base64:
+    """The bytes of unbroken base64 text from a place on, decoded only where they are read."""
+
+    def __init__(self, text: str, start: int, size: int | None = None):
+        self._text, self._start = text, start
+        self._size = (len(text) - start) * 3 // 4 if size is None else size
+
+    def __len__(self) -> int:
+        return self._size
+
+    def __getitem__(self, key):
+        first, last, _ = key.indices(self._size) if isinstance(key, slice) else (key, key + 1, 1)
+        group = first // 3
+        data = _decoded(self._text[self._start + 4 * group : self._start + 4 * -(-last // 3)])
+        part = data[first - 3 * group : last - 3 * group]
+        return part if isinstance(key, slice) else part[0]
+
+
 def _characters(size: int) -> int:
     """Base64 characters, without padding, of so many bytes."""
     return -(-4 * size // 3)
@@ -161,27 +201,34 @@ def _place_behind(text: str, start: int, end: int, characters: int) -> int | Non
 
 
 def _base64_keys(text: str) -> Iterator[tuple[int, int, str]]:
-    """``(start, end, kind)`` of the base64 keys, without overlaps."""
-    lines_end = key_end = 0
+    """``(start, end, kind)`` of the base64 keys, without overlaps.
+
+    Lines that follow one another are joined once; a key reads only its fields'
+    lengths there until it is confirmed.
+    """
+    lines_end = key_end = seen = place = 0
+    unbroken = ""
     for m in _BASE64.finditer(text):
         start, end, kind = m.start(), None, "ssh_key"
+        if start >= lines_end:
+            lines = _LINES.match(text, start)
+            lines_end, unbroken, seen, place = lines.end(), _BREAK.sub("", lines[0]), start, 0
+        place += len(_BREAK.sub("", text[seen:start]))
+        seen = start
         if start < key_end:
             continue
-        if start >= lines_end:
-            lines_end = _LINES.match(text, start).end()
-        head = _decoded(m[0][:16])
+        data = _Base64(unbroken, place)
+        head = data[:12]
         if size := der_size(head):
             kind = "der_key"
-            if _characters(size) <= lines_end - start:
+            if size <= len(data) and is_der_key(_Base64(unbroken, place, size)):
                 end = _place_behind(text, start, lines_end, _characters(size))
-            if end and not is_der_key(_decoded(text[start:end])[:size]):
-                end = None
         elif head.startswith(_SSH_MAGIC[:12]) or head[4:].startswith((b"ssh-", b"ecdsa-", b"sk-")):
-            data = _decoded(text[start:lines_end])
+            is_private = data[: len(_SSH_MAGIC)] == _SSH_MAGIC
             for size in ssh_key_sizes(data):
                 end = lines_end if size == len(data) else _place_behind(text, start, lines_end, _characters(size))
                 # Only a private key's size is sure; a public key ends with its line.
-                if data.startswith(_SSH_MAGIC) or end == lines_end or text[end] in "\r\n=":
+                if is_private or end == lines_end or text[end] in "\r\n=":
                     break
                 end = None
         if end:
@@ -189,6 +236,15 @@ def _base64_keys(text: str) -> Iterator[tuple[int, int, str]]:
             yield start, key_end, kind
 
 
+def _tokens(text: str) -> Iterator[tuple[int, int, str]]:
+    """``(start, end, kind)`` of the signed tokens, without overlaps."""
+    token_end = 0
+    for m in _TOKEN.finditer(text):
+        if m.start() >= token_end and (at := token_header_start(m[1])) is not None:
+            token_end = m.end(2)
+            yield m.start() + at, token_end, "jwt"
+
+
 def find_secrets(text: str | None) -> list[tuple[int, int, str]]:
     """``(start, end, kind)`` of every secret, by start and then by kind."""
     text = text or ""
@@ -200,7 +256,7 @@ def find_secrets(text: str | None) -> list[tuple[int, int, str]]:
         spans += [(*m.span(), "access") for m in _ACCESS.finditer(text)]
     spans += [(*m.span(), "hex") for m in _HEX.finditer(text)]
     if "eyJ" in text:
-        spans += [(*m.span(), "jwt") for m in _TOKEN.finditer(text) if is_token_header(m[0].split(".")[0])]
+        spans += _tokens(text)
     spans += _base64_keys(text)
     for m in _HEX_DER.finditer(text):
         size = der_size(bytes.fromhex(m[0][:12]))
