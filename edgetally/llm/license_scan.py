@@ -37,14 +37,32 @@ PHRASES = {
 }
 TEMPLATES = (
     ("mit", "Released under the MIT License"),
+    ("mit", "SPDX-License-Identifier: MIT"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("apache-2", "Licensed under the Apache License, Version 2.0"),
     ("gpl-3", "Licensed under the GNU General Public License, version 3"),
     ("lgpl-3", "Licensed under the GNU Lesser General Public License, version 3"),
+    ("agpl-3", "Licensed under the GNU Affero General Public License, version 3"),
+    ("gpl-2", "Licensed under the GNU General Public License, version 2"),
+    ("gpl-3", "GNU General Public License as published by the Free Software Foundation, either version 3"),
+    ("gpl-2", "GNU General Public License as published by the Free Software Foundation; either version 2"),
+    ("lgpl-3", "GNU Lesser General Public License as published by the Free Software Foundation, either version 3"),
+    ("agpl-3", "GNU Affero General Public License as published by the Free Software Foundation, either version 3"),
+    ("apache-2", "SPDX-License-Identifier: Apache-2.0"),
+    ("gpl-3", "SPDX-License-Identifier: GPL-3.0"),
+    ("gpl-2", "SPDX-License-Identifier: GPL-2.0"),
+    ("lgpl-3", "SPDX-License-Identifier: LGPL-3.0"),
+    ("agpl-3", "SPDX-License-Identifier: AGPL-3.0"),
+    ("mpl-2", "SPDX-License-Identifier: MPL-2.0"),
+    ("isc", "SPDX-License-Identifier: ISC"),
+    ("bsd", "SPDX-License-Identifier: BSD"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"),
     ("mpl-2", "Subject to the terms of the Mozilla Public License, v. 2.0"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     ("cc-by", "Licensed under a Creative Commons Attribution 4.0 International License"),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
+    ("cc-by-sa", "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
 )
 CONTAINMENT_PERCENT = 90
 # Words on either side of a rare word that may belong to its notice; the longest template has 16.
