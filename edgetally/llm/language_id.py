@@ -27,7 +27,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgetally.llm.text import slices, utf8
+from edgetally.llm.text import limit_batches, slices, utf8
 
 UNDETERMINED = "und"
 FEATURES = 4096
@@ -169,8 +169,8 @@ def fit_languages(labelled: DataFrame, sample_per_language: int = 600, centroids
 def judge_texts(texts: list[str | None], model: LanguageModel) -> tuple[list[str], list[float], list[bool]]:
     """Language, score and whether it is rejected of each text."""
     languages, scores, rejected = [], [], []
-    for at in range(0, len(texts), 500):
-        part = texts[at : at + 500]
+    for at in range(0, len(texts), 100):
+        part = texts[at : at + 100]
         known = [bool(model.languages and text and _LETTER.search(text)) for text in part]
         found = iter(())
         if any(known):
@@ -222,6 +222,7 @@ def drop_unidentified(docs: DataFrame) -> DataFrame:
 
     Without labels to learn from, all documents stay.
     """
+    limit_batches(docs.sparkSession)
     model = fit_on_documents(docs)
     if not model.languages:
         return docs

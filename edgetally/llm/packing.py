@@ -28,12 +28,12 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgetally.llm.text import columns, kept_in_worker, slices, stored
+from edgetally.llm.text import columns, kept_in_worker, limit_batches, slices, stored
 
 _BUCKETS, _DIMENSIONS, _BITS = 4096, 3, 10
 # Rows whose distinct words are encoded together, unless their texts are long, and
 # rows whose vectors are projected together.
-_TOGETHER, _PROJECTED = 5000, 500
+_TOGETHER, _PROJECTED = 5000, 100
 
 
 # Latin-1 without white space, controls and "<", which may begin a special token.
@@ -248,6 +248,7 @@ def pack_documents(
                 arrays.append(pa.array(pieces, pa.list_(pa.int32())))
             yield pa.RecordBatch.from_arrays(arrays, names=names + ["ids"] * with_ids)
 
+    limit_batches(docs.sparkSession)
     documents = stored(
         tokenized(docs, tokenizer_file, end_id).withColumn("row", F.monotonically_increasing_id()), "packing-ids"
     )

@@ -48,6 +48,20 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession, most_bytes: int = 4 << 20) -> None:
+    """Let Spark send about 4 MB of rows at a time to Python workers in this session.
+
+    Its default is 64 MB, which both sides hold several times over. A session
+    that asks for less keeps its setting.
+    """
+    current = spark.conf.get(_BATCH_BYTES, "").removesuffix("b")
+    if current.isdigit() and int(current) > most_bytes:
+        spark.conf.set(_BATCH_BYTES, str(most_bytes))
+
+
 def slices(batch: pa.RecordBatch, text: str = "text", most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The batch in parts of about ``most_bytes`` of text, so that long texts come few at a time."""
     lengths = pc.fill_null(pc.binary_length(batch.column(batch.schema.get_field_index(text))), 0)
