@@ -57,7 +57,7 @@ def limit_batches(spark: SparkSession, most_bytes: int = 4 << 20) -> None:
     Its default is 64 MB, which both sides hold several times over. A session
     that asks for less keeps its setting.
     """
-    current = spark.conf.get(_BATCH_BYTES, "").removesuffix("b")
+    current = spark.conf.get(_BATCH_BYTES).removesuffix("b")
     if current.isdigit() and int(current) > most_bytes:
         spark.conf.set(_BATCH_BYTES, str(most_bytes))
 
