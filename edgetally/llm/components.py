@@ -2,9 +2,9 @@
 
 Every step replaces edges by edges to the smallest neighbour (Kiveris et al.,
 "Connected Components in MapReduce and Beyond", 2014), using only grouped
-minima and joins: a node with a third of all edges is pre-aggregated before
-the shuffle. Its edges still meet in one join partition unless the smallest
-neighbours are few enough to be broadcast, which Spark decides by their size.
+minima and joins. A node with a third of all edges is pre-aggregated before
+the shuffle, and the minima are written before the edges meet them: Spark
+splits a hot partition only where both inputs of a join come from a shuffle.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from edgetally.llm.text import stored
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link the larger neighbours of each node to its smallest neighbour or itself."""
     both = edges.unionByName(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
-    smallest = both.groupBy("high").agg(F.min("low").alias("near"))
+    smallest = stored(both.groupBy("high").agg(F.min("low").alias("near")), "components-nearest")
     return (
         edges.select(F.col("low").alias("node"), F.col("high").alias("other"))
         .join(smallest.withColumnRenamed("high", "node"), "node")
@@ -28,7 +28,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link the smaller neighbours of each node, and the node, to the smallest one."""
-    smallest = edges.groupBy("high").agg(F.min("low").alias("near"))
+    smallest = stored(edges.groupBy("high").agg(F.min("low").alias("near")), "components-nearest")
     moved = edges.join(smallest, "high").select(F.col("low").alias("high"), F.col("near").alias("low"))
     return moved.unionByName(smallest.withColumnRenamed("near", "low"))
 

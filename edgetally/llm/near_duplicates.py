@@ -53,10 +53,10 @@ ESTIMATE_MARGIN = 0.3
 # Members that every class of an open bucket is tried with before all others.
 HUBS = 8
 
-_WORDS = SKETCH_BITS // 64
+_SKETCH = [f"sketch{i}" for i in range(SKETCH_BITS // 64)]
 _SIGNATURES = (
     "doc_id long, text_hash long, set_id binary, n_shingles long, bands array<long>, "
-    + ", ".join(f"sketch{i} long" for i in range(_WORDS))
+    + ", ".join(f"{name} long" for name in _SKETCH)
 )
 _MULTIPLIERS = (mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _SALTS = mix(np.arange(1001, 1001 + SAMPLES, dtype=np.uint64))
@@ -92,12 +92,12 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text in texts:
             found = shingle_set(ascii_lower_bytes(text))
             if not len(found):
-                rows.append((None, 0, None, *[None] * _WORDS))
+                rows.append((None, 0, None, *[None] * len(_SKETCH)))
                 continue
             samples = min_hashes(found)
             digest = hashlib.blake2b(found.tobytes(), digest_size=16).digest()
             rows.append((digest, len(found), band_keys(samples), *odd_sketch(samples).tolist()))
-        set_id, n, bands, *sketch = zip(*rows) if rows else [()] * (3 + _WORDS)
+        set_id, n, bands, *sketch = zip(*rows) if rows else [()] * (3 + len(_SKETCH))
         yield pa.RecordBatch.from_arrays(
             [
                 pa.array(ids, pa.int64()),
@@ -107,7 +107,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(bands, pa.list_(pa.int64())),
                 *(pa.array(x, pa.int64()) for x in sketch),
             ],
-            names=["doc_id", "text_hash", "set_id", "n_shingles", "bands", *(f"sketch{i}" for i in range(_WORDS))],
+            names=["doc_id", "text_hash", "set_id", "n_shingles", "bands", *_SKETCH],
         )
 
 
@@ -118,9 +118,10 @@ def signatures(docs: DataFrame) -> DataFrame:
     ).mapInArrow(_sign, _SIGNATURES)
 
 
-def _differing_bits(a: str, b: str) -> Column:
-    counts = [F.bit_count(F.col(f"{a}.sketch{i}").bitwiseXOR(F.col(f"{b}.sketch{i}"))) for i in range(_WORDS)]
-    return sum(counts[1:], counts[0])
+def _may_be_similar(a: str, b: str) -> Column:
+    """Whether the sketches of two rows leave the similarity possible."""
+    counts = [F.bit_count(F.col(f"{a}.{name}").bitwiseXOR(F.col(f"{b}.{name}"))) for name in _SKETCH]
+    return sum(counts[1:], counts[0]) <= _most_differing_bits(SIMILARITY_PERCENT / 100 - ESTIMATE_MARGIN)
 
 
 def _most_differing_bits(similarity: float) -> int:
@@ -155,15 +156,19 @@ def _full_sets(docs: DataFrame, classes: DataFrame, members: DataFrame) -> DataF
     )
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
-    """The candidate pairs ``(low, high)`` whose full sets meet the threshold."""
-    sketches = classes.select("num", *(f"sketch{i}" for i in range(_WORDS)))
-    likely = (
+def _likely(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The candidate pairs ``(low, high)`` that their sketches don't rule out."""
+    sketches = classes.select("num", *_SKETCH)
+    return (
         pairs.join(sketches.alias("a"), F.col("low") == F.col("a.num"))
         .join(sketches.alias("b"), F.col("high") == F.col("b.num"))
-        .filter(_differing_bits("a", "b") <= _most_differing_bits(SIMILARITY_PERCENT / 100 - ESTIMATE_MARGIN))
+        .filter(_may_be_similar("a", "b"))
         .select("low", "high")
     )
+
+
+def _confirmed(likely: DataFrame, sets: DataFrame) -> DataFrame:
+    """The candidate pairs ``(low, high)`` whose full sets meet the threshold."""
     shared = F.size(F.array_intersect("a.shingles", "b.shingles"))
     total = F.size("a.shingles") + F.size("b.shingles") - shared
     return (
@@ -174,10 +179,11 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFra
     )
 
 
-def _outside_main(members: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Members, with their ``root``, of buckets that span components.
+def _spanning(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Members of buckets that span components, with their ``root`` and the bucket's ``main`` one.
 
-    First those outside their bucket's largest component, then all.
+    Both sides of every join on buckets are written first, so that Spark can
+    split the members of a hot bucket over several tasks.
     """
     placed = members.join(roots.withColumnRenamed("node", "num"), "num", "left").withColumn(
         "root", F.coalesce("root", "num")
@@ -190,32 +196,43 @@ def _outside_main(members: DataFrame, roots: DataFrame) -> tuple[DataFrame, Data
         .filter("parts > 1")
         .drop("parts")
     )
-    spanning = placed.join(main, "bucket")
-    return spanning.filter("root != main"), spanning
+    return stored(placed.join(stored(main, "near-duplicate-main"), "bucket"), "near-duplicate-spanning")
 
 
-def _across(some: DataFrame, others: DataFrame, where: Column | None = None) -> DataFrame:
-    """Pairs that share a bucket but no component."""
-    same = (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.root") != F.col("y.root"))
-    same = same if where is None else same & where
+def _across(spanning: DataFrame, others: DataFrame, where: Column | None = None) -> DataFrame:
+    """Likely pairs of members outside their bucket's largest component with ``others`` of the bucket.
+
+    The sketches are compared within the join, so pairs that they rule out are
+    never written.
+    """
+    apart = (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.root") != F.col("y.root"))
+    apart = apart if where is None else apart & where
     return (
-        some.alias("x")
-        .join(others.alias("y"), same)
+        spanning.filter("root != main")
+        .alias("x")
+        .join(others.alias("y"), apart & _may_be_similar("x", "y"))
         .select(F.least("x.num", "y.num").alias("low"), F.greatest("x.num", "y.num").alias("high"))
         .distinct()
     )
 
 
-def _hub_pairs(members: DataFrame, roots: DataFrame) -> DataFrame:
+def _hub_pairs(members: DataFrame, roots: DataFrame, classes: DataFrame) -> DataFrame:
     """Members outside their bucket's largest component, each with a few of the others."""
-    outside, spanning = _outside_main(members, roots)
+    spanning = _spanning(members, roots).join(classes.select("num", *_SKETCH), "num")
     hubs = spanning.groupBy("bucket", F.pmod("num", F.lit(HUBS))).agg(
-        F.min_by("root", "num").alias("root"), F.min("num").alias("num")
+        *(F.min_by(name, "num").alias(name) for name in ("root", *_SKETCH)), F.min("num").alias("num")
     )
-    return _across(outside, hubs)
+    return _across(spanning, stored(hubs, "near-duplicate-hubs"))
+
 
+def _rare_pairs(members: DataFrame, roots: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Members of different components that share one of their rarest shingles."""
+    rare = _rare_shingles(_spanning(members, roots), sets)
+    spanning = _spanning(rare, roots).join(classes.select("num", *_SKETCH), "num")
+    return _across(spanning, spanning, _may_reach_threshold())
 
-def _rare_shingles(members: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
+
+def _rare_shingles(spanning: DataFrame, sets: DataFrame) -> DataFrame:
     """The rarest shingles (as ``bucket``) of classes in buckets that span components.
 
     Two sets at the threshold must share one of their rarest shingles, as many
@@ -223,22 +240,22 @@ def _rare_shingles(members: DataFrame, roots: DataFrame, sets: DataFrame) -> Dat
     one class has come first and match nothing. ``left`` counts a set's
     shingles from this one on, which bounds what two sets can share.
     """
-    _, spanning = _outside_main(members, roots)
     chosen = sets.join(spanning.select("num").distinct(), "num")
     held = chosen.select("num", F.size("shingles").alias("size"), F.explode("shingles").alias("bucket"))
     holders = held.groupBy("bucket").agg(F.count(F.lit(1)).alias("holders")).filter("holders > 1")
     prefix = F.col("size") - F.ceil(SIMILARITY_PERCENT * F.col("size") / 100) + 1
     ranked = (
-        held.join(holders, "bucket")
+        held.join(stored(holders, "near-duplicate-holders"), "bucket")
         .groupBy("num", "size")
         .agg(F.array_sort(F.collect_list(F.struct("holders", "bucket"))).alias("common"))
     )
     wanted = (prefix - (F.col("size") - F.size("common"))).cast("int")
-    return (
+    rare = (
         ranked.filter(wanted > 0)
         .select("num", "size", F.size("common").alias("n"), F.posexplode(F.slice("common", F.lit(1), wanted)))
         .select(F.col("col.bucket").alias("bucket"), "num", "size", (F.col("n") - F.col("pos")).alias("left"))
     )
+    return stored(rare, "near-duplicate-rare-shingles")
 
 
 def _may_reach_threshold() -> Column:
@@ -261,7 +278,7 @@ def mark_near_duplicates(docs: DataFrame) -> DataFrame:
     of one id with different texts apart.
     """
     signed = stored(signatures(docs), "near-duplicate-signatures")
-    first = [F.first(c).alias(c) for c in ("bands", *(f"sketch{i}" for i in range(_WORDS)))]
+    first = [F.first(c).alias(c) for c in ("bands", *_SKETCH)]
     classes = stored(
         signed.filter("set_id is not null")
         .groupBy("set_id")
@@ -273,7 +290,10 @@ def mark_near_duplicates(docs: DataFrame) -> DataFrame:
     # Copies mostly come after their original, so the oldest member is the likeliest hub.
     centres = banded.groupBy("bucket").agg(F.min_by("num", "doc_id").alias("centre"), F.count(F.lit(1)).alias("size"))
     members = stored(
-        banded.drop("doc_id").join(centres.filter("size > 1").drop("size"), "bucket"), "near-duplicate-buckets"
+        banded.drop("doc_id").join(
+            stored(centres.filter("size > 1").drop("size"), "near-duplicate-centres"), "bucket"
+        ),
+        "near-duplicate-buckets",
     )
     stars = (
         members.filter("centre != num")
@@ -281,10 +301,9 @@ def mark_near_duplicates(docs: DataFrame) -> DataFrame:
         .distinct()
     )
     sets = stored(_full_sets(docs, classes, members), "near-duplicate-sets")
-    roots = connected_components(_confirmed(stars, classes, sets))
-    roots = _joined(roots, _confirmed(_hub_pairs(members, roots), classes, sets))
-    rare = stored(_rare_shingles(members, roots, sets), "near-duplicate-rare-shingles")
-    roots = _joined(roots, _confirmed(_across(*_outside_main(rare, roots), _may_reach_threshold()), classes, sets))
+    roots = connected_components(_confirmed(_likely(stars, classes), sets))
+    roots = _joined(roots, _confirmed(_hub_pairs(members, roots, classes), sets))
+    roots = _joined(roots, _confirmed(_rare_pairs(members, roots, classes, sets), sets))
     grouped = classes.join(roots.withColumnRenamed("node", "num"), "num", "left").select(
         "set_id", "doc_id", F.coalesce("root", "num").alias("root")
     )

@@ -9,7 +9,7 @@ none fits, it steps back and marks the position as failed in a bitfield, so
 no position is tried twice.
 
 A text is cut where no piece can span two characters (a space before a word,
-say), and the cuts' encodings are kept in a bounded cache.
+say), and the encodings of short cuts are kept in a cache bounded by bytes.
 
 Only models without text normalisation are supported, which covers models
 whose normaliser is ``identity``. Unknown characters become byte pieces.
@@ -19,7 +19,8 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Iterable, Iterator
+import sys
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,7 +29,30 @@ from pyspark.sql import functions as F
 from edgetally.llm.text import columns, kept_in_worker, sha256_hex, utf8
 
 SPACE = "▁"
-_CACHED = 800_000
+# Bytes of encodings kept, and the longest text worth keeping.
+_CACHE_BYTES, _CACHED_LENGTH = 160 << 20, 40
+_CACHED_PAIRS = 200_000
+
+
+class EncodingCache:
+    """Encodings (ids joined by commas) by text, up to about ``most_bytes``.
+
+    They lie in two halves. When the recent half is full it becomes the older
+    one, and what was not asked for since the last time goes.
+    """
+
+    def __init__(self, most_bytes: int):
+        self._half, self._used = most_bytes // 2, 0
+        self.recent: dict[str, str] = {}
+        self.older: dict[str, str] = {}
+
+    def keep(self, text: str, ids: str) -> None:
+        if len(text) > _CACHED_LENGTH:
+            return
+        self._used += sys.getsizeof(text) + sys.getsizeof(ids) + 100  # and the entry itself
+        if self._used > self._half:
+            self.older, self.recent, self._used = self.recent, {}, 0
+        self.recent[text] = ids
 
 
 class PieceTokenizer:
@@ -65,7 +89,7 @@ class PieceTokenizer:
         self._shorter: dict[str, str | None] = {}
         self._merges: dict[str, tuple[float, str, str] | None] = {}
         self._fits: dict[tuple[str, str], bool] = {}
-        self._cache: dict[str, tuple] = {}
+        self.cache = EncodingCache(_CACHE_BYTES)
 
     def merge(self, text: str, stop: int = 1) -> list[str]:
         """The plain method: merge the best-scored, leftmost pair until none or ``stop`` parts are left."""
@@ -136,7 +160,7 @@ class PieceTokenizer:
             if not failed >> end & 1:
                 fit = fits.get((last, piece))
                 if fit is None:
-                    if len(fits) >= _CACHED:
+                    if len(fits) >= _CACHED_PAIRS:
                         fits.clear()
                     fit = fits[last, piece] = self._made(piece) is not None and self._fit(last, piece)
                 if fit:
@@ -173,21 +197,23 @@ class PieceTokenizer:
         """The text with its leading space, cut into words, each with the spaces before it."""
         return self._chunk.findall(SPACE + text.replace(" ", SPACE)) if text else []
 
-    def encoded(self, text: str, keep: Callable[[tuple[int, ...]], object]) -> Iterable:
-        """``keep`` of the ids of every chunk of the text, in order."""
-        cache, out = self._cache, []
-        for chunk in self.chunks(text):
-            found = cache.get(chunk)
-            if found is None:
-                if len(cache) >= _CACHED:
-                    cache.clear()
-                found = cache[chunk] = keep(tuple([i for cut in self._cuts(chunk) for i in self._ids_of(cut)]))
-            out.append(found)
-        return out
+    def encode_joined(self, text: str | None) -> str:
+        """Ids of the whole text joined by commas, without begin or end ids."""
+        cache, out = self.cache, []
+        for chunk in self.chunks(text or ""):
+            ids = cache.recent.get(chunk)
+            if ids is None:
+                ids = cache.older.get(chunk)
+                if ids is None:
+                    ids = ",".join([str(i) for cut in self._cuts(chunk) for i in self._ids_of(cut)])
+                cache.keep(chunk, ids)
+            out.append(ids)
+        return ",".join(out)
 
     def encode(self, text: str | None) -> list[int]:
         """Ids of the whole text, without begin or end ids."""
-        return [i for ids in self.encoded(text or "", tuple) for i in ids]
+        joined = self.encode_joined(text)
+        return [int(i) for i in joined.split(",")] if joined else []
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of the ids; bytes that are not UTF-8 become replacement characters."""
@@ -221,14 +247,14 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = kept_in_worker(("pieces", model_file), lambda: PieceTokenizer(model_file))
-        keep = lambda ids: (len(ids), ",".join(map(str, ids)), ids)
         for doc_ids, texts in columns(batches, "doc_id", "text"):
             counts, ids_digests, text_digests = [], [], []
             for text in texts:
-                parts = tokenizer.encoded(text or "", keep)
-                counts.append(sum(p[0] for p in parts))
-                ids_digests.append(sha256_hex(",".join([p[1] for p in parts]).encode()))
-                text_digests.append(sha256_hex(utf8(tokenizer.decode([i for p in parts for i in p[2]]))))
+                joined = tokenizer.encode_joined(text)
+                ids = list(map(int, joined.split(","))) if joined else []
+                counts.append(len(ids))
+                ids_digests.append(sha256_hex(joined.encode()))
+                text_digests.append(sha256_hex(utf8(tokenizer.decode(ids))))
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(doc_ids, pa.int64()),

@@ -5,15 +5,16 @@ windows. A text with under 50 words, or with over half of its words in
 repeated windows, fails.
 
 Distribution rule: two histograms of a text, one over classes of characters
-and one over common words of several languages, are compared with the same
-histograms of whole languages by Jensen-Shannon distance (0 to 1). A text is
-rejected when it is far from every language in either histogram. Short texts
-have unsteady histograms, so texts under a minimum length are not judged, and
-the distance allowed in common words shrinks with the root of the length.
-
-The language references are the summed histograms of all documents with a
-``lang`` label. Defined cases: a null text has no words; a table without
-labels has no references and rejects nothing by distance.
+and one over the most frequent words of a language, are compared with the same
+histograms of the whole language by Jensen-Shannon distance (0 to 1). A text
+stays when it is near some language in both histograms. Short texts have
+unsteady histograms, so texts under a minimum length are not judged, and the
+distance allowed in common words shrinks with the root of the length.
+
+The frequent words and both references of a language come from all documents
+with its ``lang`` label. Defined cases: a null text has no words; a table
+without labels has no references and rejects nothing by distance; words of
+equal frequency are taken in alphabetical order; repeated rows count each time.
 """
 
 from __future__ import annotations
@@ -21,31 +22,22 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgetally.llm.text import stored
 
-# Frequent short words of English, French, German and Spanish.
-COMMON_WORDS = (
-    "the of and to in is that for with on by as "
-    "de la le et les des en un une que qui dans "
-    "der die und das von zu den mit sich ist nicht ein "
-    "el los y las por con una para se del al su"
-).split()
-
 _WHITE = " \t\n\x0b\f\r"
 _SYMBOLS = "#*$%&|<>"
 _DIGITS = "0123456789"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
-# Places of up to 67 million words fit beside a window's hash.
-_PLACE_BITS = 26
-
 MIN_WORDS, MAX_REPEATED_PERCENT = 50, 50
 JUDGED_WORDS = 100
+# Frequent words that stand for a language.
+COMMON_WORDS = 12
 # Set between labelled good and bad texts: the good ones reach 0.23 in character
-# classes, and in common words they stay below 0.17 + 1.16 / sqrt(words).
+# classes and, in common words, 0.17 + 0.7 / sqrt(words).
 MAX_CLASS_DISTANCE = 0.28
 WORD_DISTANCE, WORD_DISTANCE_SPREAD = 0.17, 1.16
 
@@ -57,27 +49,20 @@ def _without(text: Column, characters: str) -> Column:
 def _covered_words(hashes: Column) -> Column:
     """Words covered by the windows whose hash occurs twice or more.
 
-    Part of a window's hash and its place are packed into one number, so
-    sorting plain numbers puts equal windows side by side; neighbours count
-    as equal when their whole hashes are.
+    Sorting puts equal windows side by side, each with its place in the text.
     """
 
     def covered(ordered: Column) -> Column:
-        place = lambda x: x.bitwiseAND(F.lit((1 << _PLACE_BITS) - 1)).cast("int")
-
-        def same(x: Column, y: Column) -> Column:
-            close = F.shiftright(x, _PLACE_BITS) == F.shiftright(y, _PLACE_BITS)
-            return F.coalesce(close & (F.get(hashes, place(x)) == F.get(hashes, place(y))), F.lit(False))
-
-        repeated = F.filter(ordered, lambda x, i: same(x, F.get(ordered, i - 1)) | same(x, F.get(ordered, i + 1)))
-        return _bound(F.sort_array(F.transform(repeated, place)), widths)
+        same = lambda x, i: F.coalesce(x["hash"] == F.get(ordered, i)["hash"], F.lit(False))
+        repeated = F.filter(ordered, lambda x, i: same(x, i - 1) | same(x, i + 1))
+        return _bound(F.sort_array(F.transform(repeated, lambda x: x["place"])), widths)
 
     def widths(places: Column) -> Column:
         gaps = F.transform(places, lambda at, i: F.least(F.lit(3), F.coalesce(F.get(places, i + 1) - at, F.lit(3))))
         return F.aggregate(gaps, F.lit(0).cast("long"), lambda total, x: total + x)
 
-    packed = F.transform(hashes, lambda h, i: F.shiftleft(h, _PLACE_BITS).bitwiseOR(i.cast("long")))
-    return _bound(F.sort_array(packed), covered)
+    placed = F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("place")))
+    return _bound(F.sort_array(placed), covered)
 
 
 def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -95,26 +80,44 @@ def _repeated_words(words: Column) -> Column:
     )
 
 
-def _common_word_counts(words: Column) -> Column:
-    """Counts of the common words and, last, of all other words."""
-    hits = F.filter(words, lambda w: w.isin(COMMON_WORDS))
+def _words(text: Column) -> Column:
+    trimmed = F.btrim(text, F.lit(_WHITE))
+    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, f"[{_WHITE}]+"))
+
+
+def common_words(docs: DataFrame) -> dict[str, list[str]]:
+    """The most frequent words, of those with a letter, of each labelled language."""
+    labelled = docs.filter("lang is not null and text is not null")
+    words = labelled.select("lang", F.explode(_words(F.col("text"))).alias("word"))
+    order = Window.partitionBy("lang").orderBy(F.col("count").desc(), "word")
+    counts = words.groupBy("lang", "word").count().filter(F.col("word").rlike(r"\p{L}"))
+    top = counts.withColumn("rank", F.row_number().over(order))
+    found: dict[str, list[str]] = {}
+    for row in top.filter(F.col("rank") <= COMMON_WORDS).orderBy("lang", "rank").collect():
+        found.setdefault(row.lang, []).append(row.word)
+    return found
+
+
+def _counts_of(common: list[str], words: Column) -> Column:
+    """How often each of the common words occurs."""
 
     def counted(joined: Column) -> Column:
         size = F.length(joined)
-        counts = [
-            ((size - F.length(F.replace(joined, F.lit(f" {w} "), F.lit("")))) / (len(w) + 2)).cast("long")
-            for w in COMMON_WORDS
-        ]
-        return F.array(*counts)
-
+        return F.array(
+            *(
+                ((size - F.length(F.replace(joined, F.lit(f" {w} "), F.lit("")))) / (len(w) + 2)).cast("long")
+                for w in common
+            )
+        ).cast("array<long>")
+
+    hits = F.filter(words, lambda w: w.isin(common))
     return _bound(F.concat(F.lit(" "), F.array_join(hits, "  "), F.lit(" ")), counted)
 
 
-def quality_features(docs: DataFrame) -> DataFrame:
-    """Per row: doc_id, lang, the plain figures and both histograms."""
-    blank = f"[{_WHITE}]+"
+def quality_features(docs: DataFrame, common: list[str]) -> DataFrame:
+    """Per row: doc_id, lang, the plain figures, character classes and counts of the common words."""
     base = docs.select("doc_id", "lang", F.coalesce("text", F.lit("")).alias("text"))
-    split = base.withColumn("_trimmed", F.btrim("text", F.lit(_WHITE))).select(
+    split = base.select(
         "doc_id",
         "lang",
         F.length("text").alias("_chars"),
@@ -122,9 +125,7 @@ def quality_features(docs: DataFrame) -> DataFrame:
         # All that is neither a lower-case ASCII letter, nor white space, nor beyond ASCII.
         F.regexp_replace("text", r"[a-z\s\x0B\x80-\x{10FFFF}]+", "").alias("_rest"),
         F.filter(F.split("text", "\n"), lambda line: F.length(F.btrim(line, F.lit(_WHITE))) > 0).alias("_lines"),
-        F.when(F.col("_trimmed") == "", F.array().cast("array<string>"))
-        .otherwise(F.split("_trimmed", blank))
-        .alias("_words"),
+        _words(F.col("text")).alias("_words"),
     )
     words, rest = F.col("_words"), F.col("_rest")
     counted = split.select(
@@ -140,9 +141,8 @@ def quality_features(docs: DataFrame) -> DataFrame:
         F.length(rest).cast("long").alias("_marks"),
         F.col("_wide").cast("long").alias("_wide"),
         F.col("_chars").cast("long").alias("_chars"),
-        _common_word_counts(words).alias("_common"),
+        _counts_of(common, words).alias("common"),
     )
-    total = reduce(lambda a, b: a + b, [F.col("_common")[i] for i in range(len(COMMON_WORDS))])
     return counted.select(
         "doc_id",
         "lang",
@@ -160,53 +160,72 @@ def quality_features(docs: DataFrame) -> DataFrame:
             "_wide",
             F.greatest(F.col("word_chars") - F.col("_marks") - F.col("_wide"), F.lit(0)),
         ).alias("classes"),
-        F.concat("_common", F.array(F.col("n_words") - total)).alias("common"),
+        "common",
     )
 
 
-def language_references(features: DataFrame, column: str, bins: int) -> list[list[float]]:
-    """The histogram of each labelled language, as shares."""
-    sums = features.filter("lang is not null").groupBy("lang").agg(*(F.sum(F.col(column)[i]) for i in range(bins)))
-    rows = [[float(x) for x in row[1:]] for row in sums.collect()]
-    return [[x / sum(row) for x in row] for row in rows if sum(row)]
-
-
-def jensen_shannon(shares: Column, reference: list[float]) -> Column:
+def jensen_shannon(shares: list[Column], reference: list[float]) -> Column:
     """Jensen-Shannon distance (base 2, so 0 to 1) of two histograms given as shares.
 
     Bins that are empty on the left add half their share on the right; only
     the others need logarithms.
     """
 
-    def term(p: Column, q: Column) -> Column:
-        return F.when(p == 0, q).otherwise(
-            p * F.log2(2 * p / (p + q)) + F.when(q > 0, q * F.log2(2 * q / (p + q))).otherwise(0.0)
-        )
+    def term(p: Column, q: float) -> Column:
+        if not q:
+            return p
+        return F.when(p == 0, F.lit(q)).otherwise(p * F.log2(2 * p / (p + q)) + q * F.log2(2 * q / (p + q)))
 
-    terms = [term(F.get(shares, F.lit(i)), F.lit(q)) for i, q in enumerate(reference)]
+    terms = [term(p, q) for p, q in zip(shares, reference)]
     return F.sqrt(F.greatest(reduce(lambda a, b: a + b, terms) / 2, F.lit(0.0)))
 
 
-def _nearest(counts: str, references: list[list[float]]) -> Column:
-    """Distance to the nearest language, 0 without any."""
-    total = F.aggregate(counts, F.lit(0).cast("long"), lambda a, x: a + x)
-    return _bound(
-        F.transform(counts, lambda x: x / total),
-        lambda shares: F.array_min(F.array(*(jensen_shannon(shares, r) for r in references) or [F.lit(0.0)])),
+def _sum(values: list) -> Column:
+    return reduce(lambda a, b: a + b, values)
+
+
+def _distances(features: DataFrame, words: dict[str, list[str]], common: list[str], allowed: Column) -> Column:
+    """Both distances to the language that a text fits best, with their larger share of what is allowed."""
+    classes = [F.col("classes")[i] for i in range(7)]
+    counts = [F.col("common")[i] for i in range(len(common))]
+    sums = features.filter("lang is not null").groupBy("lang").agg(
+        F.sum("n_words"), *(F.sum(c) for c in (*classes, *counts))
     )
+    fits = []
+    for lang, n_words, *row in sums.collect():
+        if not n_words:
+            continue
+        characters, own = row[:7], [common.index(w) for w in words[lang]]
+        held = [row[7 + i] for i in own]
+        class_distance = jensen_shannon([c / _sum(classes) for c in classes], [x / sum(characters) for x in characters])
+        word_distance = jensen_shannon(
+            [c / F.col("n_words") for c in (*(counts[i] for i in own), F.col("n_words") - _sum([counts[i] for i in own]))],
+            [x / n_words for x in (*held, n_words - sum(held))],
+        )
+        fits.append(
+            _bound(
+                F.struct(class_distance.alias("classes"), word_distance.alias("words")),
+                lambda d: F.struct(
+                    F.greatest(d["classes"] / MAX_CLASS_DISTANCE, d["words"] / allowed).alias("used"),
+                    d["classes"].alias("classes"),
+                    d["words"].alias("words"),
+                ),
+            )
+        )
+    none = F.struct(*(F.lit(0.0).alias(name) for name in ("used", "classes", "words")))
+    return F.array_min(F.array(*fits or [none]))
 
 
 def score_quality(docs: DataFrame) -> DataFrame:
     """Per row: the plain figures, base_failed, kept and both distances."""
-    features = stored(quality_features(docs), "quality-features")
-    classes = language_references(features, "classes", 7)
-    common = language_references(features, "common", len(COMMON_WORDS) + 1)
+    words = common_words(docs)
+    common = sorted({w for own in words.values() for w in own})
+    features = stored(quality_features(docs, common), "quality-features")
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     )
-    most = WORD_DISTANCE + WORD_DISTANCE_SPREAD / F.sqrt("n_words")
-    far = (F.col("class_distance") > MAX_CLASS_DISTANCE) | (F.col("word_distance") > most)
-    judged = F.col("n_words") >= JUDGED_WORDS
+    allowed = WORD_DISTANCE + WORD_DISTANCE_SPREAD / F.sqrt("n_words")
+    nearest = F.when(F.col("n_words") >= JUDGED_WORDS, _distances(features, words, common, allowed))
     return features.select(
         "doc_id",
         "n_words",
@@ -215,6 +234,10 @@ def score_quality(docs: DataFrame) -> DataFrame:
         "n_dup_lines",
         "n_repeat_words",
         failed.alias("base_failed"),
-        F.when(judged, _nearest("classes", classes)).alias("class_distance"),
-        F.when(judged, _nearest("common", common)).alias("word_distance"),
-    ).withColumn("kept", ~F.col("base_failed") & ~F.coalesce(far, F.lit(False)))
+        nearest.alias("_nearest"),
+    ).select(
+        "*",
+        F.col("_nearest.classes").alias("class_distance"),
+        F.col("_nearest.words").alias("word_distance"),
+        (~F.col("base_failed") & ~F.coalesce(F.col("_nearest.used") > 1, F.lit(False))).alias("kept"),
+    ).drop("_nearest")

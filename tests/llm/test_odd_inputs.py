@@ -1,18 +1,25 @@
 """Corpus operators on hostile texts, clashing columns and odd tables; all of it made up."""
 
 import os
+import random
+import sys
 import time
 
 import pytest
 from pyspark.sql import functions as F
 
+import edgetally.llm.components as components
+import edgetally.llm.near_duplicates as near
 from edgetally.llm.exact_duplicates import drop_exact_duplicates, mark_exact_duplicates
 from edgetally.llm.language_id import drop_unidentified, fit_languages, predict_languages
 from edgetally.llm.license_scan import CONTAINMENT_PERCENT, TEMPLATES, _template_words, scan_licenses
 from edgetally.llm.near_duplicates import drop_near_duplicates
 from edgetally.llm.packing import pack_documents
+from edgetally.llm.piece_tokenizer import EncodingCache
+from edgetally.llm.quality import common_words, score_quality
 from edgetally.llm.secret_scan import find_secrets, redact_secrets
 from edgetally.llm.warc import archive_round_trip, open_file_system
+from tests.llm import plain
 
 SSH_LINE = "AAAAC3NzaC1lZDI1NTE5AAAAIAABAgMEBQYHCAkKCwwNDg8QERITFBUWFxgZGhscHR4f\n"
 
@@ -51,24 +58,78 @@ def test_filters_keep_the_tables_own_columns(spark):
         assert pack_documents(docs, file).select("doc_id").distinct().count() == 12
 
 
-def test_a_hot_text_is_split_over_tasks(spark):
+@pytest.fixture
+def low_skew_limits(spark):
+    """Limits low enough for small tables to have hot partitions."""
     small = {
         "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20000", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10000",
     }
     before = {name: spark.conf.get(name, None) for name in small}
-    try:
-        for name, value in small.items():
-            spark.conf.set(name, value)
-        ids = spark.range(0, 60_000, numPartitions=12)
-        docs = ids.select(F.col("id").alias("doc_id"), F.when(F.col("id") % 100 != 0, "hot").otherwise(F.col("id").cast("string")).alias("text"))
-        marked = mark_exact_duplicates(docs)
-        assert len([r for r in marked.collect() if r.group_size == 59_400]) == 59_400
-        assert "skew=true" in marked._jdf.queryExecution().executedPlan().toString()
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    for name, value in small.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def _is_split(df):
+    return "skew=true" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_hot_text_is_split_over_tasks(spark, low_skew_limits):
+    ids = spark.range(0, 60_000, numPartitions=12)
+    docs = ids.select(F.col("id").alias("doc_id"), F.when(F.col("id") % 100 != 0, "hot").otherwise(F.col("id").cast("string")).alias("text"))
+    marked = mark_exact_duplicates(docs)
+    assert len([r for r in marked.collect() if r.group_size == 59_400]) == 59_400
+    assert _is_split(marked)
+
+
+def test_edges_of_a_hot_node_are_split_over_tasks(spark, low_skew_limits):
+    ids = spark.range(1, 60_001, numPartitions=12)
+    edges = ids.select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") - 1).alias("low"), F.col("id").alias("high"))
+    step = components._large_star(edges)
+    assert len(step.collect()) == 60_000
+    assert _is_split(step)
+
+
+def test_one_bucket_for_all_documents_loses_no_link(spark, monkeypatch):
+    # Made-up texts: groups of similar ones, of which the bucket's oldest member knows only its own.
+    rng, texts = random.Random(9), []
+    for _ in range(40):
+        words = [f"w{rng.randrange(10**6)}" for _ in range(60)]
+        texts += [" ".join(words), " ".join([*words[:-4], "another", "end"]), " ".join(["new", *words[3:]])]
+    rows = list(enumerate(rng.sample(texts, len(texts))))
+    signatures = near.signatures
+    monkeypatch.setattr(near, "signatures", lambda docs: signatures(docs).withColumn("bands", F.array(F.lit(7).cast("long"))))
+    marked = near.mark_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    found = sorted((r.doc_id, r.n_shingles, r.component_id) for r in marked.collect())
+    assert found == plain.near_duplicates(rows)
+    assert len({component for _, _, component in found}) == 40
+
+
+def test_frequent_words_are_learned_for_every_language(spark):
+    # Made-up languages with frequent words of their own; a menu has none of them.
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choices("abcdefghij", k=6))
+    frequent = {lang: [f"{lang}{i}" for i in "abcd"] for lang in ("ka", "lo", "mi", "nu", "po")}
+    prose = lambda lang: " ".join(word() if i % 4 else rng.choice(frequent[lang]) for i in range(200))
+    rows = [(i * 10 + n, prose(lang), lang) for i in range(20) for n, lang in enumerate(frequent)]
+    rows += [(1000, " ".join(word() for _ in range(200)), None), (1001, prose("po"), None), (1002, None, "po"), (1003, "", "zz")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {lang: set(frequent[lang]) <= set(words) for lang, words in common_words(docs).items() if lang != "zz"} == dict.fromkeys(frequent, True)
+    assert {r.doc_id for r in score_quality(docs).collect() if not r.kept} == {1000, 1002, 1003}
+
+
+def test_kept_encodings_are_bounded_by_bytes():
+    cache, texts = EncodingCache(1 << 20), [f"word{i}" for i in range(50_000)]
+    for text in texts:
+        cache.keep(text, "1,2,3")
+        cache.keep(text * 100, "1")
+    held = {**cache.recent, **cache.older}
+    assert texts[-1] in held and texts[0] not in held
+    assert 1 << 18 < sum(sys.getsizeof(k) + sys.getsizeof(v) for k, v in held.items()) < 1 << 20
 
 
 def test_only_letters_have_a_language(spark):
@@ -102,8 +163,6 @@ def test_license_notices_of_each_family(spark):
 
 
 def test_licenses_are_those_that_some_line_contains(spark):
-    import random
-
     rng, rows = random.Random(3), []
     for label, notice in TEMPLATES:
         for dropped in range(4):
