@@ -69,14 +69,17 @@ class PieceTokenizer:
         self.scores = {self.pieces[i]: model.get_score(i) for i in range(size) if i not in special}
         self.ids = {self.pieces[i]: i for i in range(size) if i not in special}
         self.byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.byte_of = {i: b for b, i in enumerate(self.byte_ids)}
-        self.texts = [
-            "" if i in special else piece.replace(SPACE, " ") for i, piece in enumerate(self.pieces)
-        ]
-        self.texts[model.unk_id()] = " ⁇ "
+        texts = ["" if i in special else piece.replace(SPACE, " ") for i, piece in enumerate(self.pieces)]
+        texts[model.unk_id()] = " ⁇ "
+        # By id as written in joined ids.
+        self._bytes = {str(i): text.encode() for i, text in enumerate(texts)}
+        self._bytes.update((str(i), bytes([b])) for b, i in enumerate(self.byte_ids))
+        self._starts_spaced = {str(i) for i, text in enumerate(texts) if text.startswith(" ")}
+        self._written = {piece: str(i) for piece, i in self.ids.items()}
         self._matcher = ahocorasick.Automaton()
         for piece in self.ids:
-            self._matcher.add_word(piece, piece)
+            if len(piece) > 1:  # where none matches, the character itself is taken
+                self._matcher.add_word(piece, piece)
         self._matcher.make_automaton()
         self._bigrams = {piece[i : i + 2] for piece in self.ids for i in range(len(piece) - 1)}
         # Words with the spaces and marks before them. Where some piece holds a
@@ -149,9 +152,8 @@ class PieceTokenizer:
 
     def split(self, text: str) -> list[str]:
         """Encode one cut of text (spaces already written as pieces write them)."""
-        longest = {}
-        for end, piece in self._matcher.iter(text):
-            longest[end - len(piece) + 1] = piece  # ends grow, so the longest stays
+        # Ends grow, so the longest match at each position stays.
+        longest = {end - len(piece) + 1: piece for end, piece in self._matcher.iter(text)}
         at, found, failed, size, last = 0, [], 0, len(text), ""
         fits = self._fits
         piece = longest.get(0, text[0])
@@ -177,15 +179,19 @@ class PieceTokenizer:
                 last = found[-1] if found else ""
             piece = shorter
 
-    def _ids_of(self, cut: str) -> list[int]:
-        ids: list[int] = []
-        for piece in self.split(cut):
-            known = self.ids.get(piece)
-            ids += [known] if known is not None else [self.byte_ids[b] for b in utf8(piece)]
-        return ids
+    def _encode_chunk(self, chunk: str) -> str:
+        written = self._written
+        return ",".join(
+            [written.get(piece) or self._as_bytes(piece) for cut in self._cuts(chunk) for piece in self.split(cut)]
+        )
+
+    def _as_bytes(self, character: str) -> str:
+        return ",".join([str(self.byte_ids[b]) for b in utf8(character)])
 
     def _cuts(self, chunk: str) -> list[str]:
-        """Cut where no piece holds the two characters side by side."""
+        """Cut a long chunk where no piece holds the two characters side by side."""
+        if len(chunk) <= _CACHED_LENGTH:
+            return [chunk]
         cuts, start = [], 0
         for i in range(1, len(chunk)):
             if chunk[i - 1 : i + 1] not in self._bigrams:
@@ -199,43 +205,47 @@ class PieceTokenizer:
 
     def encode_joined(self, text: str | None) -> str:
         """Ids of the whole text joined by commas, without begin or end ids."""
-        cache, out = self.cache, []
-        for chunk in self.chunks(text or ""):
-            ids = cache.recent.get(chunk)
-            if ids is None:
-                ids = cache.older.get(chunk)
-                if ids is None:
-                    ids = ",".join([str(i) for cut in self._cuts(chunk) for i in self._ids_of(cut)])
-                cache.keep(chunk, ids)
-            out.append(ids)
+        chunks = self.chunks(text or "")
+        out = list(map(self.cache.recent.get, chunks))
+        for i in [i for i, ids in enumerate(out) if ids is None]:
+            out[i] = self._looked_up(chunks[i])
         return ",".join(out)
 
+    def _looked_up(self, chunk: str) -> str:
+        """Ids of a chunk that was not among the recent ones when its text began."""
+        cache = self.cache
+        ids = cache.recent.get(chunk)
+        if ids is None:
+            ids = cache.older.get(chunk)
+            if ids is None:
+                ids = self._encode_chunk(chunk)
+            cache.keep(chunk, ids)
+        return ids
+
     def encode(self, text: str | None) -> list[int]:
         """Ids of the whole text, without begin or end ids."""
         joined = self.encode_joined(text)
         return [int(i) for i in joined.split(",")] if joined else []
 
+    def decode_joined(self, joined: str) -> str:
+        """The text of ids joined by commas; bytes that are not UTF-8 become replacement characters."""
+        if not joined:
+            return ""
+        ids = joined.split(",")
+        data = b"".join(map(self._bytes.__getitem__, ids))
+        return _decode_bytes(data[1:] if ids[0] in self._starts_spaced else data)
+
     def decode(self, ids: Iterable[int]) -> str:
-        """The text of the ids; bytes that are not UTF-8 become replacement characters."""
-        texts, byte_of, out, run = self.texts, self.byte_of, [], bytearray()
-        for i in ids:
-            if i in byte_of:
-                run.append(byte_of[i])
-                continue
-            if run:
-                out.append(_decode_bytes(run))
-                run = bytearray()
-            out.append(texts[i] if out else texts[i].removeprefix(" "))
-        if run:
-            out.append(_decode_bytes(run))
-        return "".join(out)
-
-
-def _decode_bytes(run: bytes) -> str:
-    """Decode a run of bytes; each byte outside a whole character is replaced by itself."""
-    return re.sub(
-        "[\udc80-\udcff]", "�", bytes(run).decode("utf-8", "surrogateescape")
-    )
+        """The text of the ids, as ``decode_joined`` gives it."""
+        return self.decode_joined(",".join(map(str, ids)))
+
+
+def _decode_bytes(data: bytes) -> str:
+    """Decode bytes; each one outside a whole character is replaced by itself."""
+    try:
+        return data.decode()
+    except UnicodeDecodeError:
+        return re.sub("[\udc80-\udcff]", "\ufffd", data.decode("utf-8", "surrogateescape"))
 
 
 def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
@@ -251,10 +261,9 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
             counts, ids_digests, text_digests = [], [], []
             for text in texts:
                 joined = tokenizer.encode_joined(text)
-                ids = list(map(int, joined.split(","))) if joined else []
-                counts.append(len(ids))
+                counts.append(joined.count(",") + 1 if joined else 0)
                 ids_digests.append(sha256_hex(joined.encode()))
-                text_digests.append(sha256_hex(utf8(tokenizer.decode(ids))))
+                text_digests.append(sha256_hex(utf8(tokenizer.decode_joined(joined))))
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(doc_ids, pa.int64()),
