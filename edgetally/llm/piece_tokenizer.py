@@ -82,13 +82,17 @@ class PieceTokenizer:
                 self._matcher.add_word(piece, piece)
         self._matcher.make_automaton()
         self._bigrams = {piece[i : i + 2] for piece in self.ids for i in range(len(piece) - 1)}
-        # Words with the spaces and marks before them. Where some piece holds a
-        # mark behind a letter or digit, marks stay with the word before, too.
-        mark = f"(?:[^\\w{SPACE}]|_)"
-        apart = not any(b[0].isalnum() and not b[1].isalnum() and b[1] != SPACE for b in self._bigrams)
-        self._chunk = re.compile(
-            f"{SPACE}*{mark}*[^\\W_]+|{SPACE}*{mark}+|{SPACE}+" if apart else f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+"
-        )
+        # Words with the spaces and marks before them. Letters and digits that
+        # some piece holds before a mark (a power before a full stop, say)
+        # count as marks themselves, so that no piece spans the end of a word.
+        tied: set[str] = set()
+        while more := {
+            a for a, b in self._bigrams if a.isalnum() and a not in tied and b != SPACE and (not b.isalnum() or b in tied)
+        }:
+            tied |= more
+        others = re.escape("".join(sorted(tied)))
+        mark = f"(?:[^\\w{SPACE}]|[_{others}])"
+        self._chunk = re.compile(f"{SPACE}*{mark}*[^\\W_{others}]+|{SPACE}*{mark}+|{SPACE}+")
         self._shorter: dict[str, str | None] = {}
         self._merges: dict[str, tuple[float, str, str] | None] = {}
         self._fits: dict[tuple[str, str], bool] = {}
