@@ -19,6 +19,9 @@ ship_by_value(__name__)
 # Time format of the documents: ISO instant with milliseconds, UTC.
 DOCUMENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
+# Characters after which a JSON array is closed and the next one begun.
+ARRAY_CHARS = 32 << 20
+
 _JSON_OPTIONS = {"timestampFormat": DOCUMENT_TIME_FORMAT, "timeZone": "UTC", "ignoreNullFields": "false"}
 
 
@@ -40,32 +43,33 @@ def request_documents(requests: DataFrame) -> DataFrame:
     return requests.select(request_json(requests).alias("doc"))
 
 
-def _as_array_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Wrap one partition's objects in a JSON array, one object per line."""
-    opened = False
-    pending = None
-    for pdf in batches:
-        docs = pdf["doc"]
-        if docs.empty:
-            continue
-        out = [] if opened else ["["]
-        opened = True
-        if pending is not None:
-            out.append(pending + ",")
-        out.extend((docs.iloc[:-1] + ",").tolist())
-        pending = docs.iloc[-1]
-        yield pd.DataFrame({"value": out})
-    if pending is not None:
-        yield pd.DataFrame({"value": [pending, "]"]})
-
-
-def write_json_arrays(docs: DataFrame, path: str) -> None:
+def _array(docs: list[str]) -> pd.DataFrame:
+    return pd.DataFrame({"value": ["[\n" + ",\n".join(docs) + "\n]"]})
+
+
+def write_json_arrays(docs: DataFrame, path: str, array_chars: int = ARRAY_CHARS) -> None:
     """Write ``doc`` objects so that every output file is one JSON array.
 
-    Each partition streams its objects between ``[`` and ``]``; no partition
-    is ever gathered into a single value, and empty partitions write nothing.
+    A file can't be read in parts, and its reader holds all its objects. So a
+    partition gives a new array, in a file of its own, each time one has
+    reached ``array_chars``. Empty partitions write nothing.
     """
-    docs.select("doc").mapInPandas(_as_array_lines, "value string").write.mode("errorifexists").text(path)
+
+    def as_arrays(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[str] = []
+        size = 0
+        for pdf in batches:
+            for doc in pdf["doc"]:
+                held.append(doc)
+                size += len(doc)
+                if size >= array_chars:
+                    yield _array(held)
+                    held, size = [], 0
+        if held:
+            yield _array(held)
+
+    arrays = docs.select("doc").mapInPandas(as_arrays, "value string")
+    arrays.write.mode("errorifexists").option("maxRecordsPerFile", 1).text(path)
 
 
 def write_json_lines(docs: DataFrame, path: str) -> bool:

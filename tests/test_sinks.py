@@ -35,6 +35,41 @@ def test_history_json_round_trip_keeps_nulls_and_milliseconds(spark, scratch):
     assert doc == {"requestType": None, "asset": "site/a.js", "timestamp": "2024-03-05T10:00:00.123Z", "statusCode": 200}
 
 
+def _bytes_read(spark):
+    """Bytes that this process has read through Hadoop's file systems."""
+    return sum(s.getBytesRead() for s in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+
+def test_history_json_is_read_once_in_bounded_files(spark, scratch):
+    row = F.col("id")
+    reqs = spark.range(0, 20_000, numPartitions=2).select(
+        F.lit("GET").alias("request_type"), F.concat(F.lit("site/"), row).alias("asset"),
+        F.timestamp_seconds(row).alias("ts"), (row % 400 + 200).cast("int").alias("status_code"),
+    )
+    write_json_arrays(request_documents(reqs), f"{scratch}/history.json", array_chars=100_000)
+    files = [f"{scratch}/history.json/{f}" for f in os.listdir(f"{scratch}/history.json") if f.startswith("part-")]
+    sizes = [os.path.getsize(f) for f in files]
+    assert len(files) > 10 and max(sizes) < 110_000
+    assert sum(len(json.load(open(f))) for f in files) == 20_000
+    before = _bytes_read(spark)
+    back = read_history_json(spark, f"{scratch}/history.json").collect()
+    assert _bytes_read(spark) - before < 2 * sum(sizes)
+    assert sorted(back) == sorted(reqs.collect())
+
+
+@pytest.mark.parametrize("status, expected", [("200", 200), ('"404"', 404), ("null", None), ("200.0", "fails"), ('"2x"', "fails")])
+def test_history_json_status_is_a_whole_number(spark, scratch, status, expected):
+    # A made-up document.
+    with open(f"{scratch}/history.json", "w") as fh:
+        fh.write(f'[{{"requestType": "GET", "asset": "a", "timestamp": "2024-03-05T10:00:00.000Z", "statusCode": {status}}}]')
+    history = read_history_json(spark, f"{scratch}/history.json")
+    if expected == "fails":
+        with pytest.raises(Exception):
+            history.collect()
+    else:
+        assert [r.status_code for r in history.collect()] == [expected]
+
+
 def test_missing_history_is_empty_and_corrupt_history_fails(spark, scratch):
     assert read_history_json(spark, f"{scratch}/absent").count() == 0
     assert read_history_table(spark, f"{scratch}/absent").count() == 0
